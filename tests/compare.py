@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,6 +26,8 @@ def duck(data: str, tables=("trending_rows", "video_categories")) -> duckdb.Duck
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlens.plans import reports
-from trendlens.sources.trending import read_trending_rows
+from trendlens.operators import leaderboard as lb
+from trendlens.plans import activity, approx, entities, keywords, quality, reports
+from trendlens.sources.trending import read_table, read_trending_rows
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -144,3 +145,165 @@ def daily_top_keyword_by_country(spark: SparkSession, data_dir: str) -> DataFram
 def daily_top_keyword_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most liked keyword per trending day worldwide, listed by day."""
     return _report(spark, data_dir, "daily_top_keyword_global")
+
+
+# --- keyword tables ----------------------------------------------------------------
+
+
+def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trending row with its four score components and total score."""
+    return keywords.engagement_scores(read_trending_rows(spark, data_dir))
+
+
+def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per keyword occurrence of every trending row."""
+    return keywords.keyword_rows(read_trending_rows(spark, data_dir))
+
+
+def keyword_totals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, occurrences, score, likes and dislikes per (country, keyword)."""
+    return keywords.totals_by_country(read_trending_rows(spark, data_dir))
+
+
+def keyword_totals_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, occurrences, score, likes and dislikes per keyword worldwide."""
+    return keywords.totals_global(read_trending_rows(spark, data_dir))
+
+
+def keyword_positions_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's five totals and its position by each within its country."""
+    return keywords.positions_by_country(read_trending_rows(spark, data_dir))
+
+
+def keyword_score_ranking_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyword numbered by total score within its country."""
+    return keywords.score_ranking_by_country(read_trending_rows(spark, data_dir))
+
+
+def daily_keyword_likes_ranking_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyword ranked by likes per trending day and country."""
+    return keywords.daily_likes_ranking_by_country(read_trending_rows(spark, data_dir))
+
+
+# --- channels, videos, categories ---------------------------------------------------
+
+
+def channel_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel ranked by total engagement score."""
+    return entities.channel_score_ranking(read_trending_rows(spark, data_dir))
+
+
+def video_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video ranked by total engagement score."""
+    return entities.video_score_ranking(read_trending_rows(spark, data_dir))
+
+
+def category_score_ranking_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category ranked by total engagement score within each country."""
+    return entities.category_score_ranking_by_country(read_trending_rows(spark, data_dir))
+
+
+def channel_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearance count of every channel in every country."""
+    return entities.channel_counts(read_trending_rows(spark, data_dir))
+
+
+def top_k_channels_by_country(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The k busiest channels of each country (k defaults to 1)."""
+    return entities.top_k_channels_by_country(read_trending_rows(spark, data_dir), k)
+
+
+def channel_distinct_videos_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel with the most distinct trending videos in each country."""
+    return entities.channel_distinct_videos_by_country(read_trending_rows(spark, data_dir))
+
+
+def channel_distinct_videos_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel with the most distinct trending videos worldwide."""
+    return entities.channel_distinct_videos_global(read_trending_rows(spark, data_dir))
+
+
+def daily_top_video_views_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most viewed video per trending day and country."""
+    return entities.daily_top_video_views_by_country(read_trending_rows(spark, data_dir))
+
+
+def category_likes_rank_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category likes ranks per country with the published category names."""
+    return entities.category_likes_rank_named(
+        read_trending_rows(spark, data_dir), read_table(spark, data_dir, "video_categories"))
+
+
+def leaderboard(spark: SparkSession, data_dir: str, entity: str = "tag", measure: str = "score",
+                scope: str = "none", k: int | None = None, method: str = "number") -> DataFrame:
+    """A general leaderboard; by default every keyword numbered by total score."""
+    return lb.leaderboard(read_trending_rows(spark, data_dir), entity, measure, scope, k, method)
+
+
+# --- calendar and activity ----------------------------------------------------------
+
+
+def video_trending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video and country: rows, days, first and last day, peak views."""
+    return activity.video_trending_runs(read_trending_rows(spark, data_dir))
+
+
+def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of consecutive trending days per video and country."""
+    return activity.trending_streaks(read_trending_rows(spark, data_dir))
+
+
+def days_to_first_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from publishing to first trending day per video and country."""
+    return activity.days_to_first_trend(read_trending_rows(spark, data_dir))
+
+
+def daily_country_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and country: rows, distinct videos, views and late deliveries."""
+    return activity.daily_country_activity(read_trending_rows(spark, data_dir))
+
+
+# --- quality ---------------------------------------------------------------------
+
+
+def appearance_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearances delivered more than once, exact repeats told from re-crawls."""
+    return quality.appearance_duplicates(read_trending_rows(spark, data_dir))
+
+
+def appearance_latest_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered row of every appearance."""
+    return quality.appearance_latest_crawl(read_trending_rows(spark, data_dir))
+
+
+def trending_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-country data quality counts."""
+    return quality.quality_profile(read_trending_rows(spark, data_dir))
+
+
+# --- approximate statistics ------------------------------------------------------------
+
+
+def approx_distinct_videos_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct videos per keyword and country."""
+    return approx.distinct_videos_per_keyword(read_trending_rows(spark, data_dir))
+
+
+def approx_distinct_channels_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct channels per country."""
+    return approx.distinct_channels_by_country(read_trending_rows(spark, data_dir))
+
+
+def approx_views_quantiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of views per country."""
+    return approx.views_quantiles_by_country(read_trending_rows(spark, data_dir))
+
+
+def approx_heavy_hitter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords holding at least half a percent of all keyword occurrences."""
+    return approx.heavy_hitter_keywords(read_trending_rows(spark, data_dir))
+
+
+def approx_distinct_keywords_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keywords per trending day and country."""
+    return approx.distinct_keywords_by_country_day(read_trending_rows(spark, data_dir))
