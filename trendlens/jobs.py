@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import leaderboard as lb
-from trendlens.plans import activity, approx, entities, keywords, quality, reports
+from trendlens.plans import activity, approx, entities, keywords, quality, reports, suite
+from trendlens.session import work_folder
 from trendlens.sources.trending import read_table, read_trending_rows
 
 
@@ -307,3 +308,38 @@ def approx_heavy_hitter_keywords(spark: SparkSession, data_dir: str) -> DataFram
 def approx_distinct_keywords_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keywords per trending day and country."""
     return approx.distinct_keywords_by_country_day(read_trending_rows(spark, data_dir))
+
+
+# --- report families and Parquet outputs ---------------------------------------------
+
+
+def channel_tag_like_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Busiest channels, most viewed tag and likes rankings; the first three written as Parquet."""
+    out_dir = out_dir or work_folder(spark, "channel_tag_like_kpis")
+    return suite.family_with_outputs(read_trending_rows(spark, data_dir), "channel_tag_like_kpis", out_dir,
+                                     written=("top_channel_global", "top_channel_by_country", "top_tag_by_views"))
+
+
+def engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every row once, then the favourite channel, video, categories and keywords."""
+    return suite.family_with_outputs(read_trending_rows(spark, data_dir), "engagement_kpis", "")
+
+
+def keyword_reach_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most viewed and most frequent keyword per country and worldwide, from one aggregate."""
+    return suite.family_with_outputs(read_trending_rows(spark, data_dir), "keyword_reach_kpis", "")
+
+
+def daily_keyword_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most liked keyword per day, per country and worldwide."""
+    return suite.family_with_outputs(read_trending_rows(spark, data_dir), "daily_keyword_kpis", "")
+
+
+def report_parquet_overwrite(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write two reports in turn to one folder; the folder ends holding only the second."""
+    return suite.overwrite_demo(read_trending_rows(spark, data_dir), path or work_folder(spark, "overwrite"))
+
+
+def trending_partitioned_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The feed written partitioned by country and trending date, read back."""
+    return suite.export_partitioned(read_trending_rows(spark, data_dir), path or work_folder(spark, "export"))

@@ -12,7 +12,7 @@ use no tie-break, so equal totals share a rank and the next one skips.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -172,35 +172,3 @@ class SharedTotals:
         for df in self._bases.values():
             df.unpersist()
         self._bases.clear()
-
-
-def run_reports(videos: DataFrame, names: Iterable[str] | None = None, shared: SharedTotals | None = None
-                ) -> dict[str, DataFrame]:
-    """Build several reports over one input, sharing their base aggregates.
-
-    The caller owns the returned DataFrames; call ``shared.release()`` (or
-    pass no ``shared`` and let the helper's caches go) when done.
-    """
-    chosen = [REPORTS_BY_NAME[n] for n in (names or [r.name for r in REPORTS])]
-    shared = shared or SharedTotals(videos)
-    return {r.name: finish(r, shared.totals(r)) for r in chosen}
-
-
-def report_counts(results: Mapping[str, DataFrame], spark) -> DataFrame:
-    """One row per report: ``report`` and ``n_rows``."""
-    rows = [(name, int(df.count())) for name, df in results.items()]
-    return spark.createDataFrame(rows, "report string, n_rows long")
-
-
-def family_counts(videos: DataFrame, family: str) -> DataFrame:
-    """Run one report family from shared aggregates and count each report's rows."""
-    shared = SharedTotals(videos)
-    try:
-        results = run_reports(videos, FAMILIES[family], shared)
-        return report_counts(results, videos.sparkSession)
-    finally:
-        shared.release()
-
-
-def names_in(family: str) -> Sequence[str]:
-    return FAMILIES[family]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +41,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty-named folder path for one run's outputs under the checkpoint folder."""
+    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return os.path.join(base, "trendlens-work", f"{label}-{uuid.uuid4().hex[:12]}")

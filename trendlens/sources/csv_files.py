@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
+    # ISO-8601 date-time, fraction and zone optional; anything else is NULL
+    # (without a pattern Spark would also accept a bare number as a year).
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]",
 }
 
 
@@ -40,3 +43,8 @@ def load_trending(spark: SparkSession, folder: str, **options: str) -> DataFrame
     """The shared source of all reports: the 14 columns plus ``country`` from the file name."""
     df = read_country_csv(spark, folder, **options)
     return df.select(*VIDEO_COLUMNS, country_from_file(F.col("file_name")).alias("country"))
+
+
+def country_counts(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Rows per country of a folder of country files (country from each file name)."""
+    return load_trending(spark, folder, **options).groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
