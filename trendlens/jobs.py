@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import leaderboard as lb
-from trendlens.plans import activity, approx, entities, keywords, quality, reports, suite
+from trendlens.plans import activity, approx, entities, incremental, keywords, quality, reports, suite
 from trendlens.session import work_folder
 from trendlens.sources.trending import read_table, read_trending_rows
 
@@ -343,3 +343,28 @@ def report_parquet_overwrite(spark: SparkSession, data_dir: str, path: str | Non
 def trending_partitioned_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The feed written partitioned by country and trending date, read back."""
     return suite.export_partitioned(read_trending_rows(spark, data_dir), path or work_folder(spark, "export"))
+
+
+# --- incremental tables ---------------------------------------------------------------
+
+
+def daily_ingest_append(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The feed appended into a table partitioned by ingest day, read back."""
+    table_path = table_path or work_folder(spark, "ingest")
+    feed = read_trending_rows(spark, data_dir)
+    incremental.append_days(feed, table_path)
+    return incremental.read_appended(spark, table_path, suite.FEED_WITH_COUNTRY)
+
+
+def incremental_keyword_totals(spark: SparkSession, data_dir: str, root: str | None = None,
+                               days_per_step: int = 30) -> DataFrame:
+    """Per-country keyword totals merged one ingest day at a time, restart-safe."""
+    root = root or work_folder(spark, "keyword-totals")
+    return incremental.incremental_keyword_totals(read_trending_rows(spark, data_dir), root, days_per_step)
+
+
+def video_latest_stats_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
+                              days_per_step: int = 30) -> DataFrame:
+    """Latest counters per video and country, upserted batch by batch."""
+    root = root or work_folder(spark, "latest-stats")
+    return incremental.video_latest_stats(read_trending_rows(spark, data_dir), root, days_per_step)
