@@ -1 +1,29 @@
 """Structured Streaming jobs over the trending feed."""
+
+from trendlens.streaming.feeds import (
+    UpsertLog,
+    channel_appearances,
+    csv_stream,
+    daily_top_keyword_late,
+    dedup_rows,
+    feed_stream,
+    hourly_ingest_counts,
+    ingest_csv,
+    keyword_totals,
+    late_rows,
+    read_ingested,
+)
+
+__all__ = [
+    "UpsertLog",
+    "channel_appearances",
+    "csv_stream",
+    "daily_top_keyword_late",
+    "dedup_rows",
+    "feed_stream",
+    "hourly_ingest_counts",
+    "ingest_csv",
+    "keyword_totals",
+    "late_rows",
+    "read_ingested",
+]
