@@ -1,9 +1,11 @@
 """Approximate statistics: distinct counts, quantiles and heavy-hitter keywords.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
-the Greenwald-Khanna summary behind ``percentile_approx``), which are
-partially aggregated on every partition and merged after the shuffle, so
-their memory per group is fixed however large the group grows.
+Where groups are few and large, these use Spark's mergeable sketches
+(HyperLogLog++ for distinct counts, the Greenwald-Khanna summary behind
+``percentile_approx``), which are partially aggregated on every partition
+and merged after the shuffle, so their memory per group is fixed however
+large the group grows. Where groups are many and mostly small, exact
+two-level counting is cheaper than a sketch per group.
 """
 
 from __future__ import annotations
@@ -14,17 +16,24 @@ from pyspark.sql import functions as F
 from trendlens.functions.columns import keyword_list
 from trendlens.operators.totals import explode_keywords
 
-# Relative standard deviation of the distinct-count sketches (about 16k registers).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches (about 4k registers).
+DISTINCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_videos_per_keyword(videos: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct videos carrying each keyword in each country."""
+def distinct_videos_per_keyword(videos: DataFrame) -> DataFrame:
+    """Distinct videos carrying each keyword in each country.
+
+    There is one group per (country, keyword) -- millions at scale, most of
+    them small -- and a sketch accurate enough for every group costs
+    kilobytes of buffer per group. Counting distinct (country, keyword,
+    video) triples first and then counting per group is exact and moves
+    only the distinct triples, so it is cheaper here than a sketch.
+    """
     kw = explode_keywords(videos.select("country", "video_id", "tags"))
-    return kw.groupBy("country", "tag").agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("est_videos"))
+    triples = kw.select("country", "tag", "video_id").distinct()
+    return triples.groupBy("country", "tag").agg(F.count("video_id").cast("double").alias("est_videos"))
 
 
 def distinct_channels_by_country(videos: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
