@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import leaderboard as lb
-from trendlens.plans import activity, approx, entities, incremental, keywords, quality, reports, suite
+from trendlens.plans import activity, approx, entities, graph, incremental, keywords, quality, reports, suite
 from trendlens.session import work_folder
 from trendlens.sources.trending import read_table, read_trending_rows
 
@@ -368,3 +368,16 @@ def video_latest_stats_upsert(spark: SparkSession, data_dir: str, root: str | No
     """Latest counters per video and country, upserted batch by batch."""
     root = root or work_folder(spark, "latest-stats")
     return incremental.video_latest_stats(read_trending_rows(spark, data_dir), root, days_per_step)
+
+
+# --- keyword graph ------------------------------------------------------------------------
+
+
+def keyword_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords grouped into connected clusters of the co-occurrence graph."""
+    return graph.keyword_components(read_trending_rows(spark, data_dir))
+
+
+def keyword_cooccurrence_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every keyword on the weighted co-occurrence graph."""
+    return graph.keyword_pagerank(read_trending_rows(spark, data_dir))

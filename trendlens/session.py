@@ -33,17 +33,38 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+def _base(spark: SparkSession) -> str:
+    return spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
 
-    Later reads see exactly the same rows in the same partitions, and a
-    lost executor only costs re-reading files, never recomputing upstream.
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
+
+    The result is a plain scan with no history: every later use sees
+    exactly the same rows, a lost executor only costs re-reading files, and
+    iterative jobs do not drag a growing plan from one round to the next.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(_base(spark), "trendlens-tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def table_location(df: DataFrame) -> str | None:
+    """The folder a DataFrame made by ``materialize`` was read from."""
+    files = df.inputFiles()
+    return os.path.dirname(files[0]) if files else None
+
+
+def drop_table(spark: SparkSession, path: str | None) -> None:
+    """Delete a folder this run wrote with ``materialize`` and no longer needs."""
+    if not path or "trendlens-tables" not in path:
+        return
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty-named folder path for one run's outputs under the checkpoint folder."""
-    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    base = _base(spark)
     return os.path.join(base, "trendlens-work", f"{label}-{uuid.uuid4().hex[:12]}")
