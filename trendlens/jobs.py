@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import leaderboard as lb
-from trendlens.plans import activity, approx, entities, graph, incremental, keywords, quality, reports, suite
+from trendlens.plans import (
+    activity,
+    approx,
+    entities,
+    graph,
+    incremental,
+    keywords,
+    models,
+    quality,
+    reports,
+    suite,
+)
 from trendlens.session import work_folder
 from trendlens.sources.trending import read_table, read_trending_rows
 
@@ -381,3 +392,22 @@ def keyword_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataF
 def keyword_cooccurrence_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every keyword on the weighted co-occurrence graph."""
     return graph.keyword_pagerank(read_trending_rows(spark, data_dir))
+
+
+# --- learning -----------------------------------------------------------------------------
+
+
+def category_from_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category of every held-out video, from titles and keywords."""
+    return models.category_classifier(read_trending_rows(spark, data_dir)).select(
+        "video_id", "predicted_category_id")
+
+
+def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast views for the day after each trending day, with the actual value where known."""
+    return models.next_day_views(read_trending_rows(spark, data_dir))
+
+
+def keyword_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords clustered into topics by the channels whose videos use them."""
+    return models.keyword_topics(read_trending_rows(spark, data_dir))
