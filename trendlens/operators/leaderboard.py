@@ -49,10 +49,10 @@ def prepare_rows(videos: DataFrame, entity: str, measure: str, per: Sequence[str
 
 
 def order_strategy(entity: str, per: Sequence[str]) -> str:
-    """Plain windows for small entity sets or many small scope groups, else range ordering."""
+    """Plain windows for small entity sets or many small scope groups, else a size-checked choice."""
     if entity in SMALL_ENTITIES or "trending_date" in per:
         return "window"
-    return "range"
+    return "auto"
 
 
 def select_positions(

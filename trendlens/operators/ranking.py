@@ -7,6 +7,12 @@ and the next rank skips.
 
 Strategies for full orderings:
 
+* ``auto`` -- writes the rows once, measures the largest scope group and
+  uses ``window`` when it fits one task (at most ``WINDOW_MAX_ROWS`` rows,
+  or the session setting ``trendlens.ranking.windowMaxRows``), ``range``
+  beyond it: the same size-checked choice adaptive execution makes for
+  broadcast joins.
+
 * ``window`` -- a plain window over the scope. Right when the scope has
   many small groups (per day and country) or the entity set is small
   (categories).
@@ -32,6 +38,11 @@ from pyspark.sql import functions as F
 from trendlens.session import materialize
 
 
+# Largest group a single task orders with a plain window.
+WINDOW_MAX_ROWS = 2_000_000
+WINDOW_MAX_ROWS_CONF = "trendlens.ranking.windowMaxRows"
+
+
 def _order(by: str, tie: Sequence[str]) -> list[Column]:
     return [F.col(by).desc_nulls_last()] + [F.col(t).asc_nulls_last() for t in tie]
 
@@ -75,7 +86,7 @@ def positions(
     per: Sequence[str] = (),
     method: str = "number",
     name: str = "position",
-    strategy: str = "range",
+    strategy: str = "auto",
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Attach every row's position within its ``per`` group.
@@ -88,6 +99,13 @@ def positions(
     """
     if method not in ("number", "rank"):
         raise ValueError(f"unknown method {method!r}")
+    if strategy == "auto":
+        df = materialize(df, "ranking-input")
+        sizes = df.groupBy(*per).agg(F.count(F.lit(1)).alias("n")) if per else df.agg(
+            F.count(F.lit(1)).alias("n"))
+        biggest = sizes.agg(F.max("n")).first()[0] or 0
+        limit = int(df.sparkSession.conf.get(WINDOW_MAX_ROWS_CONF, str(WINDOW_MAX_ROWS)))
+        strategy = "window" if biggest <= limit else "range"
     if strategy == "window":
         order = _order(by, tie) if method == "number" else _order(by, ())
         w = Window.partitionBy(*per).orderBy(*order)

@@ -141,7 +141,8 @@ class SharedTotals:
         self.level = level
         self._bases: dict[tuple, DataFrame] = {}
 
-    def _base_key(self, report: Report) -> tuple[tuple[str, ...], str, bool]:
+    def base_key(self, report: Report) -> tuple[tuple[str, ...], str, bool]:
+        """Which base aggregate a report is computed from."""
         fine = D if "trending_date" in report.per else C
         return fine, report.entity, report.entity == "tag"
 
@@ -161,7 +162,7 @@ class SharedTotals:
         return self._bases[key]
 
     def totals(self, report: Report) -> DataFrame:
-        fine, entity, keyword = self._base_key(report)
+        fine, entity, keyword = self.base_key(report)
         base = self._base(fine, entity, keyword)
         m = report.measure
         if tuple(report.per) == fine:

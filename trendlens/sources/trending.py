@@ -26,10 +26,41 @@ def with_country(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     return df.withColumn("country", country_from_file(F.col(file_col)))
 
 
+# Inputs smaller than this are spread over all cores after the scan.
+SPREAD_BELOW_BYTES = 512 * 1024 * 1024
+SPREAD_BELOW_CONF = "trendlens.input.spreadBelowBytes"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's summary."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Round-robin a small table over all cores; leave a large one as scanned.
+
+    A small table is often one Parquet row group, which only one task can
+    read, so every later stage up to the first shuffle would run on one
+    core. Spreading it costs one small shuffle of the pruned columns
+    (filters and column pruning still reach the scan below it). A large
+    table already scans in many tasks and is left alone.
+    """
+    spark = df.sparkSession
+    limit = int(spark.conf.get(SPREAD_BELOW_CONF, str(SPREAD_BELOW_BYTES)))
+    if input_bytes(spark, path) >= limit:
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
+
+
 def read_trending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trending feed with its 16 columns plus ``country``.
 
-    Only a projection is added on top of the scan, so later column pruning
-    and filters still reach the Parquet reader.
+    Only a projection (and, for a small table, a spreading shuffle) sits
+    on top of the scan, so column pruning and filters still reach the
+    Parquet reader.
     """
-    return with_country(read_table(spark, data_dir, "trending_rows").select(*FEED_COLUMNS))
+    path = table_path(data_dir, "trending_rows")
+    df = spread_small_input(spark.read.parquet(path).select(*FEED_COLUMNS), path)
+    return with_country(df)
