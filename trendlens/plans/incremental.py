@@ -129,13 +129,16 @@ def append_days(feed: DataFrame, table_path: str, days: Sequence[datetime.date]
 
     The table is partitioned by ``ingest_day``; dynamic partition overwrite
     replaces exactly the days being written, so rerunning a day replaces it
-    instead of adding its rows again.
+    instead of adding its rows again. Range-partitioning on the delivery
+    time keeps each day in few files while splitting a heavy day over
+    several tasks.
     """
     rows = with_ingest_day(feed)
     if days is not None:
         rows = rows.where(F.col("ingest_day").isin(list(days)))
+    n = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (rows.select(*FEED_COLUMNS, "country", "ingest_day")
-     .repartition("ingest_day")
+     .repartitionByRange(n, "ingest_day", "ingested_at")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_day")
