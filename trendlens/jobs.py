@@ -411,3 +411,13 @@ def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords clustered into topics by the channels whose videos use them."""
     return models.keyword_topics(read_trending_rows(spark, data_dir))
+
+
+def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword: first trending day, countries reached, and countries reached in its first week."""
+    return activity.keyword_spread(read_trending_rows(spark, data_dir))
+
+
+def channel_momentum_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and channel: appearances in the last 7 trending days against the 7 before."""
+    return activity.channel_momentum_by_country(read_trending_rows(spark, data_dir))

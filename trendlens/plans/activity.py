@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.columns import trending_day
+from trendlens.operators.totals import explode_keywords
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -86,3 +87,40 @@ def daily_country_activity(videos: DataFrame, grace_hours: int = 24) -> DataFram
         F.sum("views").cast("long").alias("total_views"),
         F.count(F.when(late_flag(F.col("day"), F.col("ingested_at"), grace_hours), 1)).alias("n_late"),
     )
+
+
+def keyword_spread(videos: DataFrame, window_days: int = 7) -> DataFrame:
+    """How far each keyword travelled: first trending day, countries reached, countries within a week.
+
+    Per (keyword, country) the first day is an ordinary aggregate; the
+    per-keyword window then spans at most one row per country.
+    """
+    rows = explode_keywords(videos.select("country", "tags", trending_day().alias("day"))).where(
+        F.col("day").isNotNull())
+    firsts = rows.groupBy("tag", "country").agg(F.min("day").alias("country_first"))
+    w = Window.partitionBy("tag")
+    firsts = firsts.withColumn("first_day", F.min("country_first").over(w))
+    soon = F.datediff("country_first", "first_day") < F.lit(window_days)
+    return firsts.groupBy("tag").agg(
+        F.min("first_day").alias("first_day"),
+        F.count(F.lit(1)).alias("n_countries"),
+        F.count(F.when(soon, 1)).alias("n_countries_first_week"),
+    )
+
+
+def channel_momentum_by_country(videos: DataFrame, days: int = 7) -> DataFrame:
+    """Appearances of each channel in a country's last ``days`` trending days against the ``days`` before.
+
+    A country's last day is the latest day in its rows (a per-country
+    aggregate, one row per country); only rows of the last 2 x ``days``
+    days are kept before the grouped counts.
+    """
+    rows = videos.select("country", "channel_title", trending_day().alias("day")).where(F.col("day").isNotNull())
+    last = rows.groupBy("country").agg(F.max("day").alias("last_day"))
+    recent = rows.join(last, "country").withColumn("age", F.datediff("last_day", "day")).where(
+        F.col("age") < F.lit(2 * days))
+    out = recent.groupBy("country", "channel_title").agg(
+        F.count(F.when(F.col("age") < F.lit(days), 1)).alias("recent_rows"),
+        F.count(F.when(F.col("age") >= F.lit(days), 1)).alias("previous_rows"),
+    )
+    return out.withColumn("change", F.col("recent_rows") - F.col("previous_rows"))

@@ -215,3 +215,27 @@ TABLE_SQL = {
     "appearance_duplicates": APPEARANCE_DUPLICATES_SQL,
     "trending_quality_profile": TRENDING_QUALITY_PROFILE_SQL,
 }
+
+KEYWORD_SPREAD_SQL = ROWS_AND_KEYWORDS.replace(
+    "FROM trending_rows)", f"FROM (SELECT *, {DAY_EXPR} AS day FROM trending_rows))"
+) + """
+, firsts AS (SELECT tag, country, min(day) AS country_first FROM keywords WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT tag, min(country_first) AS first_day, count(*) AS n_countries,
+       count(*) FILTER (WHERE country_first - (SELECT min(f2.country_first) FROM firsts f2 WHERE f2.tag = f.tag) < 7)
+         AS n_countries_first_week
+FROM firsts f GROUP BY tag
+"""
+
+CHANNEL_MOMENTUM_BY_COUNTRY_SQL = f"""
+WITH r AS (SELECT substr(source_file, 1, 2) AS country, channel_title, {DAY_EXPR} AS day FROM trending_rows),
+d AS (SELECT * FROM r WHERE day IS NOT NULL),
+l AS (SELECT country, max(day) AS last_day FROM d GROUP BY country),
+a AS (SELECT d.country, d.channel_title, l.last_day - d.day AS age FROM d JOIN l ON d.country = l.country)
+SELECT country, channel_title, count(*) FILTER (WHERE age < 7) AS recent_rows,
+       count(*) FILTER (WHERE age >= 7) AS previous_rows,
+       count(*) FILTER (WHERE age < 7) - count(*) FILTER (WHERE age >= 7) AS change
+FROM a WHERE age < 14 GROUP BY country, channel_title
+"""
+
+TABLE_SQL["keyword_spread"] = KEYWORD_SPREAD_SQL
+TABLE_SQL["channel_momentum_by_country"] = CHANNEL_MOMENTUM_BY_COUNTRY_SQL
