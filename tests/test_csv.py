@@ -98,3 +98,11 @@ def test_validated_split(spark, folder, scratch):
     # Every non-empty data line lands in exactly one of the two outputs.
     data_lines = sum(1 for lines in FILES.values() for line in lines[1:] if line != "")
     assert valid.count() + quarantine.count() == data_lines
+
+
+def test_file_names_as_written(spark):
+    # Made-up files whose names Spark would report percent-encoded.
+    folder = write_folder({"B two.csv": [HEADER, row()], "C+x.csv": [HEADER, row()], "_hidden.csv": [HEADER, row()]})
+    got = sorted(r["file_name"] for r in read_country_csv(spark, folder).collect())
+    assert got == ["B two.csv", "C+x.csv"]
+    assert sorted(r["country"] for r in load_trending(spark, folder).collect()) == ["B ", "C+"]

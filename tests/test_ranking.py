@@ -79,3 +79,14 @@ def test_auto_switches_to_range_past_the_size_limit(spark):
         assert sorted(map(tuple, got.collect()), key=repr) == expected
     finally:
         spark.conf.unset("trendlens.ranking.windowMaxRows")
+
+
+def test_window_count_equals_grouped_count(spark):
+    from pyspark.sql import functions as F
+
+    from trendlens.operators.totals import with_group_count
+
+    df = spark.createDataFrame(_rows(3), "g string, e string, v long")
+    windowed = with_group_count(df, ["g"], "n").groupBy("g").agg(F.max("n").alias("n"))
+    grouped = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    assert sorted(map(tuple, windowed.collect()), key=repr) == sorted(map(tuple, grouped.collect()), key=repr)

@@ -4,6 +4,7 @@ from trendlens.functions.columns import (
     country_from_file,
     engagement_components,
     engagement_score,
+    file_name_as_written,
     keyword_list,
     trending_day,
 )
@@ -12,6 +13,7 @@ __all__ = [
     "country_from_file",
     "engagement_components",
     "engagement_score",
+    "file_name_as_written",
     "keyword_list",
     "trending_day",
 ]

@@ -26,6 +26,16 @@ def country_from_file(file_name: str | Column = "source_file") -> Column:
     return F.substring(_col(file_name), 1, 2)
 
 
+def file_name_as_written(encoded: str | Column = "_metadata.file_name") -> Column:
+    """A scanned file's name as it is written on disk.
+
+    Spark reports file names percent-encoded (a space as ``%20``). Decoding
+    restores them; a literal ``+`` is protected first, since URL decoding
+    would otherwise read it as a space.
+    """
+    return F.url_decode(F.replace(_col(encoded), F.lit("+"), F.lit("%2B")))
+
+
 def engagement_components(
     like_weight: int = LIKE_WEIGHT,
     dislike_weight: int = DISLIKE_WEIGHT,

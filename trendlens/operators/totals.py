@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.columns import engagement_components, engagement_score, keyword_list
@@ -73,3 +73,12 @@ def keyword_totals(rows: DataFrame, keys: Sequence[str] = ("country", "tag")) ->
 def resum(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Re-aggregate partial totals to coarser ``keys`` (sums of sums, counts of counts)."""
     return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+
+def with_group_count(df: DataFrame, per: Sequence[str], name: str = "count") -> DataFrame:
+    """Attach to every row the number of rows in its ``per`` group (a window count).
+
+    Where only one row per group is wanted, a grouped count gives the same
+    numbers while shuffling partial counts instead of every input row.
+    """
+    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*per)))

@@ -37,7 +37,12 @@ def category_score_ranking_by_country(videos: DataFrame) -> DataFrame:
 
 
 def channel_counts(videos: DataFrame) -> DataFrame:
-    """Appearances (rows) of every channel in every country."""
+    """Appearances (rows) of every channel in every country.
+
+    Attaching a window count to every row and then keeping each group's
+    maximum (``with_group_count``) gives the same rows, but shuffles every
+    input row; the grouped count shuffles only partial counts.
+    """
     return videos.groupBy("country", "channel_title").agg(F.count(F.lit(1)).alias("country_wise_count"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.columns import country_from_file
+from trendlens.functions.columns import country_from_file, file_name_as_written
 from trendlens.schema import VIDEO_COLUMNS, VIDEO_SCHEMA
 
 CSV_OPTIONS = {
@@ -36,7 +36,7 @@ def read_country_csv(spark: SparkSession, folder: str, **options: str) -> DataFr
     opts = dict(CSV_OPTIONS)
     opts.update({k: str(v) for k, v in options.items()})
     df = spark.read.schema(VIDEO_SCHEMA).options(**opts).csv(folder)
-    return df.select(*VIDEO_COLUMNS, F.col("_metadata.file_name").alias("file_name"))
+    return df.select(*VIDEO_COLUMNS, file_name_as_written().alias("file_name"))
 
 
 def load_trending(spark: SparkSession, folder: str, **options: str) -> DataFrame:

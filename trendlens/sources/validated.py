@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlens.functions.columns import country_from_file
+from trendlens.functions.columns import country_from_file, file_name_as_written
 from trendlens.schema import VIDEO_FIELDS
 
 # One field: a quoted value closed before a comma or the end, an unclosed
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every physical line of every file in ``folder`` with its file name and line number."""
     raw = spark.read.text(folder).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name_as_written().alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )

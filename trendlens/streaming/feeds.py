@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlens.functions.columns import country_from_file, trending_day
+from trendlens.functions.columns import country_from_file, file_name_as_written, trending_day
 from trendlens.operators.ranking import top_k
 from trendlens.operators.totals import KEYWORD_MEASURES, explode_keywords, measure_expr, with_score
 from trendlens.plans.activity import late_flag
@@ -43,7 +43,7 @@ def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(folder)
-    return df.select(*VIDEO_COLUMNS, country_from_file(F.col("_metadata.file_name")).alias("country"))
+    return df.select(*VIDEO_COLUMNS, country_from_file(file_name_as_written()).alias("country"))
 
 
 class UpsertLog:
