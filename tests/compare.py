@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with an expected-result DuckDB query."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every job with expected-result SQL gives the same rows as DuckDB on the same tables."""
 
 import os
 
@@ -26,6 +26,6 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, sql):
+def test_matches_expected_sql(spark, tables, name, sql):
     path, con = tables
     assert spark_rows(getattr(jobs, name)(spark, path)) == duck_rows(con, sql)

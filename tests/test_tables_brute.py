@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions."""
+"""Queries without expected-result SQL, checked against plain-Python versions."""
 
 
 import pytest

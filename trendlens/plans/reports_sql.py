@@ -1,4 +1,4 @@
-"""Reference SQL for the leaderboards, written independently of ``REPORTS``.
+"""Expected-result SQL for the leaderboards, written independently of ``REPORTS``.
 
 Each constant is a complete DuckDB query over a view named ``trending_rows``
 (the typed feed). The tests run both sides and compare the rows; keeping

@@ -1,4 +1,4 @@
-"""Reference SQL for the keyword, entity, calendar and quality tables.
+"""Expected-result SQL for the keyword, entity, calendar and quality tables.
 
 DuckDB queries over a view named ``trending_rows`` (and ``video_categories``
 where named), written independently of the Spark plans for the tests.

@@ -1,4 +1,4 @@
-"""Reference SQL for the final state of the live jobs, over the whole ``trending_rows`` view."""
+"""Expected-result SQL for the final state of the live jobs, over the whole ``trending_rows`` view."""
 
 from trendlens.plans.reports_sql import ROWS_AND_KEYWORDS
 from trendlens.plans.tables_sql import CHANNEL_COUNT_WINDOW_SQL, DAY_EXPR, KEYWORD_TOTALS_BY_COUNTRY_SQL
