@@ -149,7 +149,17 @@ def hourly_ingest_counts(spark: SparkSession, landing: str, out: str, checkpoint
 
 
 def _days(feed: DataFrame, grace_hours: int) -> DataFrame:
+    """Rows with a readable day, its closing time, and whether the row arrived after it.
+
+    A day closes ``grace_hours`` after it ends (midnight UTC). For on-time
+    rows the closing time serves as event time: with a watermark of the
+    grace period plus one day on it, a day's state is dropped once rows of
+    days well after its close arrive. Rows arrive in delivery order, so no
+    row that is on time for its day is ever behind that watermark.
+    """
     rows = feed.withColumn("day", trending_day()).where(F.col("day").isNotNull())
+    close = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400 + grace_hours * 3600)
+    rows = rows.withColumn("close_at", close)
     return rows.withColumn("_late", late_flag(F.col("day"), F.col("ingested_at"), grace_hours))
 
 
@@ -159,20 +169,27 @@ def daily_top_keyword_late(spark: SparkSession, landing: str, out: str, checkpoi
 
     A row is on time when it arrives at most ``grace_hours`` after the end
     of its day (UTC); later rows are dropped here and counted by
-    ``late_rows``.
+    ``late_rows``. State per (day, country, keyword) is evicted once the
+    day has closed.
     """
     rows = _days(feed_stream(spark, landing), grace_hours).where(~F.col("_late"))
-    kw = explode_keywords(rows.select("day", "country", "tags", "likes"))
-    agg = kw.groupBy("day", "country", "tag").agg(F.sum("likes").cast("long").alias("total_likes"))
+    rows = rows.withWatermark("close_at", f"{grace_hours + 24} hours")
+    kw = explode_keywords(rows.select("close_at", "day", "country", "tags", "likes"))
+    agg = kw.groupBy("close_at", "day", "country", "tag").agg(F.sum("likes").cast("long").alias("total_likes"))
     log = UpsertLog(out, ["day", "country", "tag"])
-    run_available(agg, checkpoint, log)
+    run_available(agg.drop("close_at"), checkpoint, log)
     totals = log.read(spark, "day date, country string, tag string, total_likes long")
     return top_k(totals, "total_likes", 1, tie=["tag"], per=["day", "country"]).select(
         "day", "country", "tag", "total_likes")
 
 
 def late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, grace_hours: int = 72) -> DataFrame:
-    """Per (day, country): rows that arrived after the lateness bound, and the last such arrival."""
+    """Per (day, country): rows that arrived after the lateness bound, and the last such arrival.
+
+    Late rows arrive after their day closed, so this side output groups
+    them by day without an event-time bound; its state is one row per
+    (day, country).
+    """
     rows = _days(feed_stream(spark, landing), grace_hours).where(F.col("_late"))
     agg = rows.groupBy("day", "country").agg(
         F.count(F.lit(1)).alias("n_late"), F.max("ingested_at").alias("last_ingested_at"))
