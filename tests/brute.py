@@ -56,3 +56,27 @@ def pagerank(tags_list, damping=0.85, iterations=300):
             new[idx[a]] += damping * r[idx[b]] * c / total[idx[b]]
         r = new
     return dict(zip(nodes, r))
+
+
+def similar_channels(rows, k=3):
+    """rows: (channel_title, tags); top-k other channels by keyword Jaccard."""
+    sets = {}
+    for channel, tags in rows:
+        if channel is None or tags is None:
+            continue
+        for t in tags.replace('"', "").split("|"):
+            if t != "":
+                sets.setdefault(channel, set()).add(t)
+    out = []
+    names = sorted(sets)
+    for a in names:
+        scored = []
+        for b in names:
+            if a == b:
+                continue
+            i = len(sets[a] & sets[b])
+            if i:
+                scored.append((-(i / len(sets[a] | sets[b])), b))
+        for n, (neg, b) in enumerate(sorted(scored)[:k], start=1):
+            out.append((a, n, b, -neg))
+    return out

@@ -27,3 +27,16 @@ def test_pagerank(rows):
     assert got.keys() == want.keys()
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(want[k], 1e-12) + 1e-12 for k in want)
+
+
+def test_similar_channels_match_brute_force(spark):
+    from tests.compare import data_dir, normalise
+    from trendlens.plans.similarity import similar_channels
+    from trendlens.sources.trending import read_trending_rows
+
+    feed = read_trending_rows(spark, data_dir("sf0.001"))
+    rows = [(r[0], r[1]) for r in feed.select("channel_title", "tags").collect()]
+    expected = normalise(brute.similar_channels(rows))
+    # Small limits push almost every keyword through the size-ordered lists.
+    for rare_limit, depth in ((32, 8), (2, 1)):
+        assert normalise(similar_channels(feed, rare_limit=rare_limit, start_depth=depth).collect()) == expected

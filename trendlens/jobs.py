@@ -21,6 +21,7 @@ from trendlens.plans import (
     models,
     quality,
     reports,
+    similarity,
     suite,
 )
 from trendlens.session import work_folder
@@ -421,3 +422,8 @@ def keyword_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_momentum_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and channel: appearances in the last 7 trending days against the 7 before."""
     return activity.channel_momentum_by_country(read_trending_rows(spark, data_dir))
+
+
+def similar_channels_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each channel, the three channels whose keyword sets overlap its own the most (Jaccard)."""
+    return similarity.similar_channels(read_trending_rows(spark, data_dir))
