@@ -13,6 +13,7 @@ use no tie-break, so equal totals share a rank and the next one skips.
 from __future__ import annotations
 
 from collections.abc import Mapping
+import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -140,6 +141,7 @@ class SharedTotals:
         self.videos = videos
         self.level = level
         self._bases: dict[tuple, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def base_key(self, report: Report) -> tuple[tuple[str, ...], str, bool]:
         """Which base aggregate a report is computed from."""
@@ -148,17 +150,21 @@ class SharedTotals:
 
     def _base(self, fine: tuple[str, ...], entity: str, keyword: bool) -> DataFrame:
         key = (fine, entity, keyword)
-        if key not in self._bases:
-            needed = [m for m in ("views", "likes", "dislikes", "score")]
-            cols = [*fine, "tags" if keyword else entity, "views", "likes", "dislikes", "comment_count",
-                    "comments_disabled"]
-            rows = with_score(self.videos.select(*dict.fromkeys(cols)))
-            if keyword:
-                rows = explode_keywords(rows)
-            base = rows.groupBy(*fine, entity).agg(
-                measure_expr("rows").alias("rows"), *[measure_expr(m).alias(m) for m in needed]
-            )
-            self._bases[key] = base.persist(self.level)
+        with self._lock:
+            return self._bases[key] if key in self._bases else self._define(key)
+
+    def _define(self, key: tuple) -> DataFrame:
+        fine, entity, keyword = key
+        cols = [*fine, "tags" if keyword else entity, "views", "likes", "dislikes", "comment_count",
+                "comments_disabled"]
+        rows = with_score(self.videos.select(*dict.fromkeys(cols)))
+        if keyword:
+            rows = explode_keywords(rows)
+        base = rows.groupBy(*fine, entity).agg(
+            measure_expr("rows").alias("rows"),
+            *[measure_expr(m).alias(m) for m in ("views", "likes", "dislikes", "score")],
+        )
+        self._bases[key] = base.persist(self.level)
         return self._bases[key]
 
     def totals(self, report: Report) -> DataFrame:
