@@ -39,3 +39,17 @@ def test_scan_reads_only_needed_columns(feed):
     text = plan(build(feed, "top_channel_global"))
     scan = [line for line in text.splitlines() if "FileScan" in line or "Scan parquet" in line][0]
     assert "ReadSchema: struct<channel_title:string>" in scan
+
+
+def test_range_ranking_moves_only_the_summary_to_one_partition(spark, feed):
+    spark.conf.set("trendlens.ranking.windowMaxRows", "10")
+    try:
+        ranked = build(feed, "video_likes_rank_global")
+        ranked.collect()
+        text = ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("trendlens.ranking.windowMaxRows")
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("Exchange SinglePartition") == 1
+    below = final.split("Exchange SinglePartition")[1]
+    assert "HashAggregate(keys=[_pid" in below.splitlines()[1]
