@@ -106,3 +106,17 @@ def test_file_names_as_written(spark):
     got = sorted(r["file_name"] for r in read_country_csv(spark, folder).collect())
     assert got == ["B two.csv", "C+x.csv"]
     assert sorted(r["country"] for r in load_trending(spark, folder).collect()) == ["B ", "C+"]
+
+
+def test_unbalanced_and_unquoted_fields_follow_the_comma_rule(spark):
+    # Made-up lines: a field opening with a quote that never closes right before
+    # a comma is plain text up to the next comma, so later fields still parse.
+    folder = write_folder({"FRvideos.csv": [
+        HEADER,
+        row(vid="w1", tags='"x"|y|"z w"'),
+        'w2,26.05.01,"open title,Chan,22,2026-01-02T03:04:05.000Z,t,10,1,1,1,False,False,False',
+    ]})
+    rows = by_id(read_country_csv(spark, folder))
+    assert rows["w1"]["tags"] == '"x"|y|"z w"' and rows["w1"]["views"] == 10
+    assert rows["w2"]["title"] == '"open title' and rows["w2"]["channel_title"] == "Chan"
+    assert rows["w2"]["views"] == 10

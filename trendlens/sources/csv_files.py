@@ -1,50 +1,113 @@
 """Country CSV files: a folder of comma-separated files with a header line.
 
-The dialect is fixed: comma separator, ``"`` as both quote and escape,
-fields bound by position to the 14-column schema, one record per physical
-line. A field that does not parse as its type becomes NULL and the row is
-kept. Every visible file in the folder is read, whatever its extension.
+The dialect: each physical line after a file's header line is one record
+(a line with an unbalanced quote still gives exactly one record), and empty
+lines are skipped. Fields split at commas. A field that starts with ``"``
+and whose closing ``"`` (a doubled ``""`` inside stands for one ``"``) is
+followed by a comma or the line end is quoted, and its value is the
+unescaped text between the quotes; any other field runs to the next comma
+with its quotes kept. Fields bind by position to the 14-column schema:
+surplus fields are dropped, missing ones are NULL, and an empty field or
+one that does not parse as its type (integer, ISO-8601 timestamp, true or
+false in any case) is NULL. Every visible file in the folder is read,
+whatever its extension.
+
+Spark's CSV reader handles the lines -- splitting, dropping each file's
+header, skipping blank lines, reading split files in parallel -- with
+quoting switched off and a separator that never occurs, so each record
+arrives as its raw line. The fields are then cut by one regular expression
+and typed by built-in casts, all inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlens.functions.columns import country_from_file, file_name_as_written
-from trendlens.schema import VIDEO_COLUMNS, VIDEO_SCHEMA
+from trendlens.schema import VIDEO_COLUMNS, VIDEO_FIELDS
 
-CSV_OPTIONS = {
+# Line reader options: header dropped per file, and control characters that
+# text files do not hold (NUL, SOH) as separator and quote, so a record is
+# its whole raw line.
+LINE_OPTIONS = {
     "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
+    "sep": "\u0000",
+    "quote": "\u0001",
+    "escape": "\u0001",
     "mode": "PERMISSIVE",
-    # ISO-8601 date-time, fraction and zone optional; anything else is NULL
-    # (without a pattern Spark would also accept a bare number as a year).
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
+LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
+
+# One field: a quoted value closed right before a comma or the line end, or
+# plain text up to the next comma.
+FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+QUOTED = r'^"(?:[^"]|"")*"$'
+INTEGER = r"^[+-]?[0-9]+$"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"
+
+
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array of strings, quoted ones unescaped."""
+    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+
+    def unquote(f: Column) -> Column:
+        inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
+        return F.when(f.rlike(QUOTED), inner).otherwise(f)
+
+    return F.transform(raw, unquote)
+
+
+def typed_field(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(typed value, failed-to-parse flag) of one field; an empty field is NULL and not a failure."""
+    empty = field.isNull() | (field == "")
+    if isinstance(dtype, T.LongType):
+        value = F.when(field.rlike(INTEGER), field.try_cast("long"))
+    elif isinstance(dtype, T.TimestampType):
+        value = F.try_to_timestamp(field, F.lit(TIMESTAMP_FORMAT))
+    elif isinstance(dtype, T.BooleanType):
+        low = F.lower(field)
+        value = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    else:
+        return F.when(~empty, field), F.lit(False)
+    value = F.when(~empty, value)
+    return value, (~empty) & value.isNull()
+
+
+def typed_columns(fields: Column) -> list[Column]:
+    """The 14 typed columns bound by position from an array of fields."""
+    return [typed_field(F.get(fields, i), dtype)[0].cast(dtype).alias(name)
+            for i, (name, dtype) in enumerate(VIDEO_FIELDS)]
+
+
+def read_lines_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line (not a header, not empty) of every file, with its file name."""
+    lines = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(folder)
+    return lines.select(F.coalesce("line", F.lit("")).alias("line"), file_name_as_written().alias("file_name"))
+
 
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Typed 14-column rows from raw data lines, keeping ``file_name``."""
+    fields = lines.select(split_fields(F.col("line")).alias("_f"), "file_name")
+    return fields.select(*typed_columns(F.col("_f")), "file_name")
 
-def read_country_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Read every file of ``folder`` with the fixed schema; adds ``file_name``.
 
-    ``options`` may add reader options such as ``multiLine`` or
-    ``pathGlobFilter``. The file name comes from the scan's hidden
-    ``_metadata`` column, so it is attached at read time.
-    """
-    opts = dict(CSV_OPTIONS)
-    opts.update({k: str(v) for k, v in options.items()})
-    df = spark.read.schema(VIDEO_SCHEMA).options(**opts).csv(folder)
-    return df.select(*VIDEO_COLUMNS, file_name_as_written().alias("file_name"))
+def read_country_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file of ``folder`` with the fixed schema; adds ``file_name``."""
+    return parse_records(read_lines_raw(spark, folder))
 
 
-def load_trending(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def load_trending(spark: SparkSession, folder: str) -> DataFrame:
     """The shared source of all reports: the 14 columns plus ``country`` from the file name."""
-    df = read_country_csv(spark, folder, **options)
+    df = read_country_csv(spark, folder)
     return df.select(*VIDEO_COLUMNS, country_from_file(F.col("file_name")).alias("country"))
 
 
-def country_counts(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def country_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per country of a folder of country files (country from each file name)."""
-    return load_trending(spark, folder, **options).groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
+    return load_trending(spark, folder).groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -1,11 +1,7 @@
 """Strict loading of country CSV files: typed rows plus a quarantine of bad lines.
 
-Each physical line after a file's header is a record. Fields split at
-commas; a field that starts with a quote and whose closing quote (a doubled
-quote inside stands for one quote) is followed by a comma or the line end
-is quoted, and its value is the unescaped text between the quotes. A quote
-that is never closed keeps the rest of the line as its value. Any other
-field runs to the next comma with its quotes kept.
+Each physical line after a file's header is a record, and its fields split
+as ``trendlens.sources.csv_files`` splits them.
 
 A line's reason for quarantine, first that applies:
 
@@ -22,20 +18,13 @@ split summary has one row per file split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trendlens.functions.columns import country_from_file, file_name_as_written
 from trendlens.schema import VIDEO_FIELDS
+from trendlens.sources.csv_files import split_fields, typed_field
 
-# One field: a quoted value closed before a comma or the end, an unclosed
-# quoted value running to the end of the line, or plain text to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
-QUOTED = r'^"(?:[^"]|"")*"$'
-OPEN_QUOTED = r'^"(?:[^"]|"")*$'
-INTEGER = r"^[+-]?[0-9]+$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,34 +43,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array of raw strings, unquoted where quoted."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-
-    def unquote(f: Column) -> Column:
-        closed = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-        still_open = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 1), '""', '"')
-        return F.when(f.rlike(QUOTED), closed).when(f.rlike(OPEN_QUOTED), still_open).otherwise(f)
-
-    return F.transform(raw, unquote)
-
-
-def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, parse-failed flag) for one field; empty fields are NULL and valid."""
-    empty = field.isNull() | (field == "")
-    if isinstance(dtype, T.LongType):
-        value = F.when(field.rlike(INTEGER), field.try_cast("long"))
-    elif isinstance(dtype, T.TimestampType):
-        value = F.try_to_timestamp(field, F.lit(TIMESTAMP_FORMAT))
-    elif isinstance(dtype, T.BooleanType):
-        low = F.lower(field)
-        value = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
-    else:
-        return F.when(~empty, field), F.lit(False)
-    value = F.when(~empty, value)
-    return value, (~empty) & value.isNull()
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines (no header, no empty line) with their typed columns and reason (NULL if valid)."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -89,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = data.withColumn("_f", split_fields(F.col("line")))
     typed, failed = [], []
     for i, (name, dtype) in enumerate(VIDEO_FIELDS):
-        value, bad = _typed(F.get(F.col("_f"), i), dtype)
+        value, bad = typed_field(F.get(F.col("_f"), i), dtype)
         typed.append(value.cast(dtype).alias(name))
         failed.append(bad)
     any_failed = F.greatest(*[b.cast("int") for b in failed]) == 1

@@ -25,8 +25,8 @@ from trendlens.functions.columns import country_from_file, file_name_as_written,
 from trendlens.operators.ranking import top_k
 from trendlens.operators.totals import KEYWORD_MEASURES, explode_keywords, measure_expr, with_score
 from trendlens.plans.activity import late_flag
-from trendlens.schema import FEED_COLUMNS, FEED_SCHEMA, VIDEO_COLUMNS, VIDEO_SCHEMA
-from trendlens.sources.csv_files import CSV_OPTIONS
+from trendlens.schema import FEED_COLUMNS, FEED_SCHEMA, VIDEO_COLUMNS
+from trendlens.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA, parse_records
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,11 +39,13 @@ def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
 def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Country CSV files landing in ``folder``, read with the fixed schema; adds ``country``."""
-    reader = spark.readStream.schema(VIDEO_SCHEMA).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(LINE_SCHEMA).options(**LINE_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(folder)
-    return df.select(*VIDEO_COLUMNS, country_from_file(file_name_as_written()).alias("country"))
+    lines = reader.csv(folder).select(F.coalesce("line", F.lit("")).alias("line"),
+                                      file_name_as_written().alias("file_name"))
+    df = parse_records(lines)
+    return df.select(*VIDEO_COLUMNS, country_from_file(F.col("file_name")).alias("country"))
 
 
 class UpsertLog:
