@@ -52,24 +52,59 @@ class UpsertLog:
     """A foreachBatch sink keeping the changed rows of every micro-batch.
 
     Batch ``b`` is written to ``<path>/batch_id=<b>`` with overwrite, so a
-    replayed batch replaces its own earlier attempt.
+    replayed batch replaces its own earlier attempt. ``compact`` writes the
+    latest row per key up to the newest batch as a snapshot under
+    ``<path>/_snapshot/upto=<b>`` (a folder the batch scan ignores); reads
+    then take the newest snapshot plus only the later batches, whose
+    partitions are pruned by batch id, so the cost of a read stops growing
+    with the age of the stream.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
         self.path = path
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
 
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "_snapshot"))
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+        done = [n for n in names if n.startswith("upto=")
+                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "_snapshot", n, "_SUCCESS")))]
+        return sorted(int(n.split("=", 1)[1]) for n in done)
+
+    def _log(self, spark: SparkSession, schema: str) -> DataFrame:
+        log = spark.read.schema(f"{schema}, batch_id long").parquet(self.path)
+        snapshots = self._snapshots(spark)
+        if not snapshots:
+            return log
+        upto = snapshots[-1]
+        snap = spark.read.schema(schema).parquet(os.path.join(self.path, "_snapshot", f"upto={upto}"))
+        return snap.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(
+            log.where(F.col("batch_id") > F.lit(upto)))
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The latest row per key over all batches written so far."""
-        log = spark.read.schema(f"{schema}, batch_id long").parquet(self.path)
+        log = self._log(spark, schema)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         best = F.max_by(F.struct(*values), F.col("batch_id"))
         out = log.groupBy(*self.keys).agg(best.alias("_v"))
         return out.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession, schema: str, last_batch: int) -> None:
+        """Snapshot the latest rows up to ``last_batch`` when enough batches followed the last snapshot."""
+        snapshots = self._snapshots(spark)
+        since = last_batch - (snapshots[-1] if snapshots else -1)
+        if since < self.compact_every:
+            return
+        latest = self.read(spark, schema)
+        latest.write.mode("overwrite").parquet(os.path.join(self.path, "_snapshot", f"upto={last_batch}"))
+
 
 def run_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "update", name: str | None = None
                   ) -> StreamingQuery:
@@ -86,6 +121,15 @@ def run_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "upda
     return query
 
 
+def run_into_log(spark: SparkSession, df: DataFrame, checkpoint: str, log: UpsertLog, schema: str) -> DataFrame:
+    """Run an aggregating stream into ``log`` until caught up, compact it if due, and read it."""
+    query = run_available(df, checkpoint, log)
+    ids = [p["batchId"] for p in query.recentProgress if p.get("batchId") is not None]
+    if ids:
+        log.compact(spark, schema, max(ids))
+    return log.read(spark, schema)
+
+
 # --- live jobs ----------------------------------------------------------------------------
 
 
@@ -113,18 +157,15 @@ def keyword_totals(spark: SparkSession, landing: str, out: str, checkpoint: str)
         "country", "tags", "views", "likes", "dislikes", "comment_count", "comments_disabled"))
     kw = explode_keywords(rows)
     agg = kw.groupBy("country", "tag").agg(*[measure_expr(m).alias(o) for o, m in KEYWORD_MEASURES.items()])
-    log = UpsertLog(out, ["country", "tag"])
-    run_available(agg, checkpoint, log)
-    return log.read(spark, KEYWORD_TOTALS_SCHEMA)
+    return run_into_log(spark, agg, checkpoint, UpsertLog(out, ["country", "tag"]), KEYWORD_TOTALS_SCHEMA)
 
 
 def channel_appearances(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Running appearance count per (country, channel)."""
     agg = feed_stream(spark, landing).groupBy("country", "channel_title").agg(
         F.count(F.lit(1)).alias("country_wise_count"))
-    log = UpsertLog(out, ["country", "channel_title"])
-    run_available(agg, checkpoint, log)
-    return log.read(spark, "country string, channel_title string, country_wise_count long")
+    return run_into_log(spark, agg, checkpoint, UpsertLog(out, ["country", "channel_title"]),
+                        "country string, channel_title string, country_wise_count long")
 
 
 def hourly_ingest_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -139,10 +180,8 @@ def hourly_ingest_counts(spark: SparkSession, landing: str, out: str, checkpoint
     agg = feed.groupBy(F.window("ingested_at", "1 hour").alias("w"), "country", "video_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("views").cast("long").alias("total_views"))
     agg = agg.select(F.col("w.start").alias("window_start"), "country", "video_id", "n_rows", "total_views")
-    log = UpsertLog(out, ["window_start", "country", "video_id"])
-    run_available(agg, checkpoint, log)
-    parts = log.read(spark, "window_start timestamp, country string, video_id string, n_rows long, "
-                            "total_views long")
+    parts = run_into_log(spark, agg, checkpoint, UpsertLog(out, ["window_start", "country", "video_id"]),
+                         "window_start timestamp, country string, video_id string, n_rows long, total_views long")
     return parts.groupBy("window_start", "country").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.sum("total_views").cast("long").alias("total_views"),
@@ -178,9 +217,8 @@ def daily_top_keyword_late(spark: SparkSession, landing: str, out: str, checkpoi
     rows = rows.withWatermark("close_at", f"{grace_hours + 24} hours")
     kw = explode_keywords(rows.select("close_at", "day", "country", "tags", "likes"))
     agg = kw.groupBy("close_at", "day", "country", "tag").agg(F.sum("likes").cast("long").alias("total_likes"))
-    log = UpsertLog(out, ["day", "country", "tag"])
-    run_available(agg.drop("close_at"), checkpoint, log)
-    totals = log.read(spark, "day date, country string, tag string, total_likes long")
+    totals = run_into_log(spark, agg.drop("close_at"), checkpoint, UpsertLog(out, ["day", "country", "tag"]),
+                          "day date, country string, tag string, total_likes long")
     return top_k(totals, "total_likes", 1, tie=["tag"], per=["day", "country"]).select(
         "day", "country", "tag", "total_likes")
 
@@ -195,9 +233,8 @@ def late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, grac
     rows = _days(feed_stream(spark, landing), grace_hours).where(F.col("_late"))
     agg = rows.groupBy("day", "country").agg(
         F.count(F.lit(1)).alias("n_late"), F.max("ingested_at").alias("last_ingested_at"))
-    log = UpsertLog(out, ["day", "country"])
-    run_available(agg, checkpoint, log)
-    return log.read(spark, "day date, country string, n_late long, last_ingested_at timestamp")
+    return run_into_log(spark, agg, checkpoint, UpsertLog(out, ["day", "country"]),
+                        "day date, country string, n_late long, last_ingested_at timestamp")
 
 
 def dedup_rows(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
