@@ -8,4 +8,4 @@ monitors. Every function takes and returns Spark DataFrames (or writes
 them), so Catalyst plans the work and the cluster runs it.
 """
 
-__all__ = ["schema"]
+__all__ = ["functions", "jobs", "operators", "plans", "schema", "session", "sources", "streaming"]
