@@ -103,16 +103,25 @@ def classifier_accuracy(predictions: DataFrame) -> tuple[float, float]:
     return (row[0] or 0.0), (top["count"] / n if n else 0.0)
 
 
+MAX_AGE = 30
+
+
 def next_day_views(videos: DataFrame) -> DataFrame:
     """Forecast each video's views on the day after each of its trending days.
 
-    Per (country, video, day) the highest count is taken. Views are
-    cumulative and their daily increase shrinks as a video ages, so the
-    forecast adds the latest daily increase scaled by a damping factor:
-    the median, over all videos, of one day's increase divided by the
-    previous day's (a quantile sketch, so it is one small aggregate). A
-    video's first day is forecast flat. ``actual_views`` holds the next
-    day's views where the video trended on it, to score the forecast.
+    Per (country, video, day) the highest count is taken, and a row's age
+    is its position among the video's trending days (capped at 30). Views
+    are cumulative and their daily increase shrinks as a video ages, so the
+    model has two parameters per age, each the median over all videos of
+    consecutive trending days (a quantile sketch per age):
+
+    * on a video's first day, the ratio of next-day to first-day views;
+    * later, the ratio of the next increase to the latest one, applied to
+      the latest daily increase.
+
+    The parameter table has at most 30 rows, so it is broadcast.
+    ``actual_views`` holds the next day's views where the video trended on
+    it, to score the forecast.
     """
     daily = videos.where(F.col("video_id").isNotNull()).select(
         "country", "video_id", trending_day().alias("day"), "views").where(
@@ -121,6 +130,7 @@ def next_day_views(videos: DataFrame) -> DataFrame:
     w = Window.partitionBy("country", "video_id").orderBy("day")
     daily = daily.select(
         "*",
+        F.least(F.row_number().over(w), F.lit(MAX_AGE)).alias("age"),
         F.lag("day").over(w).alias("prev_day"),
         F.lag("views").over(w).alias("prev_views"),
         F.lead("day").over(w).alias("next_day"),
@@ -128,16 +138,25 @@ def next_day_views(videos: DataFrame) -> DataFrame:
     )
     gap_prev = F.datediff("day", "prev_day")
     per_day = F.when(gap_prev > 0, F.greatest(F.col("views") - F.col("prev_views"), F.lit(0)) / gap_prev)
-    consecutive = (gap_prev == 1) & (F.datediff("next_day", "day") == 1) & (F.col("views") > F.col("prev_views"))
-    ratio = (F.col("next_views") - F.col("views")) / (F.col("views") - F.col("prev_views"))
-    damping = daily.where(consecutive).agg(F.percentile_approx(ratio, 0.5, 1000).alias("d")).first()["d"]
-    damping = 1.0 if damping is None else max(0.0, float(damping))
-    forecast = F.col("views") + F.lit(damping) * F.coalesce(per_day, F.lit(0.0))
-    return daily.select(
+    next_is_tomorrow = F.datediff("next_day", "day") == 1
+    growth = F.when(next_is_tomorrow & (F.col("age") == 1) & (F.col("views") > 0),
+                    F.col("next_views") / F.col("views"))
+    damping = F.when(next_is_tomorrow & (gap_prev == 1) & (F.col("views") > F.col("prev_views")),
+                     (F.col("next_views") - F.col("views")) / (F.col("views") - F.col("prev_views")))
+    params = daily.groupBy("age").agg(
+        F.percentile_approx(growth, 0.5, 1000).alias("growth"),
+        F.percentile_approx(damping, 0.5, 1000).alias("damping"),
+    )
+    model = daily.join(F.broadcast(params), "age", "left")
+    first_day = F.col("views") * F.greatest(F.coalesce("growth", F.lit(1.0)), F.lit(1.0))
+    later = F.col("views") + F.greatest(F.coalesce("damping", F.lit(0.0)), F.lit(0.0)) * F.coalesce(
+        per_day, F.lit(0.0))
+    forecast = F.when(F.col("prev_day").isNull(), first_day).otherwise(later)
+    return model.select(
         "country", "video_id", "day", "views",
         F.date_add("day", 1).alias("forecast_day"),
         F.round(forecast).cast("long").alias("forecast_views"),
-        F.when(F.datediff("next_day", "day") == 1, F.col("next_views")).alias("actual_views"),
+        F.when(next_is_tomorrow, F.col("next_views")).alias("actual_views"),
     )
 
 
