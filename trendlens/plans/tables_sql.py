@@ -154,7 +154,7 @@ DAYS_TO_FIRST_TREND_SQL = f"""
 SELECT country, video_id, first_day, publish_day, CAST(first_day - publish_day AS BIGINT) AS days_to_trend
 FROM (
   SELECT substr(source_file, 1, 2) AS country, video_id, min({DAY_EXPR}) AS first_day,
-         CAST(min(publish_time) AS DATE) AS publish_day
+         CAST(timezone('UTC', min(publish_time)) AS DATE) AS publish_day
   FROM trending_rows WHERE video_id IS NOT NULL GROUP BY 1, 2)
 WHERE first_day IS NOT NULL AND publish_day IS NOT NULL
 """
@@ -162,7 +162,7 @@ WHERE first_day IS NOT NULL AND publish_day IS NOT NULL
 DAILY_COUNTRY_ACTIVITY_SQL = f"""
 SELECT day, country, count(*) AS n_rows, count(DISTINCT video_id) AS n_videos,
        CAST(sum(views) AS BIGINT) AS total_views,
-       count(*) FILTER (WHERE ingested_at > CAST(day + 1 AS TIMESTAMPTZ) + INTERVAL 24 HOUR) AS n_late
+       count(*) FILTER (WHERE timezone('UTC', ingested_at) > CAST(day + 1 AS TIMESTAMP) + INTERVAL 24 HOUR) AS n_late
 FROM (SELECT *, substr(source_file, 1, 2) AS country, {DAY_EXPR} AS day FROM trending_rows)
 WHERE day IS NOT NULL
 GROUP BY day, country

@@ -15,7 +15,7 @@ FROM trending_rows
 """
 
 STREAM_HOURLY_INGEST_COUNTS_SQL = """
-SELECT date_trunc('hour', ingested_at) AS window_start, substr(source_file, 1, 2) AS country,
+SELECT date_trunc('hour', timezone('UTC', ingested_at)) AS window_start, substr(source_file, 1, 2) AS country,
        count(*) AS n_rows, CAST(sum(views) AS BIGINT) AS total_views,
        count(DISTINCT video_id) AS n_distinct_videos
 FROM trending_rows GROUP BY 1, 2
@@ -28,7 +28,7 @@ SELECT day, country, tag, total_likes FROM (
   SELECT *, row_number() OVER (PARTITION BY day, country ORDER BY total_likes DESC NULLS LAST, tag) AS rn
   FROM (SELECT day, country, tag, CAST(sum(likes) AS BIGINT) AS total_likes
         FROM keywords
-        WHERE day IS NOT NULL AND ingested_at <= CAST(day + 1 AS TIMESTAMPTZ) + INTERVAL 72 HOUR
+        WHERE day IS NOT NULL AND timezone('UTC', ingested_at) <= CAST(day + 1 AS TIMESTAMP) + INTERVAL 72 HOUR
         GROUP BY day, country, tag))
 WHERE rn = 1
 """
@@ -36,7 +36,7 @@ WHERE rn = 1
 LATE_ROWS_BY_COUNTRY_DAY_SQL = f"""
 SELECT day, country, count(*) AS n_late, max(ingested_at) AS last_ingested_at
 FROM (SELECT *, substr(source_file, 1, 2) AS country, {DAY_EXPR} AS day FROM trending_rows)
-WHERE day IS NOT NULL AND ingested_at > CAST(day + 1 AS TIMESTAMPTZ) + INTERVAL 72 HOUR
+WHERE day IS NOT NULL AND timezone('UTC', ingested_at) > CAST(day + 1 AS TIMESTAMP) + INTERVAL 72 HOUR
 GROUP BY day, country
 """
 
