@@ -21,7 +21,7 @@ Strategies for full orderings:
   window would pull every row into one task; instead the rows are
   range-partitioned on the full sort key (so a large tie on the measure is
   still spread by the entity), each range partition is ordered on its own
-  and checkpointed, and a per-partition summary (one row per range
+  and written out as Parquet, and a per-partition summary (one row per range
   partition and scope group) supplies the offsets. The summary is bounded by the number
   of range partitions plus the number of scope groups, so it is broadcast.
   Ties that straddle a partition boundary are resolved from the summary,

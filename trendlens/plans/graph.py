@@ -13,8 +13,9 @@ keywords, so neither job materialises the pairs:
   term. Each iteration is two aggregations over keyword occurrences.
 
 Identical keyword sets are grouped first and carry their multiplicity, so
-repeated rows cost nothing extra. Iterations checkpoint their state, so
-the lineage stays short and a lost executor only re-reads files.
+repeated rows cost nothing extra. Iterations write their state as Parquet
+under the checkpoint folder, so plans stay flat and a lost executor only
+re-reads files.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def keyword_sets(videos: DataFrame) -> DataFrame:
     sets = videos.where(F.col("tags").isNotNull()).select(
         F.array_sort(F.array_distinct(keyword_list("tags"))).alias("keywords"))
     grouped = sets.groupBy("keywords").agg(F.count(F.lit(1)).alias("copies"))
-    # Ids are fixed by the checkpoint, so every later join sees the same ones.
+    # Ids are fixed once the table is written, so every later join sees the same ones.
     return materialize(grouped.withColumn("set_id", F.monotonically_increasing_id()))
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder and lineage cuts."""
+"""Session-level helpers: the shared checkpoint folder and written intermediate tables."""
 
 from __future__ import annotations
 
@@ -12,29 +12,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for intermediate tables and job state.
 
     Taken from ``spark.checkpoint.dir``. A local-mode session without that
     setting (a test or a laptop run) gets a fresh private temporary folder;
     a cluster session without it is an error, because a machine-local
     folder is not visible to other executors.
     """
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
     folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="trendlens-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return sc._jsc.sc().getCheckpointDir().get()
-
-
-def _base(spark: SparkSession) -> str:
-    return spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+    folder = tempfile.mkdtemp(prefix="trendlens-checkpoint-")
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    return folder
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
@@ -45,7 +37,7 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     iterative jobs do not drag a growing plan from one round to the next.
     """
     spark = df.sparkSession
-    path = os.path.join(_base(spark), "trendlens-tables", f"{label}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_dir(spark), "trendlens-tables", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -66,5 +58,5 @@ def drop_table(spark: SparkSession, path: str | None) -> None:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty-named folder path for one run's outputs under the checkpoint folder."""
-    base = _base(spark)
+    base = checkpoint_dir(spark)
     return os.path.join(base, "trendlens-work", f"{label}-{uuid.uuid4().hex[:12]}")
