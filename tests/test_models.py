@@ -33,7 +33,8 @@ def test_labels_break_ties_by_smallest_category(spark):
 
 
 def test_forecast_beats_persistence(feed):
-    f = models.next_day_views(feed).where(F.col("actual_views").isNotNull() & (F.col("actual_views") > 0))
+    f = models.next_day_views(feed).where(
+        F.col("held_out") & F.col("actual_views").isNotNull() & (F.col("actual_views") > 0))
     err = f.select(
         F.avg(F.abs(F.col("forecast_views") - F.col("actual_views")) / F.col("actual_views")).alias("model"),
         F.avg(F.abs(F.col("views") - F.col("actual_views")) / F.col("actual_views")).alias("flat"),

@@ -119,9 +119,11 @@ def next_day_views(videos: DataFrame) -> DataFrame:
     * later, the ratio of the next increase to the latest one, applied to
       the latest daily increase.
 
-    The parameter table has at most 30 rows, so it is broadcast.
-    ``actual_views`` holds the next day's views where the video trended on
-    it, to score the forecast.
+    The parameters are fitted on training videos only; ``held_out`` marks
+    the videos kept out of fitting (ids ending in 'A' or 'E'), on which the
+    forecast can be scored fairly. The parameter table has at most 30 rows,
+    so it is broadcast. ``actual_views`` holds the next day's views where
+    the video trended on it.
     """
     daily = videos.where(F.col("video_id").isNotNull()).select(
         "country", "video_id", trending_day().alias("day"), "views").where(
@@ -143,7 +145,7 @@ def next_day_views(videos: DataFrame) -> DataFrame:
                     F.col("next_views") / F.col("views"))
     damping = F.when(next_is_tomorrow & (gap_prev == 1) & (F.col("views") > F.col("prev_views")),
                      (F.col("next_views") - F.col("views")) / (F.col("views") - F.col("prev_views")))
-    params = daily.groupBy("age").agg(
+    params = daily.where(~is_test_video(F.col("video_id"))).groupBy("age").agg(
         F.percentile_approx(growth, 0.5, 1000).alias("growth"),
         F.percentile_approx(damping, 0.5, 1000).alias("damping"),
     )
@@ -157,6 +159,7 @@ def next_day_views(videos: DataFrame) -> DataFrame:
         F.date_add("day", 1).alias("forecast_day"),
         F.round(forecast).cast("long").alias("forecast_views"),
         F.when(next_is_tomorrow, F.col("next_views")).alias("actual_views"),
+        is_test_video(F.col("video_id")).alias("held_out"),
     )
 
 
