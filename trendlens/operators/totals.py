@@ -70,11 +70,6 @@ def keyword_totals(rows: DataFrame, keys: Sequence[str] = ("country", "tag")) ->
     return totals(kw, list(keys), KEYWORD_MEASURES)
 
 
-def resum(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Re-aggregate partial totals to coarser ``keys`` (sums of sums, counts of counts)."""
-    return df.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
-
-
 def with_group_count(df: DataFrame, per: Sequence[str], name: str = "count") -> DataFrame:
     """Attach to every row the number of rows in its ``per`` group (a window count).
 
