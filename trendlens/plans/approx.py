@@ -36,8 +36,12 @@ def distinct_videos_per_keyword(videos: DataFrame) -> DataFrame:
     return triples.groupBy("country", "tag").agg(F.count("video_id").cast("double").alias("est_videos"))
 
 
-def distinct_channels_by_country(videos: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct channels trending in each country."""
+# One group per country, so a finer sketch (about 64k registers) costs little.
+COUNTRY_RSD = 0.005
+
+
+def distinct_channels_by_country(videos: DataFrame, rsd: float = COUNTRY_RSD) -> DataFrame:
+    """Estimated distinct channels trending in each country (standard error 0.5%)."""
     return videos.groupBy("country").agg(
         F.approx_count_distinct("channel_title", rsd).cast("double").alias("est_channels"))
 
