@@ -53,3 +53,17 @@ def test_range_ranking_moves_only_the_summary_to_one_partition(spark, feed):
     assert final.count("Exchange SinglePartition") == 1
     below = final.split("Exchange SinglePartition")[1]
     assert "HashAggregate(keys=[_pid" in below.splitlines()[1]
+
+
+def test_small_input_is_spread_and_large_input_is_not(spark):
+    from trendlens.sources.trending import SPREAD_BELOW_CONF, read_trending_rows
+
+    small = plan(read_trending_rows(spark, data_dir("sf0.001")).select("tags"))
+    assert "RoundRobinPartitioning" in small
+    spark.conf.set(SPREAD_BELOW_CONF, "1")
+    try:
+        large = plan(read_trending_rows(spark, data_dir("sf0.001")).select("tags"))
+    finally:
+        spark.conf.unset(SPREAD_BELOW_CONF)
+    assert "RoundRobinPartitioning" not in large
+    assert "ReadSchema: struct<tags:string>" in large

@@ -90,3 +90,18 @@ def test_window_count_equals_grouped_count(spark):
     windowed = with_group_count(df, ["g"], "n").groupBy("g").agg(F.max("n").alias("n"))
     grouped = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     assert sorted(map(tuple, windowed.collect()), key=repr) == sorted(map(tuple, grouped.collect()), key=repr)
+
+
+@pytest.mark.parametrize("kwargs", [
+    {"entity": "title", "measure": "rows"},
+    {"entity": "tag", "measure": "shares"},
+    {"entity": "tag", "measure": "rows", "scope": "week"},
+    {"entity": "tag", "measure": "rows", "k": 0},
+])
+def test_leaderboard_rejects_unknown_parameters(spark, kwargs):
+    df = spark.createDataFrame([("US", "d", "t", "c", 1, 2, 3, 4, 5, False)],
+                               "country string, trending_date string, tags string, channel_title string, "
+                               "category_id long, views long, likes long, dislikes long, comment_count long, "
+                               "comments_disabled boolean")
+    with pytest.raises(ValueError):
+        leaderboard(df, **kwargs)
