@@ -68,3 +68,36 @@ def test_reader_matches_the_dialect(spark, scale):
     for row in read_country_csv(spark, folder).collect():
         got.setdefault(row["file_name"], []).append(tuple(row)[:14])
     assert {k: sorted(v, key=repr) for k, v in got.items()} == {k: sorted(v, key=repr) for k, v in expected.items()}
+
+
+def reason(line):
+    if line.count('"') % 2 == 1:
+        return "bad_quote"
+    fields = split(line)
+    if len(fields) != 14:
+        return "field_count"
+    if any(f != "" and convert(f, t) is None for f, t in zip(fields, TYPES)):
+        return "bad_value"
+    return None
+
+
+def test_strict_loader_matches_the_dialect(spark, scratch):
+    from trendlens.sources.validated import load_validated
+
+    lines = pd.read_parquet(os.path.join(data_dir("sf0.01"), "trending_csv_lines.parquet"))
+    lines = lines.sort_values(["file_name", "line_no"])
+    folder = tempfile.mkdtemp(prefix="trendlens-strict-")
+    expected, valid = {}, 0
+    for name, group in lines.groupby("file_name"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(group["line"]))
+        for no, line in zip(group["line_no"], group["line"]):
+            if no > 1 and line != "":
+                why = reason(line)
+                if why:
+                    expected[(name, int(no))] = why
+                else:
+                    valid += 1
+    quarantine = load_validated(spark, folder, f"{scratch}/strict-valid", f"{scratch}/strict-bad")
+    assert {(r["file_name"], r["line_no"]): r["reason"] for r in quarantine.collect()} == expected
+    assert spark.read.parquet(f"{scratch}/strict-valid").count() == valid
