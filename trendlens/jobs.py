@@ -427,3 +427,8 @@ def channel_momentum_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 def similar_channels_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each channel, the three channels whose keyword sets overlap its own the most (Jaccard)."""
     return similarity.similar_channels(read_trending_rows(spark, data_dir))
+
+
+def video_cross_country_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video trending in several countries: days from its first trending day anywhere to each country's."""
+    return activity.video_cross_country_lag(read_trending_rows(spark, data_dir))

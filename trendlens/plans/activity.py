@@ -124,3 +124,21 @@ def channel_momentum_by_country(videos: DataFrame, days: int = 7) -> DataFrame:
         F.count(F.when(F.col("age") >= F.lit(days), 1)).alias("previous_rows"),
     )
     return out.withColumn("change", F.col("recent_rows") - F.col("previous_rows"))
+
+
+def video_cross_country_lag(videos: DataFrame) -> DataFrame:
+    """How long a video took to reach each further country after it first trended anywhere.
+
+    Per (video, country) the first trending day is an aggregate; the
+    per-video window then spans one row per country. Only videos that
+    trended in two or more countries are kept; the junk id is left out.
+    """
+    rows = videos.where(F.col("video_id").isNotNull() & (F.col("video_id") != "#NAME?")).select(
+        "video_id", "country", trending_day().alias("day")).where(F.col("day").isNotNull())
+    firsts = rows.groupBy("video_id", "country").agg(F.min("day").alias("first_day"))
+    w = Window.partitionBy("video_id")
+    firsts = firsts.withColumn("first_anywhere", F.min("first_day").over(w)).withColumn(
+        "n_countries", F.count(F.lit(1)).over(w))
+    return firsts.where(F.col("n_countries") >= 2).select(
+        "video_id", "country", "first_day",
+        F.datediff("first_day", "first_anywhere").cast("long").alias("lag_days"))

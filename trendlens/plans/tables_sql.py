@@ -239,3 +239,15 @@ FROM a WHERE age < 14 GROUP BY country, channel_title
 
 TABLE_SQL["keyword_spread"] = KEYWORD_SPREAD_SQL
 TABLE_SQL["channel_momentum_by_country"] = CHANNEL_MOMENTUM_BY_COUNTRY_SQL
+
+VIDEO_CROSS_COUNTRY_LAG_SQL = f"""
+WITH f AS (
+  SELECT video_id, substr(source_file, 1, 2) AS country, min({DAY_EXPR}) AS first_day
+  FROM trending_rows WHERE video_id IS NOT NULL AND video_id <> '#NAME?' AND {DAY_EXPR} IS NOT NULL
+  GROUP BY 1, 2),
+v AS (SELECT video_id, min(first_day) AS first_anywhere, count(*) AS n FROM f GROUP BY video_id)
+SELECT f.video_id, f.country, f.first_day, CAST(f.first_day - v.first_anywhere AS BIGINT) AS lag_days
+FROM f JOIN v ON f.video_id = v.video_id WHERE v.n >= 2
+"""
+
+TABLE_SQL["video_cross_country_lag"] = VIDEO_CROSS_COUNTRY_LAG_SQL
