@@ -432,3 +432,8 @@ def similar_channels_by_keywords(spark: SparkSession, data_dir: str) -> DataFram
 def video_cross_country_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video trending in several countries: days from its first trending day anywhere to each country's."""
     return activity.video_cross_country_lag(read_trending_rows(spark, data_dir))
+
+
+def keyword_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a keyword's occurrences in a country exceed three times its previous 7-day average."""
+    return activity.keyword_burst_days(read_trending_rows(spark, data_dir))

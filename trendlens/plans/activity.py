@@ -142,3 +142,21 @@ def video_cross_country_lag(videos: DataFrame) -> DataFrame:
     return firsts.where(F.col("n_countries") >= 2).select(
         "video_id", "country", "first_day",
         F.datediff("first_day", "first_anywhere").cast("long").alias("lag_days"))
+
+
+def keyword_burst_days(videos: DataFrame, factor: float = 3.0, days: int = 7) -> DataFrame:
+    """Days on which a keyword's occurrences in a country jump above ``factor`` times its recent average.
+
+    The average is over the ``days`` calendar days before, counting days
+    without occurrences as zero; only keywords that occurred in at least
+    one of those days qualify. The window runs per (keyword, country) over
+    its days, so a group holds at most one row per trending day.
+    """
+    rows = explode_keywords(videos.select("country", "tags", trending_day().alias("day"))).where(
+        F.col("day").isNotNull())
+    daily = rows.groupBy("tag", "country", "day").agg(F.count(F.lit(1)).alias("occurrences"))
+    w = Window.partitionBy("tag", "country").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    daily = daily.withColumn("previous", F.coalesce(F.sum("occurrences").over(w), F.lit(0)))
+    average = F.col("previous") / F.lit(float(days))
+    return daily.where((F.col("previous") > 0) & (F.col("occurrences") > F.lit(factor) * average)).select(
+        "tag", "country", "day", "occurrences", average.alias("previous_average"))

@@ -251,3 +251,18 @@ FROM f JOIN v ON f.video_id = v.video_id WHERE v.n >= 2
 """
 
 TABLE_SQL["video_cross_country_lag"] = VIDEO_CROSS_COUNTRY_LAG_SQL
+
+KEYWORD_BURST_DAYS_SQL = ROWS_AND_KEYWORDS.replace(
+    "FROM trending_rows)", f"FROM (SELECT *, {DAY_EXPR} AS day FROM trending_rows))"
+) + """
+, d AS (SELECT tag, country, day, count(*) AS occurrences FROM keywords WHERE day IS NOT NULL GROUP BY 1, 2, 3),
+p AS (
+  SELECT *, coalesce(sum(occurrences) OVER (
+      PARTITION BY tag, country ORDER BY CAST(day - DATE '1970-01-01' AS BIGINT)
+      RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) AS previous
+  FROM d)
+SELECT tag, country, day, occurrences, previous / 7.0 AS previous_average
+FROM p WHERE previous > 0 AND occurrences > 3.0 * (previous / 7.0)
+"""
+
+TABLE_SQL["keyword_burst_days"] = KEYWORD_BURST_DAYS_SQL
