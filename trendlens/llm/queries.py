@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.llm.byte_bpe import encode_texts
 from trendlens.llm.exact_dedup import exact_duplicates
 from trendlens.llm.mixing import mix_sources
+from trendlens.llm.toxicity import Lexicon, fit_lexicon, toxicity
+
+TOXIC_FROM = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +26,34 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its size, its source's target and the words the mix takes from it."""
     mixed = mix_sources(table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"), "places")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text they decode to."""
+    encoded = encode_texts(table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fold_of(doc_id: str, folds: int) -> Column:
+    """The fold of a document, from its id's text."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def toxicity_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The lexicon learned from the labelled documents outside the held-out fold."""
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return fit_lexicon(documents.join(labels, "doc_id").where(fold_of("doc_id", 4) != 2))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels is held out for judging it."""
+    scored = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(fold_of("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
+        toxicity(F.col("text"), toxicity_lexicon(spark, folder)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
