@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.byte_bpe import encode_texts
 from trendlens.llm.exact_dedup import exact_duplicates
+from trendlens.llm.jaccard_join import similar_documents
+from trendlens.llm.language_id import fit_languages, language
+from trendlens.llm.licenses import scan_licenses
+from trendlens.llm.line_dedup import repeated_passages
 from trendlens.llm.mixing import mix_sources
 from trendlens.llm.toxicity import Lexicon, fit_lexicon, toxicity
 
@@ -57,3 +61,29 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         toxicity(F.col("text"), toxicity_lexicon(spark, folder)).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a fifth of the documents is held out from learning."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False))
+    model = fit_languages(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model, spark).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.fits")
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence phrases and the licence texts that it holds."""
+    found = table(spark, folder, "documents").select("doc_id", scan_licenses(F.col("text")).alias("found")).select("doc_id", "found.*")
+    joined = {c: F.array_join(c, ",") for c in ("base_labels", "labels")}
+    return found.withColumns(joined)
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that an earlier document already has."""
+    return repeated_passages(table(spark, folder, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share at least 85 % of their four-word shingles."""
+    return similar_documents(table(spark, folder, "documents"), words=4, percent=85)
