@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -123,11 +123,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
 
 
-def encode_texts(docs: DataFrame, rank_file: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+#: What ``encode_texts`` can return besides the key.
+OUTPUTS = {"token_ids": "array<int>", "token_starts": "array<int>", "decoded": "binary"}
+
+
+def encode_texts(
+    docs: DataFrame, rank_file: str | None = None, key: str = "doc_id", text: str = "text", outputs: Sequence[str] = tuple(OUTPUTS)
+) -> DataFrame:
     """Token ids, their character offsets and the decoded bytes of every row's whole text.
 
-    Returns ``key``, token_ids, token_starts and decoded; the latter comes from
-    the ids alone. A null text counts as empty and has no tokens; every input
+    Returns ``key`` and the asked ones of token_ids, token_starts and decoded;
+    the latter comes from the ids alone. A null text counts as empty and has no tokens; every input
     row gives one row, and other columns are ignored. ``rank_file`` is read on
     Spark's driver and sent to the executors; it defaults to
     ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR.
@@ -143,12 +149,14 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, key: str = "doc_
         for rows in bounded_slices(batches, "text"):
             texts = [t or "" for t in rows.column("text").to_pylist()]
             ids = [codec.encode(t) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("key"), _lists(ids), _lists(list(map(codec.offsets, texts, ids))), pa.array(map(codec.decode, ids), pa.binary())],
-                ["key", "token_ids", "token_starts", "decoded"],
-            )
+            made = {
+                "token_ids": lambda ids=ids: _lists(ids),
+                "token_starts": lambda texts=texts, ids=ids: _lists(list(map(codec.offsets, texts, ids))),
+                "decoded": lambda ids=ids: pa.array(map(codec.decode, ids), pa.binary()),
+            }
+            yield pa.RecordBatch.from_arrays([rows.column("key"), *(made[o]() for o in outputs)], ["key", *outputs])
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, token_ids array<int>, token_starts array<int>, decoded binary"
+    schema = ", ".join([f"key {kind}", *(f"{o} {OUTPUTS[o]}" for o in outputs)])
     return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)

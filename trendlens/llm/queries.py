@@ -12,7 +12,10 @@ from trendlens.llm.language_id import fit_languages, language
 from trendlens.llm.licenses import scan_licenses
 from trendlens.llm.line_dedup import repeated_passages
 from trendlens.llm.mixing import mix_sources
+from trendlens.llm.neighbours import nearest_neighbours
 from trendlens.llm.toxicity import Lexicon, fit_lexicon, toxicity
+from trendlens.llm.warc import read_archives, write_archives
+from trendlens.session import work_folder
 
 TOXIC_FROM = 0.3
 
@@ -34,7 +37,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
-    encoded = encode_texts(table(spark, folder, "documents"))
+    encoded = encode_texts(table(spark, folder, "documents"), outputs=("token_ids", "decoded"))
     return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
@@ -87,3 +90,16 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share at least 85 % of their four-word shingles."""
     return similar_documents(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and list their records."""
+    archives = work_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    records = read_archives(spark, archives).where("record_id is not null")
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
