@@ -4,8 +4,10 @@ Texts are far apart: almost any two of them have distance 1, so pivots taken
 from the documents would not divide them. The first pivots are therefore single
 shingles. A document lies in the regions of its rarest ones, and the triangle
 inequality says how many of these it needs so that any document near enough
-shares a region with it. Documents joined by regions form groups, and all links
-lie within groups.
+shares a region with it. It is looked up in some further regions as well: the
+same inequality says how many of all these it must share with others, and most
+documents share fewer and are done. The others, joined by regions, form groups,
+and all links lie within groups.
 
 In a group the pivots are documents. Distances to a pivot give its links. A
 document inside the pivot's ball is linked to the pivot already and goes on only
@@ -33,6 +35,9 @@ PERCENT = 80
 COMMON_SAMPLE = 8_000
 COMMON_FROM = 4
 REGION_SHINGLES = 1_500_000
+#: Regions in which a document is looked up, as a multiple of those it needs.
+LOOKED_UP = 1.6
+PRUNING_ROUNDS = 2
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -138,21 +143,26 @@ def link_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """For each document the number of shingles, a digest of their set and those whose regions it is in."""
+    """For each document the number of shingles, a digest of their set and those whose regions it is in.
+
+    A similar document lacks at most ``most_missing`` of them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text", 2 << 20):
             sets = shingle_sets(rows.column("text").to_pylist(), words, shared.value)
-            first = [s[: len(s) + percent * len(s) // -100 + 1] if len(s) else s for s in sets]
+            most_missing = [len(s) + percent * len(s) // -100 for s in sets]
+            first = [s[: int((m + 1) * LOOKED_UP)] for s, m in zip(sets, most_missing, strict=True)]
             ends = np.cumsum([0, *map(len, first)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array(most_missing, pa.int32()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *first]).view(np.int64))),
-            ], ["doc_id", "n_shingles", "digest", "regions"])
+            ], ["doc_id", "n_shingles", "digest", "most_missing", "regions"])
 
-    return docs.mapInArrow(cut, "doc_id long, n_shingles long, digest binary, regions array<long>")
+    return docs.mapInArrow(cut, "doc_id long, n_shingles long, digest binary, most_missing int, regions array<long>")
 
 
 def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -169,6 +179,24 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(rows.shingle.to_numpy(np.int64).view(np.uint64))
 
 
+def _candidates(documents: DataFrame) -> DataFrame:
+    """Links (a, b) between documents in the same region, a few for each document.
+
+    ``documents`` has doc_id, most_missing and regions. Those that share too few
+    regions to have a similar document are left out, round by round, as each
+    round leaves fewer to share with.
+    """
+    places = documents.select("doc_id", "most_missing", F.size("regions").alias("places"), F.posexplode("regions").alias("at", "pivot"))
+    for _ in range(PRUNING_ROUNDS):
+        shared = places.groupBy("pivot").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("pivot")
+        places = materialize(places.join(shared, "pivot"), "shared-regions")
+        enough = places.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("places").alias("p"), F.first("most_missing").alias("m")).where("n >= p - m")
+        places = places.join(enough.select("doc_id"), "doc_id")
+    places = materialize(places.where("at <= most_missing").select("doc_id", "pivot"), "used-regions")
+    lowest = places.groupBy("pivot").agg(F.min("doc_id").alias("b"))
+    return places.join(lowest, "pivot").select(F.col("doc_id").alias("a"), "b")
+
+
 def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int, region_shingles: int) -> DataFrame:
     """Links within ``groups`` (doc_id, n_shingles, root), found from the documents' texts."""
     weights = groups.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
@@ -208,10 +236,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     sets = materialize(_prefixes(texts, words, percent, _common_shingles(texts, words)), "shingle-regions")
     copies = materialize(sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1 and digest is not null").drop("n"), "equal-sets")
     classes = sets.join(copies, "digest", "left").withColumn("first", F.coalesce("first", "doc_id"))
-    firsts = classes.where("first = doc_id").select("doc_id", "n_shingles", "regions").dropDuplicates(["doc_id"])
-    places = firsts.select("doc_id", F.explode("regions").alias("pivot"))
-    shared = materialize(places.groupBy("pivot").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("pivot", "low"), "shared-regions")
-    groups = components(places.join(shared, "pivot").select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    firsts = classes.where("first = doc_id").select("doc_id", "n_shingles", "most_missing", "regions").dropDuplicates(["doc_id"])
+    groups = components(_candidates(firsts))
     roots = groups.select("root").distinct().select(F.col("root").alias("node"), "root")
     members = materialize(firsts.join(groups.union(roots), F.col("doc_id") == F.col("node")).select("doc_id", "n_shingles", "root"), "region-groups")
     found = components(_links(texts, members, words, percent, region_shingles))
