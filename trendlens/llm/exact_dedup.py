@@ -94,10 +94,11 @@ def name_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bits: int
     ).withColumn("n_blocks", F.size("blocks"))
     named = materialize(_name(rows, F.col("blocks"), bucket_bits), "block-names")
     most = named.agg(F.max("n_blocks")).first()[0] or 1
+    whole = named.where("size(names) = 1")
     for _ in range(math.ceil(math.log2(most))):
-        long = named.where("size(names) > 1")
-        named = _name(long, _pairs(F.col("names")), bucket_bits).unionByName(named.where("size(names) = 1"))
-    return named.select("doc_id", "text_sha256", "n_blocks", F.col("names")[0].alias("name"))
+        named = materialize(_name(named.where("size(names) > 1"), _pairs(F.col("names")), bucket_bits), "block-names")
+        whole = whole.unionByName(named.where("size(names) = 1"))
+    return whole.select("doc_id", "text_sha256", "n_blocks", F.col("names")[0].alias("name"))
 
 
 def exact_duplicates(docs: DataFrame, **naming: int) -> DataFrame:
