@@ -27,7 +27,7 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 CACHED_LENGTH = 60
 
 

@@ -34,9 +34,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COMMON_SAMPLE = 8_000
 COMMON_FROM = 4
-REGION_SHINGLES = 1_500_000
+REGION_SHINGLES = 400_000
 #: Regions in which a document is looked up, as a multiple of those it needs.
-LOOKED_UP = 1.6
+LOOKED_UP = 1.4
 PRUNING_ROUNDS = 2
 
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -150,7 +150,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text", 2 << 20):
+        for rows in bounded_slices(batches, "text", 1 << 19):
             sets = shingle_sets(rows.column("text").to_pylist(), words, shared.value)
             most_missing = [len(s) + percent * len(s) // -100 for s in sets]
             first = [s[: int((m + 1) * LOOKED_UP)] for s, m in zip(sets, most_missing, strict=True)]
@@ -169,7 +169,7 @@ def _common_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Shingles that several documents of a bounded sample share; they only decide which regions are used first."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text", 2 << 20):
+        for rows in bounded_slices(batches, "text", 1 << 19):
             sets = shingle_sets(rows.column("text").to_pylist(), words)
             yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)})
 
@@ -186,13 +186,16 @@ def _candidates(documents: DataFrame) -> DataFrame:
     regions to have a similar document are left out, round by round, as each
     round leaves fewer to share with.
     """
-    places = documents.select("doc_id", "most_missing", F.size("regions").alias("places"), F.posexplode("regions").alias("at", "pivot"))
+    needed = documents.select("doc_id", (F.size("regions") - F.col("most_missing")).alias("needed"))
+    places = documents.select(
+        "doc_id", F.explode(F.transform("regions", lambda p, at: F.struct(p.alias("pivot"), (at <= F.col("most_missing")).alias("own")))).alias("place")
+    ).select("doc_id", "place.*")
     for _ in range(PRUNING_ROUNDS):
-        shared = places.groupBy("pivot").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("pivot")
+        shared = places.groupBy("pivot").count().where("count > 1").select("pivot")
         places = materialize(places.join(shared, "pivot"), "shared-regions")
-        enough = places.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("places").alias("p"), F.first("most_missing").alias("m")).where("n >= p - m")
-        places = places.join(enough.select("doc_id"), "doc_id")
-    places = materialize(places.where("at <= most_missing").select("doc_id", "pivot"), "used-regions")
+        enough = places.groupBy("doc_id").count().join(needed, "doc_id").where("count >= needed").select("doc_id")
+        places = places.join(enough, "doc_id")
+    places = materialize(places.where("own").select("doc_id", "pivot"), "used-regions")
     lowest = places.groupBy("pivot").agg(F.min("doc_id").alias("b"))
     return places.join(lowest, "pivot").select(F.col("doc_id").alias("a"), "b")
 

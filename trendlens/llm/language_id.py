@@ -67,13 +67,25 @@ def _slots(runs: np.ndarray, order: int) -> np.ndarray:
 def count_runs(texts: DataFrame) -> DataFrame:
     """Counts of character runs in ``texts`` (text, lang): lang, run, n."""
 
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        run, at = np.unique(np.concatenate([r for r, _ in parts]), return_inverse=True)
+        return run, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+    def rows_of(lang: str, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        run, n = summed(parts)
+        return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(run), pa.string()), "run": run.view(np.int64), "n": n})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, "text", 16 << 20):
+        counts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for rows in bounded_slices(batches, "text", 1 << 20):
             langs, which = np.unique(rows.column("lang").to_pylist(), return_inverse=True)
             runs, owner = _runs(rows.column("text").to_pylist())
-            for i, lang in enumerate(langs):
-                run, n = np.unique(runs[which[owner] == i], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([str(lang)] * len(run), pa.string()), "run": run.view(np.int64), "n": n})
+            for i, lang in enumerate(map(str, langs)):
+                parts = counts.setdefault(lang, [])
+                parts.append(np.unique(runs[which[owner] == i], return_counts=True))
+                if sum(len(r) for r, _ in parts) > 1_000_000:
+                    yield rows_of(lang, counts.pop(lang))
+        yield from (rows_of(lang, parts) for lang, parts in counts.items())
 
     return texts.select("text", "lang").mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
@@ -183,7 +195,8 @@ def _entropies(model: LanguageModel):
 
     @F.arrow_udf("array<double>")
     def entropies(texts: pa.Array) -> pa.Array:
-        entropy, n = shared.cross_entropies(texts.to_pylist())
+        parts = [shared.cross_entropies(texts.slice(i, 100).to_pylist()) for i in range(0, max(1, len(texts)), 100)]
+        entropy, n = (np.concatenate(p) for p in zip(*parts, strict=True))
         return pa.array(list(np.column_stack([n, entropy])), pa.list_(pa.float64()))
 
     return entropies
@@ -202,7 +215,7 @@ def language(text: Column, model: LanguageModel | None, spark) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = []
-            for rows in bounded_slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text"):
+            for rows in bounded_slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text", 1 << 20):
                 names, score, fits = shared.value.predict(rows.column("text").to_pylist())
                 parts.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(fits)], ["lang", "score", "fits"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("lang", pa.string()), ("score", pa.float64()), ("fits", pa.bool_())]))
