@@ -120,3 +120,17 @@ def test_unbalanced_and_unquoted_fields_follow_the_comma_rule(spark):
     assert rows["w1"]["tags"] == '"x"|y|"z w"' and rows["w1"]["views"] == 10
     assert rows["w2"]["title"] == '"open title' and rows["w2"]["channel_title"] == "Chan"
     assert rows["w2"]["views"] == 10
+
+
+def test_odd_lines_keep_their_place(spark):
+    """Made-up lines: empty first fields, blanks, a blank header, carriage returns and very long fields."""
+    long = "x" * 200_000
+    folder = write_folder({
+        "FRvideos.csv": ["", row(vid=""), "   ", row(vid="c1", title="a\rb"), row(vid="c2", title=f'"{long},""y"""')],
+        "DEvideos.csv": [HEADER + "\r", row(vid="d1") + "\r"],
+    })
+    rows = by_id(read_country_csv(spark, folder))
+    assert set(rows) == {None, "   ", "c1", "c2", "d1"}
+    assert rows[None]["title"] == "t" and rows[None]["views"] == 10
+    assert rows["c1"]["title"] == "a\rb" and rows["c2"]["title"] == f'{long},"y"'
+    assert rows["d1"]["video_error_or_removed"] is True

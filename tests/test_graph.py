@@ -21,6 +21,12 @@ def test_components(rows):
     assert got == brute.components(TAGS)
 
 
+def test_components_of_a_long_chain(spark):
+    tags = [f"k{i:03}|k{i + 1:03}" for i in range(150)]
+    chain = spark.createDataFrame([(t,) for t in tags], "tags string")
+    assert {r["component"] for r in graph.keyword_components(chain).collect()} == {"k000"}
+
+
 def test_pagerank(rows):
     got = {r["tag"]: r["rank_score"] for r in graph.keyword_pagerank(rows, steps_per_round=5).collect()}
     want = brute.pagerank(TAGS, iterations=400)

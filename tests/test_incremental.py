@@ -18,27 +18,24 @@ def feed(spark):
 
 
 def test_keyword_totals_resume_without_double_counting(spark, feed, scratch):
+    """A run in the middle of a day, a part left out by a stop, and a run with nothing new."""
     root = os.path.join(scratch, "kw-state")
-    days = incremental.batch_days(feed)
-    first = feed.where(incremental.utc_date("ingested_at") <= F.lit(days[len(days) // 2]))
-    incremental.incremental_keyword_totals(first, root, days_per_step=10)
-    # A stopped run: the next version was written but the ledger was not.
-    state = incremental.VersionedState(spark, root, incremental.KEYWORD_STATE_SCHEMA)
-    bogus = state.read().withColumn("total_trending", F.col("total_trending") * 100)
-    bogus.write.mode("overwrite").parquet(os.path.join(root, "state", f"v={state.version() + 1}"))
-    # Restart over the whole feed, then once more with nothing new.
-    incremental.incremental_keyword_totals(feed, root, days_per_step=7)
-    again = incremental.incremental_keyword_totals(feed, root, days_per_step=7)
+    times = sorted(r[0] for r in feed.select("ingested_at").collect())
+    incremental.incremental_keyword_totals(feed.where(F.col("ingested_at") <= F.lit(times[len(times) // 2])), root)
+    lost = incremental.batch_days(feed)[2]
+    os.rename(os.path.join(root, f"ingest_day={lost}"), os.path.join(scratch, "lost-part"))
+    incremental.incremental_keyword_totals(feed, root)
+    again = incremental.incremental_keyword_totals(feed, root)
     expected = duck_rows(duck(data_dir("sf0.001")), KEYWORD_TOTALS_BY_COUNTRY_SQL)
     assert spark_rows(again) == expected
 
 
-def test_latest_stats_do_not_depend_on_batch_size(feed, scratch):
-    a = incremental.video_latest_stats(feed, os.path.join(scratch, "latest-1"), days_per_step=1)
-    b = incremental.video_latest_stats(feed, os.path.join(scratch, "latest-50"), days_per_step=50)
-    assert spark_rows(a) == spark_rows(b)
-    merged_twice = incremental.merge_latest_stats(a, feed)
-    assert spark_rows(merged_twice) == spark_rows(a)
+def test_latest_stats_do_not_depend_on_batches(feed, scratch):
+    root = os.path.join(scratch, "latest")
+    once = incremental.video_latest_stats(feed, os.path.join(scratch, "latest-once"))
+    middle = incremental.batch_days(feed)[20]
+    incremental.video_latest_stats(feed.where(incremental.utc_date("ingested_at") <= F.lit(middle)), root)
+    assert spark_rows(incremental.video_latest_stats(feed, root)) == spark_rows(once)
 
 
 def test_daily_append_replaces_a_rerun_day(spark, feed, scratch):

@@ -368,18 +368,16 @@ def daily_ingest_append(spark: SparkSession, data_dir: str, table_path: str | No
     return incremental.read_appended(spark, table_path, suite.FEED_WITH_COUNTRY)
 
 
-def incremental_keyword_totals(spark: SparkSession, data_dir: str, root: str | None = None,
-                               days_per_step: int = 30) -> DataFrame:
+def incremental_keyword_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-country keyword totals merged one ingest day at a time, restart-safe."""
     root = root or work_folder(spark, "keyword-totals")
-    return incremental.incremental_keyword_totals(read_trending_rows(spark, data_dir), root, days_per_step)
+    return incremental.incremental_keyword_totals(read_trending_rows(spark, data_dir), root)
 
 
-def video_latest_stats_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                              days_per_step: int = 30) -> DataFrame:
+def video_latest_stats_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Latest counters per video and country, upserted batch by batch."""
     root = root or work_folder(spark, "latest-stats")
-    return incremental.video_latest_stats(read_trending_rows(spark, data_dir), root, days_per_step)
+    return incremental.video_latest_stats(read_trending_rows(spark, data_dir), root)
 
 
 # --- keyword graph ------------------------------------------------------------------------

@@ -44,7 +44,7 @@ def star_edges(sets: DataFrame) -> DataFrame:
     return one_way.unionByName(other_way).distinct()
 
 
-def keyword_components(videos: DataFrame, max_iterations: int = 100) -> DataFrame:
+def keyword_components(videos: DataFrame) -> DataFrame:
     """Every keyword with ``component``: the least keyword (code-point order) of its component.
 
     Labels start as the keywords themselves; each round takes the least
@@ -56,7 +56,7 @@ def keyword_components(videos: DataFrame, max_iterations: int = 100) -> DataFram
     nodes = sets.select(F.explode("keywords").alias("tag")).distinct()
     edges = materialize(star_edges(sets))
     labels = materialize(nodes.select("tag", F.col("tag").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         from_neighbours = edges.join(labels.withColumnRenamed("tag", "dst"), "dst").groupBy(
             F.col("src").alias("tag")).agg(F.min("label").alias("n_label"))
         step = labels.join(from_neighbours, "tag", "left").select(
@@ -74,7 +74,7 @@ def keyword_components(videos: DataFrame, max_iterations: int = 100) -> DataFram
 
 
 def keyword_pagerank(videos: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                     max_iterations: int = 400, steps_per_round: int = 10) -> DataFrame:
+                     steps_per_round: int = 10) -> DataFrame:
     """PageRank of every keyword on the weighted co-occurrence graph; scores sum to 1.
 
     ``w(a, b)`` is the number of rows whose distinct keywords hold both and
@@ -106,7 +106,7 @@ def keyword_pagerank(videos: DataFrame, damping: float = 0.85, tolerance: float
     ranks = tags.select("tag_id", F.when(F.col("W") == 0, F.lit(c)).otherwise(F.lit(start)).alias("r"))
     by_set = Window.partitionBy("set_id")
     done = 0
-    while done < max_iterations:
+    while True:
         cur = ranks
         for _ in range(steps_per_round):
             o = occ.join(cur, "tag_id").withColumn(

@@ -1,18 +1,15 @@
 """Incremental batch jobs over the feed, one ingest day at a time.
 
 A batch is every row delivered on one UTC day (the date of
-``ingested_at``). Stateful jobs keep their state as versioned Parquet
-folders next to a ledger of finished batches:
-
-    <root>/state/v=<n>/   the state after the n-th merge step
-    <root>/ledger/        one row per finished batch: (batch, version)
-
-A merge step reads the current version, folds in the pending batches,
-writes version n+1, and only then records those batches in the ledger.
-A run that stops before the ledger write simply redoes the step (the
-version folder is overwritten); a batch already in the ledger is skipped,
-so nothing is counted twice. Each step reads its input from files, so the
-lineage never grows across steps.
+``ingested_at``). Running totals are
+stored as one part per batch, in a table partitioned by ingest day:
+
+    <root>/ingest_day=<day>/   what the rows of that day add
+
+Reading adds the parts up. A part is written whole or not at all, and
+writing it again replaces it, so a run that stops anywhere can be repeated
+and counts nothing twice. Each run reads only the days without a part and
+the newest stored day, which may have had more rows since.
 """
 
 from __future__ import annotations
@@ -31,12 +28,6 @@ from trendlens.operators.totals import KEYWORD_MEASURES, keyword_totals, with_sc
 from trendlens.plans.activity import utc_date
 from trendlens.schema import FEED_COLUMNS
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch", T.DateType(), False),
-    T.StructField("version", T.LongType(), False),
-])
-
-
 def with_ingest_day(feed: DataFrame) -> DataFrame:
     return feed.withColumn("ingest_day", utc_date("ingested_at"))
 
@@ -47,78 +38,30 @@ def batch_days(feed: DataFrame) -> list[datetime.date]:
     return sorted(r["ingest_day"] for r in days.collect())
 
 
-class VersionedState:
-    """A state table stored as numbered versions plus a ledger of merged batches."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.ledger_path = os.path.join(root, "ledger")
-        self.state_root = os.path.join(root, "state")
-        self._done: set[datetime.date] | None = None
-        self._version: int | None = None
-
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except AnalysisException:
-            return None
-
-    def _load(self) -> None:
-        """Read the ledger once (one small row per finished batch); this object is the only writer."""
-        ledger = self._ledger()
-        rows = [] if ledger is None else ledger.collect()
-        self._done = {r["batch"] for r in rows}
-        self._version = max((r["version"] for r in rows), default=0)
-
-    def done(self) -> set[datetime.date]:
-        if self._done is None:
-            self._load()
-        return set(self._done)
-
-    def version(self) -> int:
-        if self._version is None:
-            self._load()
-        return self._version
-
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.version() if version is None else version
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.state_root, f"v={version}"))
-
-    def commit(self, new_state: DataFrame, batches: Sequence[datetime.date]) -> int:
-        version = self.version() + 1
-        new_state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.state_root, f"v={version}"))
-        rows = [(b, version) for b in batches]
-        self.spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
-        self._version = version
-        self._done = self.done() | set(batches)
-        return version
-
-
-def run_batches(
-    feed: DataFrame,
-    state: VersionedState,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    days_per_step: int = 1,
-) -> DataFrame:
-    """Merge every pending ingest day into ``state``, oldest first.
-
-    ``days_per_step`` consecutive pending days are folded in per merge step
-    (each is still recorded as its own batch), which bounds the number of
-    jobs when catching up on a backlog.
+def stored_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All parts under ``root``, each row with its ingest day; no rows before the first run."""
+    full = T.StructType([*schema.fields, T.StructField("ingest_day", T.DateType(), True)])
+    try:
+        return spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def add_batches(feed: DataFrame, root: str, schema: T.StructType, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the parts of all pending ingest days and return every stored part.
+
+    ``part`` turns feed rows with ``ingest_day`` into what each day adds,
+    one group per day.
     """
-    rows = with_ingest_day(feed)
-    done = state.done()
-    pending = [d for d in batch_days(feed) if d not in done]
-    for i in range(0, len(pending), days_per_step):
-        step = pending[i:i + days_per_step]
-        batch = rows.where(F.col("ingest_day").isin(step)).drop("ingest_day")
-        state.commit(merge(state.read(), batch), step)
-    return state.read()
+    spark = feed.sparkSession
+    done = sorted(r[0] for r in stored_parts(spark, root, schema).select("ingest_day").distinct().collect())
+    pending = sorted({*batch_days(feed)} - {*done[:-1]})
+    if pending:
+        start = datetime.datetime.combine(pending[0], datetime.time(), datetime.timezone.utc)
+        rows = with_ingest_day(feed.where(F.col("ingested_at") >= F.lit(start))).where(F.col("ingest_day").isin(pending))
+        (part(rows).select(*schema.fieldNames(), "ingest_day").repartition("ingest_day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_day").parquet(root))
+    return stored_parts(spark, root, schema)
 
 
 # --- daily append ---------------------------------------------------------------------
@@ -158,23 +101,19 @@ KEYWORD_STATE_SCHEMA = T.StructType(
 )
 
 
-def merge_keyword_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch of feed rows into per-(country, keyword) totals.
+def incremental_keyword_totals(feed: DataFrame, root: str) -> DataFrame:
+    """Keyword totals per country, kept batch by batch under ``root``.
 
-    A sum of partial sums skips NULL partials, so a total stays NULL only
-    when every contributing value was NULL.
+    A sum of the days' sums skips NULL ones, so a total is NULL only when
+    every contributing value was NULL.
     """
-    rows = with_score(batch.select("country", "tags", "views", "likes", "dislikes", "comment_count",
-                                   "comments_disabled"))
-    delta = keyword_totals(rows, ("country", "tag"))
-    both = current.unionByName(delta.select(*KEYWORD_STATE_SCHEMA.fieldNames()))
-    return both.groupBy("country", "tag").agg(*[F.sum(c).cast("long").alias(c) for c in KEYWORD_MEASURES])
-
+    def part(rows: DataFrame) -> DataFrame:
+        scored = with_score(rows.select("ingest_day", "country", "tags", "views", "likes", "dislikes",
+                                        "comment_count", "comments_disabled"))
+        return keyword_totals(scored, ("country", "tag", "ingest_day"))
 
-def incremental_keyword_totals(feed: DataFrame, root: str, days_per_step: int = 1) -> DataFrame:
-    """Keyword totals per country maintained batch by batch under ``root``."""
-    state = VersionedState(feed.sparkSession, root, KEYWORD_STATE_SCHEMA)
-    return run_batches(feed, state, merge_keyword_totals, days_per_step)
+    parts = add_batches(feed, root, KEYWORD_STATE_SCHEMA, part)
+    return parts.groupBy("country", "tag").agg(*[F.sum(c).cast("long").alias(c) for c in KEYWORD_MEASURES])
 
 
 # --- latest video counters -----------------------------------------------------------------
@@ -191,26 +130,20 @@ LATEST_STATE_SCHEMA = T.StructType([
 ])
 
 
-def merge_latest_stats(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch into the latest counters per (country, video).
+def latest_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """The greatest row by (day, ingested_at, views) of each key, whatever order the rows come in."""
+    names = LATEST_STATE_SCHEMA.fieldNames()[2:]
+    order = ["last_day", "last_ingested_at", "views", "likes", "dislikes", "comment_count"]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_b")).select(
+        *keys, *[F.col(f"_b.{c}").alias(c) for c in names])
 
-    The row kept per key is the greatest by (day, ingested_at, views); the
-    choice is a ``max`` over a struct, so merging the same rows again, or in
-    other batch sizes, gives the same table.
-    """
-    rows = batch.where(F.col("video_id").isNotNull()).select(
-        "country", "video_id", trending_day().alias("last_day"), "views", "likes", "dislikes", "comment_count",
-        F.col("ingested_at").alias("last_ingested_at"),
-    ).where(F.col("last_day").isNotNull())
-    both = current.unionByName(rows)
-    best = F.max(F.struct("last_day", "last_ingested_at", "views", "likes", "dislikes", "comment_count"))
-    out = both.groupBy("country", "video_id").agg(best.alias("_b"))
-    return out.select("country", "video_id", *[F.col(f"_b.{c}").alias(c) for c in
-                                               ("last_day", "views", "likes", "dislikes", "comment_count",
-                                                "last_ingested_at")])
-
-
-def video_latest_stats(feed: DataFrame, root: str, days_per_step: int = 1) -> DataFrame:
+
+def video_latest_stats(feed: DataFrame, root: str) -> DataFrame:
     """Latest counters per (country, video), upserted batch by batch under ``root``."""
-    state = VersionedState(feed.sparkSession, root, LATEST_STATE_SCHEMA)
-    return run_batches(feed, state, merge_latest_stats, days_per_step)
+    def part(rows: DataFrame) -> DataFrame:
+        days = rows.where(F.col("video_id").isNotNull()).select(
+            "ingest_day", "country", "video_id", trending_day().alias("last_day"), "views", "likes", "dislikes",
+            "comment_count", F.col("ingested_at").alias("last_ingested_at")).where(F.col("last_day").isNotNull())
+        return latest_rows(days, "country", "video_id", "ingest_day")
+
+    return latest_rows(add_batches(feed, root, LATEST_STATE_SCHEMA, part), "country", "video_id")

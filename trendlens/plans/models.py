@@ -163,15 +163,14 @@ def next_day_views(videos: DataFrame) -> DataFrame:
     )
 
 
-def keyword_topics(videos: DataFrame, k: int = 20, dims: int = 256, seed: int = 7,
-                   min_videos: int = 2) -> DataFrame:
+def keyword_topics(videos: DataFrame, k: int = 20, dims: int = 256, seed: int = 7) -> DataFrame:
     """Cluster keywords into ``k`` topics by the channels whose videos use them.
 
     Each keyword becomes a vector of distinct-video counts per channel,
     hashed into ``dims`` dimensions (so a keyword's vector has a fixed size
     however many channels use it) and scaled to unit length; Spark ML's
-    k-means groups the vectors. Keywords on fewer than ``min_videos``
-    videos keep topic NULL. Output: ``tag, topic, n_videos, top_channel``.
+    k-means groups the vectors, into at most as many topics as there are
+    keywords. Output: ``tag, topic, n_videos, top_channel``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
@@ -188,13 +187,13 @@ def keyword_topics(videos: DataFrame, k: int = 20, dims: int = 256, seed: int =
     dense = cells.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("b", "v"))).alias("m"))
     vec = dense.select("tag", F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
                                           lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("arr"))
-    eligible = vec.join(sizes.where(F.col("n_videos") >= min_videos), "tag")
     features = Normalizer(inputCol="raw", outputCol="features").transform(
-        eligible.withColumn("raw", array_to_vector("arr")))
-    if features.limit(k).count() < k:
+        vec.withColumn("raw", array_to_vector("arr")))
+    topics = features.limit(k).count()
+    if topics < 2:  # k-means needs two clusters at least
         clustered = features.select("tag", F.lit(0).alias("topic"))
     else:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic").fit(features)
+        model = KMeans(k=topics, seed=seed, featuresCol="features", predictionCol="topic").fit(features)
         clustered = model.transform(features).select("tag", "topic")
     return sizes.join(clustered, "tag", "left").join(top_channel, "tag", "left").select(
         "tag", "topic", "n_videos", "top_channel")

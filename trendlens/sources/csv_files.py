@@ -12,49 +12,32 @@ one that does not parse as its type (integer, ISO-8601 timestamp, true or
 false in any case) is NULL. Every visible file in the folder is read,
 whatever its extension.
 
-Spark's CSV reader handles the lines -- splitting, dropping each file's
-header, skipping blank lines, reading split files in parallel -- with
-quoting switched off and a separator that never occurs, so each record
-arrives as its raw line. The fields are then cut by one regular expression
-and typed by built-in casts, all inside the JVM.
+Lines are read as text and numbered, so that the first line of each file is
+its header whatever it holds. The fields are then cut by one regular
+expression and typed by built-in casts, all inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.functions.columns import country_from_file, file_name_as_written
 from trendlens.schema import VIDEO_COLUMNS, VIDEO_FIELDS
 
-# Line reader options: header dropped per file, and control characters that
-# text files do not hold (NUL, SOH) as separator and quote, so a record is
-# its whole raw line.
-LINE_OPTIONS = {
-    "header": "true",
-    "sep": "\u0000",
-    "quote": "\u0001",
-    "escape": "\u0001",
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
-    "emptyValue": "",
-}
-LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
-
-# One field: a quoted value closed right before a comma or the line end, or
-# plain text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED = r'^"(?:[^"]|"")*"$'
+# One field after its comma: a quoted value closed right before a comma or the
+# line end, or plain text up to the next comma. Possessive repeats keep long
+# quoted fields from filling the stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 INTEGER = r"^[+-]?[0-9]+$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array of strings, quoted ones unescaped."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
@@ -85,10 +68,26 @@ def typed_columns(fields: Column) -> list[Column]:
             for i, (name, dtype) in enumerate(VIDEO_FIELDS)]
 
 
-def read_lines_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line (not a header, not empty) of every file, with its file name."""
-    lines = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS).csv(folder)
-    return lines.select(F.coalesce("line", F.lit("")).alias("line"), file_name_as_written().alias("file_name"))
+def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Every physical line of every file in ``folder`` (or a list of files) with its file name and line number.
+
+    Only newlines end a line; the carriage return of a CRLF line end is dropped.
+    Every file split is read in order by one task, so a row's position inside
+    its split plus the number of lines in the file's earlier splits gives its
+    line number, from 1. The split summary has one row per file split.
+    """
+    raw = spark.read.option("lineSep", "\n").text(folder).select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        file_name_as_written().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    numbered = raw.join(splits, on=["file_name", "_block"])
+    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long")
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -97,12 +96,12 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return fields.select(*typed_columns(F.col("_f")), "file_name")
 
 
-def read_country_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_country_csv(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Read every file of ``folder`` with the fixed schema; adds ``file_name``."""
-    return parse_records(read_lines_raw(spark, folder))
+    return parse_records(read_lines(spark, folder).where("line_no > 1 and line != ''"))
 
 
-def load_trending(spark: SparkSession, folder: str) -> DataFrame:
+def load_trending(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """The shared source of all reports: the 14 columns plus ``country`` from the file name."""
     df = read_country_csv(spark, folder)
     return df.select(*VIDEO_COLUMNS, country_from_file(F.col("file_name")).alias("country"))

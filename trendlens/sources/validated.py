@@ -9,38 +9,16 @@ A line's reason for quarantine, first that applies:
 * ``field_count`` -- other than 14 fields;
 * ``bad_value``   -- a non-empty field that does not parse as its type
   (integer, ISO-8601 timestamp, or true/false in any case).
-
-Line numbers come from the text scan itself: every file split is read in
-order by one task, so a row's position inside its split plus the number
-of lines in the file's earlier splits gives its 1-based line number. The
-split summary has one row per file split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.columns import country_from_file, file_name_as_written
+from trendlens.functions.columns import country_from_file
 from trendlens.schema import VIDEO_FIELDS
-from trendlens.sources.csv_files import split_fields, typed_field
-
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every physical line of every file in ``folder`` with its file name and line number."""
-    raw = spark.read.text(folder).select(
-        F.col("value").alias("line"),
-        file_name_as_written().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = raw.join(splits, on=["file_name", "_block"])
-    line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long")
-    return numbered.select("file_name", line_no.alias("line_no"), "line")
+from trendlens.sources.csv_files import read_lines, split_fields, typed_field
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Structured Streaming jobs over the trending feed."""
 
 from trendlens.streaming.feeds import (
-    UpsertLog,
     channel_appearances,
-    csv_stream,
     daily_top_keyword_late,
     dedup_rows,
     feed_stream,
@@ -15,9 +13,7 @@ from trendlens.streaming.feeds import (
 )
 
 __all__ = [
-    "UpsertLog",
     "channel_appearances",
-    "csv_stream",
     "daily_top_keyword_late",
     "dedup_rows",
     "feed_stream",

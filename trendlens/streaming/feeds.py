@@ -5,145 +5,76 @@ or raw country CSV files. Every job runs with a checkpoint folder, so it
 can be stopped at any point and started again with the same folders; the
 file source's log then resumes after the last committed file.
 
-Aggregating jobs keep their running totals in Spark's state store and emit,
-per micro-batch, the keys that changed (update mode). ``UpsertLog`` writes
-those rows to a folder named after the batch id, replacing it if the batch
-is replayed after a failure, so each batch lands exactly once; reading the
-log keeps, per key, the row of the latest batch.
+Each micro-batch stores what it adds, such as its own sums, in a folder
+named after its batch id. A batch that is repeated after a failure replaces
+its own folder, so it counts once. Reading a job's result adds the batches
+up. No state is kept between batches, hence rows count however late they
+come, and a wrong date in one row can't close the days of others.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from trendlens.functions.columns import country_from_file, file_name_as_written, trending_day
 from trendlens.operators.ranking import top_k
 from trendlens.operators.totals import KEYWORD_MEASURES, explode_keywords, measure_expr, with_score
 from trendlens.plans.activity import late_flag
 from trendlens.schema import FEED_COLUMNS, FEED_SCHEMA, VIDEO_COLUMNS
-from trendlens.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA, parse_records
+from trendlens.sources.csv_files import load_trending
 
 
-def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The typed feed as a stream of Parquet files landing in ``folder``, with ``country``."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).withColumn("country", country_from_file("source_file"))
-
-
-def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Country CSV files landing in ``folder``, read with the fixed schema; adds ``country``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).options(**LINE_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.csv(folder).select(F.coalesce("line", F.lit("")).alias("line"),
-                                      file_name_as_written().alias("file_name"))
-    df = parse_records(lines)
-    return df.select(*VIDEO_COLUMNS, country_from_file(F.col("file_name")).alias("country"))
-
-
-class UpsertLog:
-    """A foreachBatch sink keeping the changed rows of every micro-batch.
-
-    Batch ``b`` is written to ``<path>/batch_id=<b>`` with overwrite, so a
-    replayed batch replaces its own earlier attempt. ``compact`` writes the
-    latest row per key up to the newest batch as a snapshot under
-    ``<path>/_snapshot/upto=<b>`` (a folder the batch scan ignores); reads
-    then take the newest snapshot plus only the later batches, whose
-    partitions are pruned by batch id, so the cost of a read stops growing
-    with the age of the stream.
-    """
+    return spark.readStream.schema(FEED_SCHEMA).parquet(folder).withColumn("country", country_from_file("source_file"))
+
+
+def run_batches(stream: DataFrame, out: str, checkpoint: str, part: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Process all landed files and store what ``part`` makes of each micro-batch and its id."""
 
-    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
-        self.path = path
-        self.keys = list(keys)
-        self.compact_every = compact_every
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
-
-    def _snapshots(self, spark: SparkSession) -> list[int]:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "_snapshot"))
-        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-        done = [n for n in names if n.startswith("upto=")
-                and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "_snapshot", n, "_SUCCESS")))]
-        return sorted(int(n.split("=", 1)[1]) for n in done)
-
-    def _log(self, spark: SparkSession, schema: str) -> DataFrame:
-        log = spark.read.schema(f"{schema}, batch_id long").parquet(self.path)
-        snapshots = self._snapshots(spark)
-        if not snapshots:
-            return log
-        upto = snapshots[-1]
-        snap = spark.read.schema(schema).parquet(os.path.join(self.path, "_snapshot", f"upto={upto}"))
-        return snap.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(
-            log.where(F.col("batch_id") > F.lit(upto)))
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The latest row per key over all batches written so far."""
-        log = self._log(spark, schema)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        best = F.max_by(F.struct(*values), F.col("batch_id"))
-        out = log.groupBy(*self.keys).agg(best.alias("_v"))
-        return out.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def compact(self, spark: SparkSession, schema: str, last_batch: int) -> None:
-        """Snapshot the latest rows up to ``last_batch`` when enough batches followed the last snapshot."""
-        snapshots = self._snapshots(spark)
-        since = last_batch - (snapshots[-1] if snapshots else -1)
-        if since < self.compact_every:
-            return
-        latest = self.read(spark, schema)
-        latest.write.mode("overwrite").parquet(os.path.join(self.path, "_snapshot", f"upto={last_batch}"))
-
-
-def run_available(df: DataFrame, checkpoint: str, sink, output_mode: str = "update", name: str | None = None
-                  ) -> StreamingQuery:
-    """Process everything that has landed, then stop (``availableNow``)."""
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if isinstance(sink, UpsertLog):
-        writer = writer.foreachBatch(sink)
-    else:
-        writer = writer.format("parquet").option("path", sink)
-    query = writer.trigger(availableNow=True).start()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        part(batch, batch_id).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return query
 
 
-def run_into_log(spark: SparkSession, df: DataFrame, checkpoint: str, log: UpsertLog, schema: str) -> DataFrame:
-    """Run an aggregating stream into ``log`` until caught up, compact it if due, and read it."""
-    query = run_available(df, checkpoint, log)
-    ids = [p["batchId"] for p in query.recentProgress if p.get("batchId") is not None]
-    if ids:
-        log.compact(spark, schema, max(ids))
-    return log.read(spark, schema)
+def read_batches(spark: SparkSession, out: str, schema: str | T.StructType) -> DataFrame:
+    """What all batches have stored, with their ``batch_id``; no rows before the first one."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    full = T.StructType([*fields.fields, T.StructField("batch_id", T.LongType(), True)])
+    try:
+        return spark.read.schema(full).parquet(out)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
 
 
 # --- live jobs ----------------------------------------------------------------------------
 
 
-def ingest_csv(spark: SparkSession, landing: str, table: str, checkpoint: str) -> StreamingQuery:
+def ingest_csv(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
     """Append every newly landed country file to a typed Parquet table, exactly once.
 
-    The Parquet file sink commits each micro-batch in its metadata log, so a
-    restart neither skips nor repeats a file.
+    The stream tells which files are new; they are then read as a folder of
+    country files is, several at a time.
     """
-    return run_available(csv_stream(spark, landing, 1), checkpoint, table, "append", None)
+
+    def load(batch: DataFrame, _: int) -> DataFrame:
+        names = [r[0] for r in batch.select("file_name").distinct().collect()]  # one row per new file
+        return load_trending(spark, [os.path.join(landing, name) for name in names])
+
+    lines = spark.readStream.text(landing).select(file_name_as_written().alias("file_name"))
+    run_batches(lines, table, checkpoint, load)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The typed table written by ``ingest_csv`` (only committed files)."""
+    """The typed table written by ``ingest_csv``."""
     return spark.read.parquet(table).select(*VIDEO_COLUMNS, "country")
 
 
@@ -153,54 +84,51 @@ KEYWORD_TOTALS_SCHEMA = ("country string, tag string, total_views long, total_tr
 
 def keyword_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Running per-(country, keyword) totals of the feed; returns the totals so far."""
-    rows = with_score(feed_stream(spark, landing).select(
-        "country", "tags", "views", "likes", "dislikes", "comment_count", "comments_disabled"))
-    kw = explode_keywords(rows)
-    agg = kw.groupBy("country", "tag").agg(*[measure_expr(m).alias(o) for o, m in KEYWORD_MEASURES.items()])
-    return run_into_log(spark, agg, checkpoint, UpsertLog(out, ["country", "tag"]), KEYWORD_TOTALS_SCHEMA)
+    def sums(batch: DataFrame, _: int) -> DataFrame:
+        rows = with_score(batch.select("country", "tags", "views", "likes", "dislikes", "comment_count",
+                                       "comments_disabled"))
+        return explode_keywords(rows).groupBy("country", "tag").agg(
+            *[measure_expr(m).alias(o) for o, m in KEYWORD_MEASURES.items()])
+
+    run_batches(feed_stream(spark, landing), out, checkpoint, sums)
+    return read_batches(spark, out, KEYWORD_TOTALS_SCHEMA).groupBy("country", "tag").agg(
+        *[F.sum(o).cast("long").alias(o) for o in ("total_views", "total_trending", "total_score", "total_likes",
+                                                   "total_dislikes")])
 
 
 def channel_appearances(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Running appearance count per (country, channel)."""
-    agg = feed_stream(spark, landing).groupBy("country", "channel_title").agg(
-        F.count(F.lit(1)).alias("country_wise_count"))
-    return run_into_log(spark, agg, checkpoint, UpsertLog(out, ["country", "channel_title"]),
-                        "country string, channel_title string, country_wise_count long")
+    keys = ("country", "channel_title")
+    run_batches(feed_stream(spark, landing), out, checkpoint,
+                lambda batch, _: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("country_wise_count")))
+    parts = read_batches(spark, out, "country string, channel_title string, country_wise_count long")
+    return parts.groupBy(*keys).agg(F.sum("country_wise_count").cast("long").alias("country_wise_count"))
 
 
-def hourly_ingest_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         lateness: str = "6 hours") -> DataFrame:
+def hourly_ingest_counts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Rows, views and distinct videos delivered per country in each UTC hour.
 
-    The stream keeps per-(hour, country, video) partial counts, with a
-    watermark on ``ingested_at`` so state for closed hours is dropped; the
-    hourly figures are rolled up from those partials when read.
+    Batches store counts per hour, country and video, so that a video in
+    several batches of an hour counts once.
     """
-    feed = feed_stream(spark, landing).withWatermark("ingested_at", lateness)
-    agg = feed.groupBy(F.window("ingested_at", "1 hour").alias("w"), "country", "video_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("views").cast("long").alias("total_views"))
-    agg = agg.select(F.col("w.start").alias("window_start"), "country", "video_id", "n_rows", "total_views")
-    parts = run_into_log(spark, agg, checkpoint, UpsertLog(out, ["window_start", "country", "video_id"]),
-                         "window_start timestamp, country string, video_id string, n_rows long, total_views long")
+    def counts(batch: DataFrame, _: int) -> DataFrame:
+        return batch.groupBy(F.window("ingested_at", "1 hour").alias("w"), "country", "video_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum("views").cast("long").alias("total_views")).select(
+            F.col("w.start").alias("window_start"), "country", "video_id", "n_rows", "total_views")
+
+    run_batches(feed_stream(spark, landing), out, checkpoint, counts)
+    parts = read_batches(
+        spark, out, "window_start timestamp, country string, video_id string, n_rows long, total_views long")
     return parts.groupBy("window_start", "country").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.sum("total_views").cast("long").alias("total_views"),
-        F.count("video_id").alias("n_distinct_videos"),
+        F.countDistinct("video_id").alias("n_distinct_videos"),
     )
 
 
 def _days(feed: DataFrame, grace_hours: int) -> DataFrame:
-    """Rows with a readable day, its closing time, and whether the row arrived after it.
-
-    A day closes ``grace_hours`` after it ends (midnight UTC). For on-time
-    rows the closing time serves as event time: with a watermark of the
-    grace period plus one day on it, a day's state is dropped once rows of
-    days well after its close arrive. Rows arrive in delivery order, so no
-    row that is on time for its day is ever behind that watermark.
-    """
+    """Rows with a readable day, and whether they arrived more than ``grace_hours`` after its end (UTC)."""
     rows = feed.withColumn("day", trending_day()).where(F.col("day").isNotNull())
-    close = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400 + grace_hours * 3600)
-    rows = rows.withColumn("close_at", close)
     return rows.withColumn("_late", late_flag(F.col("day"), F.col("ingested_at"), grace_hours))
 
 
@@ -210,39 +138,44 @@ def daily_top_keyword_late(spark: SparkSession, landing: str, out: str, checkpoi
 
     A row is on time when it arrives at most ``grace_hours`` after the end
     of its day (UTC); later rows are dropped here and counted by
-    ``late_rows``. State per (day, country, keyword) is evicted once the
-    day has closed.
+    ``late_rows``.
     """
-    rows = _days(feed_stream(spark, landing), grace_hours).where(~F.col("_late"))
-    rows = rows.withWatermark("close_at", f"{grace_hours + 24} hours")
-    kw = explode_keywords(rows.select("close_at", "day", "country", "tags", "likes"))
-    agg = kw.groupBy("close_at", "day", "country", "tag").agg(F.sum("likes").cast("long").alias("total_likes"))
-    totals = run_into_log(spark, agg.drop("close_at"), checkpoint, UpsertLog(out, ["day", "country", "tag"]),
-                          "day date, country string, tag string, total_likes long")
+    keys = ("day", "country", "tag")
+
+    def sums(batch: DataFrame, _: int) -> DataFrame:
+        rows = _days(batch, grace_hours).where(~F.col("_late")).select("day", "country", "tags", "likes")
+        return explode_keywords(rows).groupBy(*keys).agg(F.sum("likes").cast("long").alias("total_likes"))
+
+    run_batches(feed_stream(spark, landing), out, checkpoint, sums)
+    totals = read_batches(spark, out, "day date, country string, tag string, total_likes long").groupBy(*keys).agg(
+        F.sum("total_likes").cast("long").alias("total_likes"))
     return top_k(totals, "total_likes", 1, tie=["tag"], per=["day", "country"]).select(
         "day", "country", "tag", "total_likes")
 
 
 def late_rows(spark: SparkSession, landing: str, out: str, checkpoint: str, grace_hours: int = 72) -> DataFrame:
-    """Per (day, country): rows that arrived after the lateness bound, and the last such arrival.
+    """Per (day, country): rows that arrived after the lateness bound, and the last such arrival."""
+    def counts(batch: DataFrame, _: int) -> DataFrame:
+        return _days(batch, grace_hours).where(F.col("_late")).groupBy("day", "country").agg(
+            F.count(F.lit(1)).alias("n_late"), F.max("ingested_at").alias("last_ingested_at"))
 
-    Late rows arrive after their day closed, so this side output groups
-    them by day without an event-time bound; its state is one row per
-    (day, country).
-    """
-    rows = _days(feed_stream(spark, landing), grace_hours).where(F.col("_late"))
-    agg = rows.groupBy("day", "country").agg(
-        F.count(F.lit(1)).alias("n_late"), F.max("ingested_at").alias("last_ingested_at"))
-    return run_into_log(spark, agg, checkpoint, UpsertLog(out, ["day", "country"]),
-                        "day date, country string, n_late long, last_ingested_at timestamp")
+    run_batches(feed_stream(spark, landing), out, checkpoint, counts)
+    parts = read_batches(spark, out, "day date, country string, n_late long, last_ingested_at timestamp")
+    return parts.groupBy("day", "country").agg(
+        F.sum("n_late").cast("long").alias("n_late"), F.max("last_ingested_at").alias("last_ingested_at"))
 
 
 def dedup_rows(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
     """Drop repeated deliveries of identical rows (all 16 columns), however late they come.
 
-    The seen rows live in the state store, which the checkpoint carries
-    across restarts; the deduplicated rows are appended to a Parquet table.
+    Identical rows have the same delivery time, so a batch is compared only
+    with the stored rows between its first and last one.
     """
-    feed = feed_stream(spark, landing).select(*FEED_COLUMNS)
-    run_available(feed.dropDuplicates(FEED_COLUMNS), checkpoint, table, "append")
-    return spark.read.parquet(table).select(*FEED_COLUMNS)
+    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
+        first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        stored = read_batches(spark, table, FEED_SCHEMA).where(F.col("batch_id") < batch_id)
+        near = stored.where(F.col("ingested_at").between(F.lit(first), F.lit(last)) | F.col("ingested_at").isNull())
+        return batch.select(*FEED_COLUMNS).subtract(near.select(*FEED_COLUMNS))
+
+    run_batches(feed_stream(spark, landing), table, checkpoint, unseen)
+    return read_batches(spark, table, FEED_SCHEMA).select(*FEED_COLUMNS)
