@@ -34,8 +34,8 @@ def usable(vector: Column) -> Column:
 
 def top_products(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """Indices of the ``k`` rows with the largest inner product with each query, in no order."""
-    parts = [queries[i : i + 500] @ rows.T for i in range(0, len(queries), 500)]
-    return np.concatenate([np.argpartition(-p, min(k, len(rows)) - 1, axis=1)[:, :k] for p in parts])
+    largest = lambda block: np.argpartition(-(block @ rows.T), min(k, len(rows)) - 1, axis=1)[:, :k].copy()
+    return np.concatenate([largest(queries[i : i + 250]) for i in range(0, len(queries), 250)])
 
 
 def balanced_partitions(near: np.ndarray, parts: int, rng: np.random.Generator) -> np.ndarray:
