@@ -62,7 +62,7 @@ def make_record(record_id: int, url: str | None, payload: bytes, refers_to: int
 
 
 def gzip_member(data: bytes) -> bytes:
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()
 
 
