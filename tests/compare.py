@@ -14,7 +14,7 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duck(data: str, tables=("trending_rows", "video_categories")) -> duckdb.DuckDBPyConnection:
+def duck(data: str, tables=("trending_rows", "video_categories", "channel_uploads")) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:

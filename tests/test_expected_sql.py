@@ -6,10 +6,11 @@ import pytest
 
 from tests.compare import duck, duck_rows, spark_rows
 from trendlens import jobs
+from trendlens.plans.dashboards_sql import DASHBOARD_SQL
 from trendlens.plans.reports_sql import REPORT_SQL
 from trendlens.plans.tables_sql import TABLE_SQL
 
-CASES = sorted({**REPORT_SQL, **TABLE_SQL}.items())
+CASES = sorted({**REPORT_SQL, **TABLE_SQL, **DASHBOARD_SQL}.items())
 SCALES = ["sf0.001", "odd"]
 
 

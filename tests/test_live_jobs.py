@@ -9,10 +9,10 @@ from trendlens.schema import FEED_COLUMNS, FEED_SCHEMA
 from trendlens.streaming import feeds
 
 
-def row(day, hour, likes, tag="a", video="v1"):
+def row(day, hour, likes, tag="a", video="v1", views=10):
     """A delivered row; ``hour`` counts from 2026-05-01 00:00 UTC."""
     at = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour)
-    values = {"video_id": video, "trending_date": day, "tags": tag, "views": 10, "likes": likes,
+    values = {"video_id": video, "trending_date": day, "tags": tag, "views": views, "likes": likes,
               "source_file": "USvideos.csv", "ingested_at": at}
     return tuple(values.get(c) for c in FEED_COLUMNS)
 
@@ -45,3 +45,10 @@ def test_repeated_rows_are_stored_once(spark, landing):
     got = feeds.dedup_rows(spark, *landing(again, row("26.01.05", 1, 7)))
     assert sorted((r["ingested_at"].hour, r["likes"]) for r in got.collect()) == [(1, 1), (1, 7), (2, 1)]
     assert sorted(os.listdir(landing(again)[1])) == ["batch_id=0", "batch_id=1"]
+
+
+def test_a_breakout_is_raised_once(spark, landing):
+    feeds.video_breakouts(spark, *landing(row("26.01.05", 1, 1, views=999_999), row("26.01.05", 2, 1, video="v2", views=1_000_000)))
+    got = feeds.video_breakouts(spark, *landing(row("26.01.05", 4, 1, views=3_000_000), row("26.01.05", 3, 1, views=2_000_000),
+                                                row("26.01.05", 5, 1, video="v2", views=5_000_000), row("26.01.05", 5, 1, video="v3", views=None)))
+    assert sorted((r["video_id"], r["alerted_at"].hour, r["views"]) for r in got.collect()) == [("v1", 3, 2_000_000), ("v2", 2, 1_000_000)]

@@ -14,6 +14,8 @@ from trendlens.operators import leaderboard as lb
 from trendlens.plans import (
     activity,
     approx,
+    associations,
+    dashboards,
     entities,
     graph,
     incremental,
@@ -435,3 +437,46 @@ def video_cross_country_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_burst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a keyword's occurrences in a country exceed three times its previous 7-day average."""
     return activity.keyword_burst_days(read_trending_rows(spark, data_dir))
+
+
+# --- dashboards ---------------------------------------------------------------------------
+
+
+def channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per channel: videos, reach, countries, active days, best video, main category, leading keyword."""
+    return dashboards.channel_profile(read_trending_rows(spark, data_dir))
+
+
+def daily_video_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's daily chart by views, with every video's move since the day before."""
+    return dashboards.daily_video_chart(read_trending_rows(spark, data_dir))
+
+
+def video_daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, likes and comments that each video gained between its trending days."""
+    return dashboards.video_daily_gains(read_trending_rows(spark, data_dir))
+
+
+def publish_hour_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, weekday and hour of publishing: how many videos trended, how soon and how widely."""
+    return dashboards.publish_hour_performance(read_trending_rows(spark, data_dir))
+
+
+def trending_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, videos, channels and likes per country, category and day, with all subtotals."""
+    return dashboards.trending_cube(read_trending_rows(spark, data_dir))
+
+
+def distinctive_keywords_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each keyword is of each country, compared with all others."""
+    return dashboards.distinctive_keywords(read_trending_rows(spark, data_dir))
+
+
+def keyword_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that suggest others of the same video, for recommending tags."""
+    return associations.keyword_rules(read_trending_rows(spark, data_dir))
+
+
+def similar_channels_by_keywords_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of channels that share at least half of their keywords, to find re-uploads."""
+    return similarity.channel_pairs(read_table(spark, data_dir, "channel_uploads"))

@@ -10,6 +10,7 @@ from trendlens.streaming.feeds import (
     keyword_totals,
     late_rows,
     read_ingested,
+    video_breakouts,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "keyword_totals",
     "late_rows",
     "read_ingested",
+    "video_breakouts",
 ]

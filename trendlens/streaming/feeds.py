@@ -179,3 +179,25 @@ def dedup_rows(spark: SparkSession, landing: str, table: str, checkpoint: str) -
 
     run_batches(feed_stream(spark, landing), table, checkpoint, unseen)
     return read_batches(spark, table, FEED_SCHEMA).select(*FEED_COLUMNS)
+
+
+BREAKOUT_SCHEMA = "country string, video_id string, alerted_at timestamp, views long"
+
+
+def video_breakouts(spark: SparkSession, landing: str, out: str, checkpoint: str, min_views: int = 1_000_000) -> DataFrame:
+    """One alert per (country, video), when a delivered row first has ``min_views`` views; returns all alerts.
+
+    Rows arrive in order of delivery. A batch raises only alerts that no
+    earlier batch has raised, so nobody is alerted twice.
+    """
+    keys = ["country", "video_id"]
+
+    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        reached = batch.where((F.col("video_id") != "#NAME?") & (F.col("views") >= min_views))
+        first = reached.groupBy(*keys).agg(F.min(F.struct("ingested_at", "views")).alias("first")).select(
+            *keys, F.col("first.ingested_at").alias("alerted_at"), "first.views")
+        raised = read_batches(spark, out, BREAKOUT_SCHEMA).where(F.col("batch_id") < batch_id)
+        return first.join(raised, keys, "left_anti")
+
+    run_batches(feed_stream(spark, landing), out, checkpoint, alerts)
+    return read_batches(spark, out, BREAKOUT_SCHEMA).drop("batch_id")

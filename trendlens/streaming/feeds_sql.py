@@ -48,3 +48,11 @@ STREAM_SQL = {
     "stream_daily_top_keyword_late": STREAM_DAILY_TOP_KEYWORD_LATE_SQL,
     "late_rows_by_country_day": LATE_ROWS_BY_COUNTRY_DAY_SQL,
 }
+
+STREAM_SQL["stream_video_breakouts"] = """
+SELECT substr(source_file, 1, 2) AS country, video_id, timezone('UTC', min(ingested_at)) AS alerted_at,
+       min(views) FILTER (ingested_at = first_at) AS views
+FROM (SELECT *, min(ingested_at) OVER (PARTITION BY substr(source_file, 1, 2), video_id) AS first_at
+      FROM trending_rows WHERE views >= 1000000 AND video_id <> '#NAME?')
+GROUP BY 1, 2
+"""
