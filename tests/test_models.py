@@ -42,6 +42,13 @@ def test_forecast_beats_persistence(feed):
     assert err["model"] < err["flat"]
 
 
+def test_forecast_leaves_the_junk_id_out(spark):
+    rows = spark.createDataFrame(
+        [("US", "vA", "26.01.05", 10), ("US", "#NAME?", "26.01.05", 20), ("US", None, "26.01.05", 30)],
+        "country string, video_id string, trending_date string, views long")
+    assert [r["video_id"] for r in models.next_day_views(rows).collect()] == ["vA"]
+
+
 def test_topics_cover_every_keyword(feed):
     topics = models.keyword_topics(feed, k=8)
     kw = feed.select(F.explode(F.split(F.replace("tags", F.lit('"'), F.lit("")), r"\|", -1)).alias("t"))

@@ -125,7 +125,7 @@ def next_day_views(videos: DataFrame) -> DataFrame:
     so it is broadcast. ``actual_views`` holds the next day's views where
     the video trended on it.
     """
-    daily = videos.where(F.col("video_id").isNotNull()).select(
+    daily = videos.where(F.col("video_id") != JUNK_VIDEO_ID).select(
         "country", "video_id", trending_day().alias("day"), "views").where(
         F.col("day").isNotNull() & F.col("views").isNotNull())
     daily = daily.groupBy("country", "video_id", "day").agg(F.max("views").alias("views"))
