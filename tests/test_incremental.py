@@ -60,3 +60,12 @@ def test_partitioned_export_round_trip(spark, feed, scratch):
     assert back.schema == suite.FEED_WITH_COUNTRY
     assert spark_rows(back) == spark_rows(feed)
     assert any(name.startswith("country=") for name in os.listdir(path))
+
+
+def test_partitioned_export_tells_empty_from_null(spark, feed, scratch):
+    rows = feed.limit(4).collect()
+    changed = [r.asDict() | values for r, values in zip(rows, [
+        {"trending_date": ""}, {"trending_date": None}, {"source_file": "", "country": ""}, {"source_file": "", "country": "", "trending_date": ""}])]
+    odd = spark.createDataFrame(changed, feed.schema)
+    back = suite.export_partitioned(odd, os.path.join(scratch, "odd-export"))
+    assert spark_rows(back) == spark_rows(odd)

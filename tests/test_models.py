@@ -49,6 +49,20 @@ def test_forecast_leaves_the_junk_id_out(spark):
     assert [r["video_id"] for r in models.next_day_views(rows).collect()] == ["vA"]
 
 
+def test_forecast_is_for_the_next_trending_day(spark):
+    rows = spark.createDataFrame(
+        [("US", "vB", "26.05.01", 100), ("US", "vB", "26.08.01", 300), ("US", "vA", "26.06.01", 50), ("US", "vA", "26.09.01", 60)],
+        "country string, video_id string, trending_date string, views long")
+    got = {(r["video_id"], str(r["day"])): (r["forecast_views"], r["next_day"] and str(r["next_day"]), r["actual_views"])
+           for r in models.next_day_views(rows).collect()}
+    assert got == {
+        ("vB", "2026-01-05"): (300, "2026-01-08", 300),  # vB is the only training video: its first-day growth is 3
+        ("vB", "2026-01-08"): (300, None, None),
+        ("vA", "2026-01-06"): (150, "2026-01-09", 60),
+        ("vA", "2026-01-09"): (60, None, None),
+    }
+
+
 def test_topics_cover_every_keyword(feed):
     topics = models.keyword_topics(feed, k=8)
     kw = feed.select(F.explode(F.split(F.replace("tags", F.lit('"'), F.lit("")), r"\|", -1)).alias("t"))

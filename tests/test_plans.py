@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import data_dir
+from trendlens.operators.ranking import positions
 from trendlens.plans.reports import build
 from trendlens.sources.trending import read_trending_rows
 
@@ -41,29 +42,10 @@ def test_scan_reads_only_needed_columns(feed):
     assert "ReadSchema: struct<channel_title:string>" in scan
 
 
-def test_range_ranking_moves_only_the_summary_to_one_partition(spark, feed):
-    spark.conf.set("trendlens.ranking.windowMaxRows", "10")
-    try:
-        ranked = build(feed, "video_likes_rank_global")
-        ranked.collect()
-        text = ranked._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("trendlens.ranking.windowMaxRows")
-    final = text.split("== Initial Plan ==")[0]
-    assert final.count("Exchange SinglePartition") == 1
-    below = final.split("Exchange SinglePartition")[1]
-    assert "HashAggregate(keys=[_pid" in below.splitlines()[1]
-
-
-def test_small_input_is_spread_and_large_input_is_not(spark):
-    from trendlens.sources.trending import SPREAD_BELOW_CONF, read_trending_rows
-
-    small = plan(read_trending_rows(spark, data_dir("sf0.001")).select("tags"))
-    assert "RoundRobinPartitioning" in small
-    spark.conf.set(SPREAD_BELOW_CONF, "1")
-    try:
-        large = plan(read_trending_rows(spark, data_dir("sf0.001")).select("tags"))
-    finally:
-        spark.conf.unset(SPREAD_BELOW_CONF)
-    assert "RoundRobinPartitioning" not in large
-    assert "ReadSchema: struct<tags:string>" in large
+def test_numbering_shuffles_the_rows_once(spark):
+    totals = spark.range(1000).selectExpr("cast(id % 3 as string) as country", "cast(id as string) as tag", "id % 50 as total")
+    numbered = positions(totals, "total", ["tag"], ["country"])
+    numbered.collect()
+    final = plan(numbered).split("== Initial Plan ==")[0]
+    # The sorted rows are read back from their table and don't move again.
+    assert "BroadcastHashJoin" in final and "Exchange hashpartitioning" not in final

@@ -69,18 +69,6 @@ def test_leaderboard_rank_with_k_keeps_ties(spark):
     assert sorted((r["entity"], r["position"]) for r in out) == [("a", 1), ("b", 1)]
 
 
-def test_auto_switches_to_range_past_the_size_limit(spark):
-    df = spark.createDataFrame(_rows(11), "g string, e string, v long")
-    expected = sorted(map(tuple, positions(df, "v", ["e"], ["g"], "rank", "p", "window").collect()), key=repr)
-    spark.conf.set("trendlens.ranking.windowMaxRows", "100")
-    try:
-        got = positions(df, "v", ["e"], ["g"], "rank", "p", "auto")
-        assert "Window" in got._jdf.queryExecution().executedPlan().toString()
-        assert sorted(map(tuple, got.collect()), key=repr) == expected
-    finally:
-        spark.conf.unset("trendlens.ranking.windowMaxRows")
-
-
 def test_window_count_equals_grouped_count(spark):
     from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +8,8 @@ from tests.golden import EXPECTED, GOLDEN_ROWS, GOLDEN_SCHEMA, GOLDEN_SCORES
 from trendlens.operators.leaderboard import leaderboard
 from trendlens.operators.totals import explode_keywords, with_score
 from trendlens.plans.reports import REPORTS, REPORTS_BY_NAME, SharedTotals, build, finish
-from trendlens.plans.suite import run_suite
+from trendlens.plans.suite import family_with_outputs, run_suite
+from trendlens.session import checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +70,14 @@ def test_suite_writes_every_report(spark, golden, scratch):
         back = spark.read.parquet(f"{out}/{name}")
         assert back.columns == list(REPORTS_BY_NAME[name].columns)
         assert normalise(back.collect()) == normalise(EXPECTED[name])
+
+
+def test_families_read_and_score_once_and_leave_no_tables(spark, golden):
+    tables = os.path.join(checkpoint_dir(spark), "trendlens-tables")
+    before = set(os.listdir(tables)) if os.path.isdir(tables) else set()
+    shared = SharedTotals(golden)
+    for base in shared.bases.values():
+        assert set(base.inputFiles()) <= set(shared.rows.inputFiles())
+    shared.release()
+    family_with_outputs(golden, "engagement_kpis", "").collect()
+    assert set(os.listdir(tables)) == before

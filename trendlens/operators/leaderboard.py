@@ -48,11 +48,9 @@ def prepare_rows(videos: DataFrame, entity: str, measure: str, per: Sequence[str
     return rows
 
 
-def order_strategy(entity: str, per: Sequence[str]) -> str:
-    """Plain windows for small entity sets or many small scope groups, else a size-checked choice."""
-    if entity in SMALL_ENTITIES or "trending_date" in per:
-        return "window"
-    return "auto"
+def order_strategy(entity: str) -> str:
+    """Plain windows for entity sets of a fixed size, the distributed ordering for all others."""
+    return "window" if entity in SMALL_ENTITIES else "range"
 
 
 def select_positions(
@@ -70,11 +68,11 @@ def select_positions(
     if method == "number":
         if k is not None:
             return top_k(totals, total, k, tie=[entity], per=per, number=name)
-        return positions(totals, total, [entity], per, "number", name, strategy or order_strategy(entity, per))
+        return positions(totals, total, [entity], per, "number", name, strategy or order_strategy(entity))
     if method != "rank":
         raise ValueError(f"unknown method {method!r}")
     if k is None:
-        return positions(totals, total, [entity], per, "rank", name, strategy or order_strategy(entity, per))
+        return positions(totals, total, [entity], per, "rank", name, strategy or order_strategy(entity))
     if per:
         # rank() <= k is planned as a WindowGroupLimit on both sides of the shuffle.
         w = Window.partitionBy(*per).orderBy(F.col(total).desc_nulls_last())
@@ -88,7 +86,7 @@ def select_positions(
     if cut is None:
         return totals.withColumn(name, F.lit(None).cast("long")).limit(0)
     keep = totals if cut["has_null"] == 1 else totals.where(F.col(total) >= F.lit(cut["kth"]))
-    return positions(keep, total, [entity], [], "rank", name, strategy or order_strategy(entity, []))
+    return positions(keep, total, [entity], [], "rank", name, strategy or order_strategy(entity))
 
 
 def leaderboard(

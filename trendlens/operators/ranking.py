@@ -5,27 +5,12 @@ Two orders are used throughout: a measure descending with NULL last, then
 tie-break. ``rank`` never uses the tie-break, so equal totals share a rank
 and the next rank skips.
 
-Strategies for full orderings:
-
-* ``auto`` -- writes the rows once, measures the largest scope group and
-  uses ``window`` when it fits one task (at most ``WINDOW_MAX_ROWS`` rows,
-  or the session setting ``trendlens.ranking.windowMaxRows``), ``range``
-  beyond it: the same size-checked choice adaptive execution makes for
-  broadcast joins.
-
-* ``window`` -- a plain window over the scope. Right when the scope has
-  many small groups (per day and country) or the entity set is small
-  (categories).
-* ``range`` -- a distributed ordering for large entity sets in few or no
-  groups (every video worldwide, every keyword of a country). A global
-  window would pull every row into one task; instead the rows are
-  range-partitioned on the full sort key (so a large tie on the measure is
-  still spread by the entity), each range partition is ordered on its own
-  and written out as Parquet, and a per-partition summary (one row per range
-  partition and scope group) supplies the offsets. The summary is bounded by the number
-  of range partitions plus the number of scope groups, so it is broadcast.
-  Ties that straddle a partition boundary are resolved from the summary,
-  so the result is exactly that of the window.
+Full orderings are distributed. A window would pull each group (worldwide,
+every video) into one task. Instead, rows are range-partitioned and sorted on
+the full key, so that a large tie is still spread by the entity, and written
+out. A row's place within its partition plus the group's rows in earlier
+partitions gives its number. Sets that don't grow with the data, such as
+categories, can use a plain window.
 """
 
 from __future__ import annotations
@@ -37,10 +22,7 @@ from pyspark.sql import functions as F
 
 from trendlens.session import materialize
 
-
-# Largest group a single task orders with a plain window.
-WINDOW_MAX_ROWS = 2_000_000
-WINDOW_MAX_ROWS_CONF = "trendlens.ranking.windowMaxRows"
+RANKING_TABLE = "ranking"
 
 
 def _order(by: str, tie: Sequence[str]) -> list[Column]:
@@ -86,7 +68,7 @@ def positions(
     per: Sequence[str] = (),
     method: str = "number",
     name: str = "position",
-    strategy: str = "auto",
+    strategy: str = "range",
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Attach every row's position within its ``per`` group.
@@ -94,18 +76,11 @@ def positions(
     ``method='number'`` gives 1, 2, 3 ... ordered by ``by`` descending (NULL
     last) and then ``tie`` ascending; ``method='rank'`` gives tied values
     the same rank and skips after them (1, 1, 3), using ``by`` alone.
-    ``tie`` is still used by ``rank`` to spread large ties over range
-    partitions. The result column is a long.
+    ``strategy='range'`` holds at any size; ``'window'`` orders each group in
+    one task and is for groups of bounded size. The result column is a long.
     """
     if method not in ("number", "rank"):
         raise ValueError(f"unknown method {method!r}")
-    if strategy == "auto":
-        df = materialize(df, "ranking-input")
-        sizes = df.groupBy(*per).agg(F.count(F.lit(1)).alias("n")) if per else df.agg(
-            F.count(F.lit(1)).alias("n"))
-        biggest = sizes.agg(F.max("n")).first()[0] or 0
-        limit = int(df.sparkSession.conf.get(WINDOW_MAX_ROWS_CONF, str(WINDOW_MAX_ROWS)))
-        strategy = "window" if biggest <= limit else "range"
     if strategy == "window":
         order = _order(by, tie) if method == "number" else _order(by, ())
         w = Window.partitionBy(*per).orderBy(*order)
@@ -113,74 +88,32 @@ def positions(
         return df.withColumn(name, fn.over(w).cast("long"))
     if strategy != "range":
         raise ValueError(f"unknown strategy {strategy!r}")
-    return _range_positions(df, by, list(tie), list(per), method, name, num_partitions)
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_s_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(r[f"_s_{k}"]) for k in keys]
-    joined = left.join(F.broadcast(r), on=cond, how="inner")
-    return joined.drop(*[f"_s_{k}" for k in keys])
-
-
-def _range_positions(
-    df: DataFrame,
-    by: str,
-    tie: list[str],
-    per: list[str],
-    method: str,
-    name: str,
-    num_partitions: int | None,
-) -> DataFrame:
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    range_keys = [F.col(p).asc_nulls_first() for p in per] + _order(by, tie)
-    ranged = df.repartitionByRange(n, *range_keys).withColumn("_pid", F.spark_partition_id())
-
-    local_order = _order(by, tie) if method == "number" else _order(by, ())
-    w = Window.partitionBy("_pid", *per).orderBy(*local_order)
-    local_fn = F.row_number() if method == "number" else F.rank()
-    # Computed once: the summary and the rows must see the same range partitions.
-    local = materialize(ranged.withColumn("_local", local_fn.over(w).cast("long")))
-
-    # One summary row per (range partition, scope group): its size, its first
-    # and last value of ``by`` in the order, and the rank of its last tie block.
-    has_null = F.max(F.col(by).isNull().cast("int")) == 1
-    summary = local.groupBy("_pid", *per).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("_local").alias("_maxr"),
-        F.max(by).alias("_first"),
-        F.when(has_null, F.lit(None)).otherwise(F.min(by)).alias("_last"),
-    )
-    sw = Window.partitionBy(*per).orderBy("_pid")
-    before = sw.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
-    if method == "number":
-        summary = summary.select("_pid", *per, "_offset")
-        out = _null_safe_join(local, summary, ["_pid", *per])
-        return out.select(*cols, (F.col("_offset") + F.col("_local")).alias(name))
-
-    # Rank: a tie block may start in an earlier range partition. The rank of a
-    # partition's last block is inherited along a run of partitions that each
-    # hold a single value continuing the previous partition's last value.
-    prev_last = F.lag("_last").over(sw)
-    first_row = F.row_number().over(sw) == 1
-    cont = (~first_row) & prev_last.eqNullSafe(F.col("_first"))
-    whole = F.col("_first").eqNullSafe(F.col("_last"))
-    summary = summary.withColumn("_cont", cont).withColumn("_whole", whole)
-    own_last = F.when(
-        ~(F.col("_whole") & F.col("_cont")),
-        F.when(F.col("_whole"), F.col("_offset") + 1).otherwise(F.col("_offset") + F.col("_maxr")),
-    )
-    upto = sw.rowsBetween(Window.unboundedPreceding, 0)
-    summary = summary.withColumn("_start_last", F.last(own_last, ignorenulls=True).over(upto))
-    summary = summary.withColumn(
-        "_start_first",
-        F.when(F.col("_cont"), F.lag("_start_last").over(sw)).otherwise(F.col("_offset") + 1),
-    ).select("_pid", *per, "_offset", "_first", "_start_first")
-    out = _null_safe_join(local, summary, ["_pid", *per])
-    value = F.when(F.col(by).eqNullSafe(F.col("_first")), F.col("_start_first")).otherwise(
-        F.col("_offset") + F.col("_local")
-    )
-    return out.select(*cols, value.cast("long").alias(name))
+    numbered = _range_numbers(df, _order(by, tie), list(per), name, num_partitions)
+    return numbered if method == "number" else _share_ties(numbered, [*per, by], name)
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where NULL equals NULL; the keys of ``right`` are dropped."""
+    renamed = right.withColumnsRenamed({k: f"_s_{k}" for k in keys})
+    return left.join(renamed, [left[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys], how).drop(*[f"_s_{k}" for k in keys])
+
+
+def _range_numbers(df: DataFrame, order: list[Column], per: list[str], name: str, num_partitions: int | None) -> DataFrame:
+    """Number the rows of each ``per`` group in ``order`` with one shuffle of the rows."""
+    keys = [F.col(p).asc_nulls_first() for p in per] + order
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    # The id holds the partition in its upper bits and the row's place in the lower 33.
+    # Written once: the offsets and the rows must see the same partitions.
+    rows = materialize(ranged.sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id()), RANKING_TABLE)
+    rows = rows.withColumn("_part", F.shiftright("_id", 33))
+    blocks = rows.groupBy("_part", *per).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*per).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = blocks.select("_part", *per, (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return _null_safe_join(rows, materialize(shifts, f"{RANKING_TABLE}-shifts"), ["_part", *per]).select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def _share_ties(numbered: DataFrame, tied_on: list[str], name: str) -> DataFrame:
+    """Give rows that are equal in ``tied_on`` the smallest of their numbers."""
+    ties = numbered.groupBy(*tied_on).agg(F.min(name).alias("_rank"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    joined = _null_safe_join(numbered, materialize(ties, f"{RANKING_TABLE}-ties"), tied_on, "left")
+    return joined.withColumn(name, F.coalesce("_rank", name)).drop("_rank")

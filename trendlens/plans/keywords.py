@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.leaderboard import select_positions
-from trendlens.operators.ranking import WINDOW_MAX_ROWS, WINDOW_MAX_ROWS_CONF, positions
+from trendlens.operators.ranking import positions
 from trendlens.operators.totals import KEYWORD_MEASURES, explode_keywords, keyword_totals, with_score
 from trendlens.session import materialize
 
@@ -51,22 +53,19 @@ POSITION_OF = {
 }
 
 
-def positions_by_country(videos: DataFrame, strategy: str = "auto") -> DataFrame:
+def positions_by_country(videos: DataFrame) -> DataFrame:
     """Every keyword's five totals and its position by each within its country.
 
-    The totals are computed once and written out; each position is then a
-    numbering of that table within the country (ties by keyword), chosen by
-    size as in ``positions``: plain windows while a country's keywords fit
-    one task, the distributed ordering beyond.
+    The totals are computed once and written out. Each measure is numbered on
+    its own narrow table (ties by keyword), and one grouping by country and
+    keyword puts the five tables together.
     """
-    out = materialize(totals_by_country(videos), "keyword-totals")
-    if strategy == "auto":
-        biggest = out.groupBy("country").count().agg(F.max("count")).first()[0] or 0
-        limit = int(out.sparkSession.conf.get(WINDOW_MAX_ROWS_CONF, str(WINDOW_MAX_ROWS)))
-        strategy = "window" if biggest <= limit else "range"
-    for pos, total in POSITION_OF.items():
-        out = positions(out, total, ["tag"], ["country"], "number", pos, strategy)
-    return out.select("country", "tag", *TOTAL_COLUMNS, *POSITION_OF)
+    totals = materialize(totals_by_country(videos), "keyword-totals")
+    numbered = [positions(totals.select("country", "tag", total), total, ["tag"], ["country"], name=pos)
+                for pos, total in POSITION_OF.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+    values = [*TOTAL_COLUMNS, *POSITION_OF]
+    return together.groupBy("country", "tag").agg(*[F.max(c).alias(c) for c in values])
 
 
 def score_ranking_by_country(videos: DataFrame) -> DataFrame:

@@ -103,27 +103,24 @@ def classifier_accuracy(predictions: DataFrame) -> tuple[float, float]:
     return (row[0] or 0.0), (top["count"] / n if n else 0.0)
 
 
-MAX_AGE = 30
-
-
 def next_day_views(videos: DataFrame) -> DataFrame:
-    """Forecast each video's views on the day after each of its trending days.
+    """Forecast, on each of a video's trending days, its views on its next trending day.
 
     Per (country, video, day) the highest count is taken, and a row's age
-    is its position among the video's trending days (capped at 30). Views
-    are cumulative and their daily increase shrinks as a video ages, so the
-    model has two parameters per age, each the median over all videos of
-    consecutive trending days (a quantile sketch per age):
+    is its position among the video's trending days. Views are cumulative and
+    their daily increase shrinks as a video ages, so the model has two
+    parameters per age, each a median over all videos (a quantile sketch per
+    age):
 
-    * on a video's first day, the ratio of next-day to first-day views;
-    * later, the ratio of the next increase to the latest one, applied to
-      the latest daily increase.
+    * on a video's first day, the ratio of the next to the first day's views;
+    * later, the ratio of the next increase to the latest one per day, applied
+      to the latter.
 
     The parameters are fitted on training videos only; ``held_out`` marks
     the videos kept out of fitting (ids ending in 'A' or 'E'), on which the
-    forecast can be scored fairly. The parameter table has at most 30 rows,
-    so it is broadcast. ``actual_views`` holds the next day's views where
-    the video trended on it.
+    forecast can be scored fairly. Ages that no training video reached are
+    forecast to stay as they are. ``next_day`` and ``actual_views`` tell what
+    came; both are NULL on a video's last trending day.
     """
     daily = videos.where(F.col("video_id") != JUNK_VIDEO_ID).select(
         "country", "video_id", trending_day().alias("day"), "views").where(
@@ -132,33 +129,28 @@ def next_day_views(videos: DataFrame) -> DataFrame:
     w = Window.partitionBy("country", "video_id").orderBy("day")
     daily = daily.select(
         "*",
-        F.least(F.row_number().over(w), F.lit(MAX_AGE)).alias("age"),
+        F.row_number().over(w).alias("age"),
         F.lag("day").over(w).alias("prev_day"),
         F.lag("views").over(w).alias("prev_views"),
         F.lead("day").over(w).alias("next_day"),
         F.lead("views").over(w).alias("next_views"),
     )
-    gap_prev = F.datediff("day", "prev_day")
-    per_day = F.when(gap_prev > 0, F.greatest(F.col("views") - F.col("prev_views"), F.lit(0)) / gap_prev)
-    next_is_tomorrow = F.datediff("next_day", "day") == 1
-    growth = F.when(next_is_tomorrow & (F.col("age") == 1) & (F.col("views") > 0),
-                    F.col("next_views") / F.col("views"))
-    damping = F.when(next_is_tomorrow & (gap_prev == 1) & (F.col("views") > F.col("prev_views")),
-                     (F.col("next_views") - F.col("views")) / (F.col("views") - F.col("prev_views")))
+    increase = F.greatest(F.col("views") - F.col("prev_views"), F.lit(0)) / F.datediff("day", "prev_day")
+    daily = daily.withColumn("increase", F.when(F.col("prev_day").isNotNull(), increase))
+    growth = F.when((F.col("age") == 1) & (F.col("views") > 0), F.col("next_views") / F.col("views"))
+    damping = F.when(F.col("increase") > 0, (F.col("next_views") - F.col("views")) / F.col("increase"))
     params = daily.where(~is_test_video(F.col("video_id"))).groupBy("age").agg(
         F.percentile_approx(growth, 0.5, 1000).alias("growth"),
         F.percentile_approx(damping, 0.5, 1000).alias("damping"),
     )
-    model = daily.join(F.broadcast(params), "age", "left")
+    model = daily.join(params, "age", "left")
     first_day = F.col("views") * F.greatest(F.coalesce("growth", F.lit(1.0)), F.lit(1.0))
-    later = F.col("views") + F.greatest(F.coalesce("damping", F.lit(0.0)), F.lit(0.0)) * F.coalesce(
-        per_day, F.lit(0.0))
-    forecast = F.when(F.col("prev_day").isNull(), first_day).otherwise(later)
+    later = F.col("views") + F.greatest(F.coalesce("damping", F.lit(0.0)), F.lit(0.0)) * F.col("increase")
     return model.select(
         "country", "video_id", "day", "views",
-        F.date_add("day", 1).alias("forecast_day"),
-        F.round(forecast).cast("long").alias("forecast_views"),
-        F.when(next_is_tomorrow, F.col("next_views")).alias("actual_views"),
+        F.round(F.when(F.col("age") == 1, first_day).otherwise(later)).cast("long").alias("forecast_views"),
+        "next_day",
+        F.col("next_views").alias("actual_views"),
         is_test_video(F.col("video_id")).alias("held_out"),
     )
 

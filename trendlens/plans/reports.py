@@ -12,8 +12,7 @@ use no tie-break, so equal totals share a rank and the next one skips.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-import threading
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.leaderboard import prepare_rows, select_positions
 from trendlens.operators.totals import explode_keywords, measure_expr, with_score
+from trendlens.session import drop_table, materialize, table_location
 
 
 @dataclass(frozen=True)
@@ -128,54 +128,50 @@ def build(videos: DataFrame, report: Report | str) -> DataFrame:
     return finish(report, totals)
 
 
+ROW_INPUTS = ("country", "trending_date", "channel_title", "video_id", "category_id", "tags", "views", "likes", "dislikes",
+              "comment_count", "comments_disabled")
+BASE_MEASURES = ("rows", "views", "likes", "dislikes", "score")
+
+
 class SharedTotals:
     """Base aggregates computed once and shared by many reports.
 
-    Each base is a fine-grained total (per country, or per day and
-    country) persisted on first use; a report over a coarser scope re-sums
-    the base instead of rescanning the rows. Sums of sums equal the sums
-    over rows, and a sum of all-NULL partial totals stays NULL.
+    The rows are read and scored once, into a narrow table. Each base is a
+    total per entity and country, or per entity, day and country; where
+    reports need both, the former is summed from the latter. A report over a
+    coarser scope sums its base. Sums of sums equal the sums over rows, and a
+    sum of all-NULL partial totals stays NULL.
     """
 
-    def __init__(self, videos: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-        self.videos = videos
-        self.level = level
-        self._bases: dict[tuple, DataFrame] = {}
-        self._lock = threading.Lock()
+    def __init__(self, videos: DataFrame, reports: Iterable[Report] = REPORTS):
+        self.rows = materialize(with_score(videos.select(*ROW_INPUTS)), "scored-rows")
+        self.bases: dict[tuple[tuple[str, ...], str], DataFrame] = {}
+        for fine, entity in sorted({self.base_key(r) for r in reports}, key=lambda key: (-len(key[0]), key)):
+            self.bases[fine, entity] = self._define(fine, entity).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def base_key(self, report: Report) -> tuple[tuple[str, ...], str, bool]:
+    def base_key(self, report: Report) -> tuple[tuple[str, ...], str]:
         """Which base aggregate a report is computed from."""
-        fine = D if "trending_date" in report.per else C
-        return fine, report.entity, report.entity == "tag"
-
-    def _base(self, fine: tuple[str, ...], entity: str, keyword: bool) -> DataFrame:
-        key = (fine, entity, keyword)
-        with self._lock:
-            return self._bases[key] if key in self._bases else self._define(key)
-
-    def _define(self, key: tuple) -> DataFrame:
-        fine, entity, keyword = key
-        cols = [*fine, "tags" if keyword else entity, "views", "likes", "dislikes", "comment_count",
-                "comments_disabled"]
-        rows = with_score(self.videos.select(*dict.fromkeys(cols)))
-        if keyword:
+        return (D if "trending_date" in report.per else C), report.entity
+
+    def _define(self, fine: tuple[str, ...], entity: str) -> DataFrame:
+        daily = self.bases.get((D, entity))
+        if daily is not None:
+            return daily.groupBy(*fine, entity).agg(*[F.sum(m).cast("long").alias(m) for m in BASE_MEASURES])
+        measures = [m for m in BASE_MEASURES if m != "rows"]
+        rows = self.rows.select(*fine, "tags" if entity == "tag" else entity, *measures)
+        if entity == "tag":
             rows = explode_keywords(rows)
-        base = rows.groupBy(*fine, entity).agg(
-            measure_expr("rows").alias("rows"),
-            *[measure_expr(m).alias(m) for m in ("views", "likes", "dislikes", "score")],
-        )
-        self._bases[key] = base.persist(self.level)
-        return self._bases[key]
+        return rows.groupBy(*fine, entity).agg(*[measure_expr(m).alias(m) for m in BASE_MEASURES])
 
     def totals(self, report: Report) -> DataFrame:
-        fine, entity, keyword = self.base_key(report)
-        base = self._base(fine, entity, keyword)
+        fine, entity = self.base_key(report)
+        base = self.bases[fine, entity]
         m = report.measure
         if tuple(report.per) == fine:
             return base.select(*fine, entity, F.col(m).alias(report.total))
         return base.groupBy(*report.per, entity).agg(F.sum(m).cast("long").alias(report.total))
 
     def release(self) -> None:
-        for df in self._bases.values():
+        for df in self.bases.values():
             df.unpersist()
-        self._bases.clear()
+        drop_table(self.rows.sparkSession, table_location(self.rows))

@@ -26,57 +26,10 @@ def with_country(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     return df.withColumn("country", country_from_file(F.col(file_col)))
 
 
-# Inputs smaller than this are spread over all cores after the scan.
-SPREAD_BELOW_BYTES = 512 * 1024 * 1024
-SPREAD_BELOW_CONF = "trendlens.input.spreadBelowBytes"
-
-
-def files_bytes(spark: SparkSession, files: list[str]) -> int:
-    """Total size of the given files."""
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(name)
-        total += int(jpath.getFileSystem(conf).getFileStatus(jpath).getLen())
-    return total
-
-
-def is_small_input(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` scans fewer files than the cluster has cores and they total under ``limit`` bytes.
-
-    The file list is the one Spark already made for the scan; only when it
-    is short are the files' sizes looked up, so a large input costs no
-    extra listing.
-    """
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if len(files) >= spark.sparkContext.defaultParallelism:
-        return False
-    return files_bytes(spark, files) < limit
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small table over all cores; leave a large one as scanned.
-
-    A small table is often one Parquet row group, which only one task can
-    read, so every later stage up to the first shuffle would run on one
-    core. Spreading it costs one small shuffle of the pruned columns
-    (filters and column pruning still reach the scan below it). A table in
-    many files, or a large one, already scans in many tasks and is left alone.
-    """
-    spark = df.sparkSession
-    limit = int(spark.conf.get(SPREAD_BELOW_CONF, str(SPREAD_BELOW_BYTES)))
-    if not is_small_input(df, limit):
-        return df
-    return df.repartition(spark.sparkContext.defaultParallelism)
-
-
 def read_trending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trending feed with its 16 columns plus ``country``.
 
-    Only a projection (and, for a small table, a spreading shuffle) sits
-    on top of the scan, so column pruning and filters still reach the
-    Parquet reader.
+    Only a projection sits on top of the scan, so column pruning and filters
+    still reach the Parquet reader.
     """
-    df = spread_small_input(read_table(spark, data_dir, "trending_rows").select(*FEED_COLUMNS))
-    return with_country(df)
+    return with_country(read_table(spark, data_dir, "trending_rows").select(*FEED_COLUMNS))
