@@ -1,7 +1,6 @@
 """Data quality: repeated deliveries, latest crawls and per-country profiles.
 
-Rows compare over all 16 feed columns with NULLs equal, which is what a
-``GROUP BY`` over those columns does. Grouping first collapses exact
+Rows compare over all 16 feed columns with NULLs equal. Grouping first collapses exact
 repeats on the map side, so a row delivered many times is combined before
 it is shuffled.
 """
@@ -16,14 +15,21 @@ from trendlens.schema import FEED_COLUMNS
 APPEARANCE = ["country", "video_id", "trending_date"]
 
 
-def distinct_rows(feed: DataFrame) -> DataFrame:
-    """Distinct feed rows (16 columns plus country) with their multiplicity ``_copies``."""
-    return feed.groupBy(*FEED_COLUMNS, "country").agg(F.count(F.lit(1)).alias("_copies"))
+def distinct_rows(feed: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns of each distinct feed row with its multiplicity ``_copies``.
+
+    Rows are told apart by two 64-bit hashes of all feed columns, so that long
+    texts aren't shuffled. The hashes skip NULLs, hence the flags.
+    """
+    columns = [F.col(c) for c in FEED_COLUMNS]
+    nulls = [c.isNull() for c in columns]
+    hashes = [F.xxhash64(F.lit(seed), *columns, *nulls).alias(f"_hash{seed}") for seed in (1, 2)]
+    return feed.select(*keep, *hashes).groupBy(*keep, "_hash1", "_hash2").agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def appearance_duplicates(feed: DataFrame) -> DataFrame:
     """Appearances delivered more than once, with row and distinct-version counts."""
-    versions = distinct_rows(feed)
+    versions = distinct_rows(feed, *APPEARANCE, "ingested_at")
     out = versions.groupBy(*APPEARANCE).agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
@@ -48,20 +54,13 @@ def appearance_latest_crawl(feed: DataFrame) -> DataFrame:
 
 def quality_profile(feed: DataFrame) -> DataFrame:
     """Per-country counts of rows, repeats, junk ids, NULLs and removed videos."""
-    versions = distinct_rows(feed)
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("long")
-
+    flags = {"n_junk_video_id": F.col("video_id").isNull() | (F.col("video_id") == "#NAME?")}
+    for c in ("tags", "trending_date", "views", "likes", "dislikes", "comment_count"):
+        flags[f"n_null_{c}"] = F.col(c).isNull()
+    flags["n_removed"] = F.coalesce("video_error_or_removed", F.lit(False))
+    versions = distinct_rows(feed.withColumns(flags), "country", *flags)
     return versions.groupBy("country").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("n_repeat_rows"),
-        rows_where(F.col("video_id").isNull() | (F.col("video_id") == "#NAME?")).alias("n_junk_video_id"),
-        rows_where(F.col("tags").isNull()).alias("n_null_tags"),
-        rows_where(F.col("trending_date").isNull()).alias("n_null_trending_date"),
-        rows_where(F.col("views").isNull()).alias("n_null_views"),
-        rows_where(F.col("likes").isNull()).alias("n_null_likes"),
-        rows_where(F.col("dislikes").isNull()).alias("n_null_dislikes"),
-        rows_where(F.col("comment_count").isNull()).alias("n_null_comment_count"),
-        rows_where(F.col("video_error_or_removed")).alias("n_removed"),
+        *[F.sum(F.when(F.col(flag), F.col("_copies")).otherwise(0)).cast("long").alias(flag) for flag in flags],
     )
