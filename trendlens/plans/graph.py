@@ -59,11 +59,15 @@ def keyword_components(videos: DataFrame) -> DataFrame:
     while True:
         from_neighbours = edges.join(labels.withColumnRenamed("tag", "dst"), "dst").groupBy(
             F.col("src").alias("tag")).agg(F.min("label").alias("n_label"))
-        step = labels.join(from_neighbours, "tag", "left").select(
-            "tag", F.least("label", F.coalesce("n_label", "label")).alias("label"))
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.tag")).select(
-            F.col("a.tag").alias("tag"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        jumped = materialize(jumped, "components")
+        step = materialize(labels.join(from_neighbours, "tag", "left").select(
+            "tag", F.least("label", F.coalesce("n_label", "label")).alias("label")), "components-step")
+        # In the end nearly all keywords share a label, so each label is looked up once.
+        # Written, the few that are left have a known size and can be broadcast.
+        used = step.select(F.col("label").alias("tag")).distinct()
+        hops = materialize(step.join(used, "tag").select(F.col("tag").alias("label"), F.col("label").alias("next")), "components-hops")
+        jumped = materialize(step.join(hops, "label").select("tag", F.col("next").alias("label")), "components")
+        for table in (step, hops):
+            drop_table(videos.sparkSession, table_location(table))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "tag").where(
             F.col("label") != F.col("old")).limit(1).count()
         drop_table(videos.sparkSession, table_location(labels))
