@@ -6,7 +6,7 @@ on all that the stage before it kept, and returns the columns of ``docs``,
 except for the last one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm.byte_bpe import encode_texts
@@ -18,10 +18,14 @@ from trendlens.llm.toxicity import toxicity
 from trendlens.session import materialize
 
 
-def _without(docs: DataFrame, verdicts: DataFrame, dropped: Column) -> DataFrame:
-    """``docs`` without those that ``verdicts`` (doc_id, ...) drops."""
-    gone = verdicts.where(dropped).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``doc``, each with a ``row`` of its own: a doc_id can repeat or be null."""
+    return materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is in ``kept`` (row)."""
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,19 +34,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return _without(docs, exact_duplicates(docs), ~F.col("kept"))
+    """One row of each text, one with the largest doc_id."""
+    rows = _numbered(docs)
+    copies = exact_duplicates(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    return _only(rows, copies.where("kept").select("doc_id.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar texts, the one with the smallest doc_id."""
-    return _without(docs, similar_documents(docs), F.col("doc_id") != F.col("component_id"))
+    """One row of each group of similar texts, one with the smallest doc_id."""
+    rows = _numbered(docs)
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")).alias("first")
+    return _only(rows, rows.join(groups, "row").groupBy("component_id").agg(first).select("first.row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or repeatedly."""
-    taken = mix_sources(docs).select(F.col("doc_id").alias("taken_id"), F.explode("places").alias("place"))
-    return docs.join(taken, docs["doc_id"] == taken["taken_id"]).select(*[docs[c] for c in docs.columns])
+    """Each row as often as the mix takes it: not at all, once or repeatedly."""
+    rows = _numbered(docs)
+    mixed = mix_sources(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source", F.xxhash64("doc.doc_id", "doc.text").alias("order")), order="order")
+    return rows.join(mixed.select(F.col("doc_id").alias("row"), F.explode("places")), "row").select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def _shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = 3, shards: int = 16,
-    blocks_per_shard: int = 16, lanes: int = 64, seed: int = 7,
+    blocks_per_shard: int = 16, lanes: int = 64, seed: int = 7, order: str = "doc_id",
 ) -> DataFrame:
     """Decide for every row of ``docs`` (doc_id, text, source) how often and where it enters the mix.
 
@@ -81,9 +81,10 @@ def mix_sources(
     most ``max_epochs``. Reading a shard by position gives its shuffled
     documents. A null text has no words; documents without words are never
     taken; a null source is a source of its own. The same rows give the same
-    mix. ``lanes`` is the number of parts in which a source is put in order.
+    mix. ``lanes`` is the number of parts in which a source is put in order;
+    the hash of column ``order`` decides a row's place there.
     """
-    key = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    key = F.xxhash64(F.col(order), F.lit(seed))
     sized = materialize(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         key.alias("key"), F.pmod(key, F.lit(lanes)).alias("lane"),
