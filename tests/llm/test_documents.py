@@ -109,11 +109,29 @@ def test_repeated_passages(spark):
     docs = frame(spark, texts)
     found = repeated_passages(docs)
     row, = found.collect()
-    assert row.doc_id == 2 and row.first_docs == [0] and texts[2][row.start : row.end] in passage and row.n_words == 63
+    assert row.doc_id == 2 and row.first_docs == [0] and texts[2][row.start : row.end] in passage and row.n_words == 72
     left = {r.doc_id: r.text for r in without_passages(docs, found).collect()}
     assert left[0] == texts[0] and left[3] is None and left[2] == texts[2][: row.start] + texts[2][row.end :]
 
 
+def test_passages_are_found_at_any_word(spark):
+    """Made-up passages without sentence ends, put at random words, are cut at their true edges; so are short lines."""
+    rng = random.Random(6)
+    own = lambda n: [f"o{rng.randrange(10**9)}" for _ in range(n)]
+    texts, expected = [], {}
+    for i in range(0, 80, 2):
+        passage = " ".join(own(rng.choice([25, 51, 60])))
+        for doc in (i, i + 1):
+            head = " ".join(own(rng.randrange(1, 40)))
+            texts.append(f"{head} {passage} {' '.join(own(30))}")
+        expected[i + 1] = (len(head) + 1, len(head) + 1 + len(passage), len(passage.split()), [i])
+    line = " ".join(own(8))
+    texts += [f"{own(1)[0]}\n{line}\nend", f"{line}\n{own(1)[0]}"]
+    expected[81] = (0, len(line), 8, [80])
+    found = repeated_passages(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.start, r.end, r.n_words, r.first_docs) for r in found} == expected and len(found) == len(expected)
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["a"]).where(F.lit(False))
     for result in (exact_duplicates(none), similar_documents(none), mix_sources(none), repeated_passages(none)):

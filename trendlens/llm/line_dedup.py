@@ -1,18 +1,26 @@
-"""Removal of passages that repeat across a corpus, by hashing lines and sentences.
+"""Removal of passages that repeat across a corpus, by hashing lines, sentences and runs of words.
 
 Texts are cut into units at line breaks and sentence ends. A unit's digest is
 taken after lower-casing, with white space and punctuation left out. Equal
 digests are grouped over the whole corpus; the document with the smallest
-doc_id keeps the unit. Neighbouring repeats in other documents form passages,
-and those of enough words are removed. They are reported with their places in
-the original text.
+doc_id keeps the unit.
+
+Passages that begin or end inside a sentence are found by their runs of
+``passage_words`` words, at every word. Few of these runs are ever grouped: the
+smallest hash among the shorter runs inside a run is its anchor, equal runs have
+equal anchors, and only runs whose anchor stands in several documents go on.
+
+Repeats that touch or overlap form passages, which so reach to the true edges of
+what is shared. They are reported with their places in the original text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -24,6 +32,9 @@ from trendlens.session import materialize
 UNIT_END = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
 UNIT_WORDS = 4
 PASSAGE_WORDS = 25
+LINE_WORDS = 8
+ANCHOR_WORDS = 8
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def units_of(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
@@ -41,42 +52,126 @@ def units_of(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
         start = following
 
 
+def _numbered_units(text: str | None) -> Iterator[tuple[int, int, int, int, bytes]]:
+    word = 0
+    for unit in units_of(text):
+        yield word, *unit
+        word += unit[2]
+
+
 def _units(docs: DataFrame) -> DataFrame:
-    """All units of ``docs`` (doc_id, text) with their number in the document."""
+    """All units of ``docs`` (doc_id, text) with the number of their first word in the document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
             units = [
-                (doc, n, *unit)
+                (doc, *unit)
                 for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True)
-                for n, unit in enumerate(units_of(text))
+                for unit in _numbered_units(text)
             ]
             columns = list(zip(*units, strict=True)) or [()] * 6
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "unit", "start", "end", "words", "digest"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "word", "start", "end", "words", "digest"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(cut, "doc_id long, unit int, start int, end int, words int, digest binary")
+    return rows.mapInArrow(cut, "doc_id long, word int, start int, end int, words int, digest binary")
+
+
+def _mix(h: np.ndarray) -> np.ndarray:
+    h = (h ^ h >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ h >> np.uint64(29)
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """For every character: a number for its lower-case letter or digit, 0 for others; and whether it is white space."""
+    n = 0x110000
+    letters = np.fromiter((ord(c.lower()[0]) if c.isalnum() else 0 for c in map(chr, range(n))), np.uint64, n)
+    return _mix(letters * _BASE), np.fromiter((chr(i).isspace() for i in range(n)), bool, n)
 
 
-def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that an earlier place of the corpus already has.
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` words from each word on."""
+    found = np.zeros(len(words) - n + 1, np.uint64)
+    for i in range(n):
+        found = found * _BASE + words[i : i + len(found)]
+    return _mix(found)
 
-    Returns one row per removed passage: doc_id, start and end (characters of
-    the original text), n_words, and first_docs, the documents that keep its
-    units. Repeats inside one document stay. Null and empty texts give no row. Rows that
-    repeat a doc_id count as one document.
+
+def word_runs(text: str | None, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, hash, start and end of the ``n`` words from each word of a text on."""
+    values, blanks = _characters()
+    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.flatnonzero(np.diff(blanks[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < n:
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+    letters = values[codes[starts[0] :]]
+    firsts = starts - starts[0]
+    before = np.cumsum(letters != 0) - (letters != 0)
+    place = before - np.repeat(before[firsts], np.diff(firsts, append=len(letters)))
+    powers = np.cumprod(np.full(place.max() + 1, _BASE))
+    words = _mix(np.add.reduceat(letters * powers[place], firsts))
+    short = min(ANCHOR_WORDS, n)
+    anchors = np.lib.stride_tricks.sliding_window_view(_runs(words, short), n - short + 1).min(axis=1)
+    return anchors, _runs(words, n), starts[: len(anchors)], ends[n - 1 :]
+
+
+def _shared(pieces: DataFrame, key: str, label: str) -> DataFrame:
+    """The values of ``key`` that stand in several documents, with the first of these."""
+    groups = pieces.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return materialize(groups.where("first < last").select(key, "first"), label)
+
+
+def _word_runs(docs: DataFrame, n: int) -> DataFrame:
+    """The runs of ``n`` words of ``docs`` whose anchor stands in several documents."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, "text"):
+            found = [np.unique(word_runs(text.as_py(), n)[0]).view(np.int64) for text in rows.column("text")]
+            ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found))], ["doc_id", "anchor"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, "text", 1 << 20):
+            for doc, text, wanted in zip(rows.column("doc_id"), rows.column("text"), rows.column("anchors"), strict=True):
+                anchor, digest, start, end = word_runs(text.as_py(), n)
+                at = np.flatnonzero(np.isin(anchor.view(np.int64), wanted.values.to_numpy()))
+                columns = [np.full(len(at), doc.as_py()), at.astype(np.int32), start[at].astype(np.int32), end[at].astype(np.int32), np.full(len(at), n, np.int32), digest[at].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "word", "start", "end", "words", "digest"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    anchored = materialize(texts.mapInArrow(anchors, "doc_id long, anchor long"), "anchors")
+    wanted = anchored.join(_shared(anchored, "anchor", "shared-anchors"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return texts.join(wanted, "doc_id").mapInArrow(runs, "doc_id long, word int, start int, end int, words int, digest long")
+
+
+def _repeats(pieces: DataFrame, label: str) -> DataFrame:
+    """Those of ``pieces`` that an earlier document has."""
+    pieces = materialize(pieces, label)
+    return pieces.join(_shared(pieces, "digest", f"shared-{label}"), "digest").where(F.col("doc_id") > F.col("first")).drop("digest")
+
+
+def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
+    """Passages of ``docs`` (doc_id, text) that an earlier document already has.
+
+    These are all shared runs of at least ``passage_words`` words, wherever they
+    begin, and whole lines and sentences of at least ``line_words`` words
+    together. Returns one row per removed passage: doc_id, start and end
+    (characters of the original text), n_words, and first_docs, the documents
+    that keep its parts. Repeats inside one document stay. Null and empty texts
+    give no row. Rows that repeat a doc_id count as one document.
     """
-    units = materialize(_units(docs), "text-units")
-    groups = units.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = materialize(groups.where("first < last").select("digest", "first"), "shared-units")
-    repeats = units.join(shared, "digest").where(F.col("doc_id") > F.col("first"))
-    in_doc = Window.partitionBy("doc_id").orderBy("unit")
-    runs = repeats.withColumn("run", F.col("unit") - F.dense_rank().over(in_doc))
-    return runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+    repeats = _repeats(_units(docs), "text-units").unionByName(_repeats(_word_runs(docs, passage_words), "word-runs"))
+    in_doc = Window.partitionBy("doc_id").orderBy("word", "words")
+    stop = F.col("word") + F.col("words")
+    reached = F.max(stop).over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    opened = repeats.withColumn("opens", F.when(F.col("word") <= reached, 0).otherwise(1))
+    passages = opened.withColumn("passage", F.sum("opens").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
+    return passages.groupBy("doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max(stop) - F.min("word")).cast("long").alias("n_words"),
         F.array_sort(F.collect_set("first")).alias("first_docs"),
-    ).where(F.col("n_words") >= passage_words).drop("run")
+    ).where(F.col("n_words") >= line_words).drop("passage")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
