@@ -12,7 +12,7 @@ from trendlens.llm import byte_bpe, warc
 from trendlens.llm.language_id import fit_languages, language
 from trendlens.llm.licenses import TEMPLATES, scan_licenses
 from trendlens.llm.neighbours import nearest_neighbours
-from trendlens.llm.toxicity import fit_lexicon, toxicity
+from trendlens.llm.toxicity import fit_lexicon, fold, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "a  b", "x \n y\n", "it's WE'LL 42nd", "né 日本語 🙂 ́", "a" * 5000, "<|endoftext|>", "\x00\x1c\x85 z ", " lead"]
@@ -46,6 +46,13 @@ def test_toxicity_learns_folded_words(spark):
     assert fit_lexicon(rows.where("label = 0")).weights == {}
 
 
+def test_disguised_words_fold_like_plain_ones():
+    """Made-up disguises: digits, capitals of other scripts and full-width letters."""
+    for plain, disguises in {"loser": ["1oser", "LОSЕR", "ｌｏｓｅｒ"], "worthless": ["worth1ess"], "moron": ["МORON", "мOR0Ν"], "think": ["ТНINК"]}.items():
+        assert {fold(word) for word in disguises} == {fold(plain)}
+    assert fold("ΝΥΜΗ") == fold("νυμη") and fold("ВКМНТ") == fold("вкмнт")
+
+
 def test_languages(spark):
     rng = random.Random(3)
     words = {"xx": ["lorem", "ipsum", "dolor", "amet"], "yy": ["kjøtt", "brød", "fisk", "gård"]}

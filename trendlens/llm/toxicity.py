@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other scripts and
-digits or signs that stand for letters become plain letters, everything that is
-not a letter or digit becomes a space. The lexicon holds word beginnings whose
+Texts are folded first: lower case, full-width letters, look-alike letters of
+other scripts and digits or signs that stand for letters become plain letters,
+everything that is not a letter or digit becomes a space. The lexicon holds word beginnings whose
 share among toxic texts is well above that among clean ones; its weights are
 the lower bounds of their log odds. Aho-Corasick finds all of them in one pass.
 Matches inside an exception phrase do not count. Sums of weights, normalised by
@@ -11,6 +11,8 @@ the text's length, give the score through a logistic curve.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +25,14 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.batches import bounded_slices, checked_fraction
 
-#: Characters read as the letter after them: Cyrillic and Greek look-alikes, then digits and signs.
-LOOK_ALIKES = dict(zip("аеорсхуіјѕһԁαορυν013457@$", "aeopcxyijshdaopuvoieasta" + "s", strict=True))
+#: Lower-case characters read as the letter below them: Cyrillic and Greek look-alikes, then digits and signs, and l as i, since 1 stands for both.
+LOOK_ALIKES = dict(zip(
+    "аеорсхуіјѕһԁвкмнт" "αορυνβεζηικμτχ" "013457@$l",
+    "aeopcxyijshdbkmht" "aopuvbezhikmtx" "oieastasi", strict=True,
+))
+#: Greek capitals that look like another letter than their small forms do.
+GREEK_CAPITALS = str.maketrans("ΝΥ", "NY")
+LATIN_WORD = re.compile(r"\w*[A-Za-z]\w*")
 #: Harmless phrases that hold words of most lexicons.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pathetic fallacy", "worthless stock", "idiot proof")
 SHORTEST, LONGEST = 3, 12
@@ -45,7 +53,12 @@ _FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:
-    return (text or "").lower().translate(_FOLDING)
+    text = text or ""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKC", text)
+        if "Ν" in text or "Υ" in text:  # in Greek words they stay what they are
+            text = LATIN_WORD.sub(lambda word: word[0].translate(GREEK_CAPITALS), text)
+    return text.lower().translate(_FOLDING)
 
 
 @dataclass(frozen=True)
