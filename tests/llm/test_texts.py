@@ -98,6 +98,29 @@ def test_salvage_skips_damaged_records(pack):
     assert len(gaps) == 3 and gaps[0] == (len(records[0]), len(records[0]) + 4) and gaps[2][1] == len(data)
 
 
+def test_salvage_reads_members_of_several_records():
+    """Deliberately damaged archives that were compressed as a whole keep their sound records."""
+    records = [warc.make_record(i, None, random.Random(i).randbytes(3000), None) for i in range(5)]
+    ids = lambda data: [r["record_id"] for r in warc.salvage(data) if "record_id" in r]
+    broken = bytearray(records[2])
+    broken[-30] ^= 0x55
+    inside = warc.gzip_member(b"".join([*records[:2], bytes(broken), *records[3:]]))
+    assert ids(inside + warc.gzip_member(records[2])) == [0, 1, 3, 4, 2]
+    whole = warc.gzip_member(b"".join(records))
+    assert ids(whole[:-2000]) == [0, 1, 2, 3]
+    flipped = bytearray(whole)
+    flipped[-5] ^= 0x55
+    assert ids(bytes(flipped) + warc.gzip_member(records[0])) == [0, 1, 2, 3, 4, 0]
+
+
+def test_block_digests_are_optional():
+    record = warc.make_record(1, None, b"payload", None)
+    digest = next(line for line in record.split(b"\r\n") if line.startswith(b"WARC-Block-Digest"))
+    for other, valid in {b"X: y": True, b"WARC-Block-Digest: crc9:1": True, b"WARC-Block-Digest: sha256:00": False}.items():
+        found, = warc.salvage(warc.gzip_member(record.replace(digest, other)))
+        assert ("record_id" in found) == valid
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16))

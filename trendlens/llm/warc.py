@@ -28,7 +28,10 @@ VERSION = b"WARC/1.1"
 #: An empty gzip member. Spark's text writer puts a separator after each record, and this one is valid there.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff") + bytes.fromhex("03000000000000000000")
 BEGINNING = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r?\n")
+VERSION_LINE = re.compile(rb"WARC/1\.\d\r?\n")
 HEAD_END = re.compile(rb"\r?\n\r?\n")
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
+STEP_BYTES = 1 << 14
 DATE = "1970-01-01T00:00:00Z"
 
 RECORD = (
@@ -71,7 +74,16 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, _, v in lines}
 
 
-def parse_record(data: bytes, start: int) -> tuple[dict, int]:
+def digest_fits(stated: str, block: bytes) -> bool | None:
+    """Whether ``block`` has the stated digest, in base 32 or 16; None without one of a known kind."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() not in DIGESTS:
+        return None
+    digest = hashlib.new(kind.lower(), block).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
+def parse_record(data: bytes, start: int, digest_needed: bool = False) -> tuple[dict, int]:
     """The record at ``start`` and where it ends; ValueError names the check that failed."""
     end = HEAD_END.search(data, start)
     if not data.startswith(b"WARC/1.", start) or not end:
@@ -84,8 +96,11 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     block = data[end.end() : stop]
     if len(block) < int(length) or data[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    if fields.get("warc-block-digest", "") != f"sha1:{sha1_base32(block)}":
+    fits = digest_fits(fields.get("warc-block-digest", ""), block)
+    if fits is False:
         raise ValueError("wrong block digest")
+    if fits is None and digest_needed:
+        raise ValueError("no block digest in a damaged member")
     http = HEAD_END.search(block)
     payload = block[http.end() :] if http else block
     revisit = fields.get("warc-type") == "revisit"
@@ -99,41 +114,75 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     }, stop + 4
 
 
-def read_member(data: bytes, start: int) -> tuple[list[dict], int]:
-    """The records of the gzip member or plain record at ``start`` and where it ends."""
-    if not data.startswith(b"\x1f\x8b", start):
-        record, end = parse_record(data, start)
-        return [record], end
+def inflate(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` holds, as far as it can be read, where reading ended, and the problem there."""
+    rest = memoryview(data)[start:]
     unpacker = zlib.decompressobj(31)
     try:
-        content = unpacker.decompress(memoryview(data)[start:])
-    except zlib.error as error:
-        raise ValueError("damaged member") from error
-    if not unpacker.eof:
-        raise ValueError("member cut short")
-    records, at = [], 0
+        content = unpacker.decompress(rest)
+        return content, len(data) - len(unpacker.unused_data), None if unpacker.eof else "member cut short"
+    except zlib.error:
+        unpacker, content = zlib.decompressobj(31), bytearray()
+    for at in range(0, len(rest), STEP_BYTES):
+        before = unpacker.copy()
+        try:
+            content += unpacker.decompress(rest[at : at + STEP_BYTES])
+        except zlib.error:
+            break
+    try:  # the step that failed, byte by byte
+        while True:
+            content += before.decompress(rest[at : at + 1])
+            at += 1
+    except zlib.error:
+        return bytes(content), start + at, "damaged member"
+
+
+def read_member(data: bytes, start: int) -> tuple[list[dict], int, str | None]:
+    """All valid records of the gzip member at ``start``, where reading it ended, and the first problem.
+
+    Where a member is damaged, only records with a fitting block digest are valid.
+    """
+    content, end, broken = inflate(data, start)
+    records, at, problem = [], 0, None
     while at < len(content):
-        record, at = parse_record(content, at)
-        records.append(record)
-    return records, len(data) - len(unpacker.unused_data)
+        try:
+            record, at = parse_record(content, at, broken == "damaged member")
+            records.append(record)
+        except ValueError as error:
+            problem = problem or str(error)
+            following = VERSION_LINE.search(content, at + 1)
+            at = following.start() if following else len(content)
+    return records, end, broken or problem
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive with their places, and the gaps between them with the first problem."""
-    at, gap, problem = 0, None, None
+    """All valid records of an archive with their places, and the gaps between them with the first problem.
+
+    Records in a gzip member have the member's place. A member that lost some
+    of its records is a gap too.
+    """
+    at, gap, problem, saved = 0, None, None, []
     while at < len(data):
-        try:
-            records, end = read_member(data, at)
-        except ValueError as error:
-            gap, problem = (at, str(error)) if gap is None else (gap, problem)
-            following = BEGINNING.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        records, end, error = [], at, None
+        if data.startswith(b"\x1f\x8b", at):
+            records, end, error = read_member(data, at)
+        else:
+            try:
+                record, end = parse_record(data, at)
+                records = [record] if record not in saved else []  # a damaged member can hold plain bytes
+            except ValueError as failed:
+                error = str(failed)
+        if error is None and gap is not None:
             yield {"start": gap, "end": at, "problem": problem}
             gap = None
         yield from ({"start": at, "end": end, **record} for record in records)
-        at = end
+        if error is None:
+            at = end
+            continue
+        gap, problem = (at, error) if gap is None else (gap, problem)
+        saved = records or saved
+        following = BEGINNING.search(data, at + 1)
+        at = following.start() if following else len(data)
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": problem}
 
