@@ -47,3 +47,13 @@ def checked_fraction(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     slots = 1 << 20
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(slots)) < int(slots * rows / total))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """doc_id, text and label of about ``rows`` labelled documents (all, if there are fewer), the same ones on every run.
+
+    ``labels`` has doc_id and label. The sample is drawn from it, so only the ids
+    that were drawn are broadcast and no text is shuffled.
+    """
+    drawn = checked_fraction(labels.where("label in (0, 1)"), "doc_id", rows)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "label")), "doc_id")
