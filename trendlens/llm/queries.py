@@ -16,10 +16,10 @@ from trendlens.llm.mixing import mix_sources
 from trendlens.llm.neighbours import nearest_neighbours
 from trendlens.llm.periodic_runs import periodic_runs
 from trendlens.llm.quality import AdditiveModel, fit_quality, quality
-from trendlens.llm.toxicity import Lexicon, fit_lexicon, toxicity
+from trendlens.llm.toxicity import SAMPLE_ROWS, Lexicon, fit_lexicon, toxicity
 from trendlens.llm.warc import read_archives, write_archives
 from trendlens.llm.whitening import fit_whitening, steps_of, whiten
-from trendlens.session import work_folder
+from trendlens.session import materialize, work_folder
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.3
@@ -59,9 +59,9 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 def toxicity_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """The lexicon learned from the labelled documents outside the held-out fold."""
-    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    documents = table(spark, folder, "documents").select("doc_id", "text")
-    return fit_lexicon(documents.join(labels, "doc_id").where(fold_of("doc_id", 4) != 2))
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(fold_of("doc_id", 4) != 2)
+    sample = labelled_sample(table(spark, folder, "documents"), labels, SAMPLE_ROWS)
+    return fit_lexicon(materialize(sample, "labelled-texts"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
