@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendlens.llm.exact_dedup import exact_duplicates
-from trendlens.llm.jaccard_join import link_region, shingle_sets, similar_documents
+from trendlens.llm.jaccard_join import link_region, regions_of, shingle_sets, similar_documents
 from trendlens.llm.line_dedup import repeated_passages, without_passages
 from trendlens.llm.mixing import mix_sources
 
@@ -136,3 +136,20 @@ def test_empty_tables(spark):
     none = frame(spark, ["a"]).where(F.lit(False))
     for result in (exact_duplicates(none), similar_documents(none), mix_sources(none), repeated_passages(none)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_similar_sets_agree_in_regions(percent):
+    """Made-up pairs that are just similar enough share as many regions as promised, in a window of both."""
+    rng = np.random.default_rng(percent)
+    for _ in range(300):
+        common = int(rng.integers(1, 120))
+        spare = common * 100 // percent - common
+        own = int(rng.integers(0, spare + 1))
+        numbers = rng.integers(0, 1 << 63, common + spare, np.uint64)
+        pair = [np.unique(numbers[: common + own]), np.unique(np.append(numbers[:common], numbers[common + own :]))]
+        if spare == 0:
+            continue
+        owner, shared, regions, bounds = regions_of(pair, percent)
+        sets = [(o, n, set(regions[a:b])) for o, n, a, b in zip(owner, shared, bounds, bounds[1:])]
+        assert any(len(a & b) >= max(1, min(n, m)) for o, n, a in sets for p, m, b in sets if o == 0 and p == 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.session import materialize
+from trendlens.session import drop_table, materialize, table_location
 
 
 def _star_round(edges: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
     before, now = None, state(edges)
     while now != before and now[0]:
-        edges = materialize(_star_round(edges), "links")
+        old, edges = edges, materialize(_star_round(edges), "links")
+        drop_table(links.sparkSession, table_location(old))
         before, now = now, state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
