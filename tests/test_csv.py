@@ -134,3 +134,17 @@ def test_odd_lines_keep_their_place(spark):
     assert rows[None]["title"] == "t" and rows[None]["views"] == 10
     assert rows["c1"]["title"] == "a\rb" and rows["c2"]["title"] == f'{long},"y"'
     assert rows["d1"]["video_error_or_removed"] is True
+
+
+def test_timestamps_of_every_iso_form(spark):
+    forms = {
+        "2026-01-02T03:04:05.123456Z": (3, 4, 5, 123456), "2026-01-02T03:04:05.5Z": (3, 4, 5, 500000), "2026-01-02T03:04Z": (3, 4, 0, 0),
+        "2026-01-02T03:04:05+0100": (2, 4, 5, 0), "2026-01-02T03:04+01:00": (2, 4, 0, 0), "2026-01-02T03:04:05-03": (6, 4, 5, 0),
+        "2026-01-02T03:04:05": (3, 4, 5, 0), "2026-01-02T03:04": (3, 4, 0, 0), "2026-01-02T03:04:05.000Z": (3, 4, 5, 0),
+        "2026-01-02": None, "2026-02-30T03:04:05Z": None, "2026-01-02T25:04:05Z": None, "yesterday": None,
+    }
+    lines = [f"t{i},26.05.01,t,c,22,{form},a,1,1,1,1,False,False,False" for i, form in enumerate(forms)]
+    rows = by_id(read_country_csv(spark, write_folder({"FRvideos.csv": [HEADER, *lines]})))
+    for i, expected in enumerate(forms.values()):
+        at = rows[f"t{i}"]["publish_time"]
+        assert (at and (at.hour, at.minute, at.second, at.microsecond)) == expected

@@ -69,3 +69,19 @@ def test_partitioned_export_tells_empty_from_null(spark, feed, scratch):
     odd = spark.createDataFrame(changed, feed.schema)
     back = suite.export_partitioned(odd, os.path.join(scratch, "odd-export"))
     assert spark_rows(back) == spark_rows(odd)
+
+
+def test_days_without_keywords_are_read_once(spark, feed, scratch):
+    """A day whose rows have no tags leaves no part, yet later runs don't read from it on again."""
+    root = os.path.join(scratch, "untagged")
+    first, *_, last = incremental.batch_days(feed)
+    rows = feed.withColumn("tags", F.when(incremental.utc_date("ingested_at") != F.lit(first), F.col("tags")))
+    before = spark_rows(incremental.incremental_keyword_totals(rows, root))
+    read = []
+
+    def part(pending):
+        read.extend(r[0] for r in pending.select("ingest_day").distinct().collect())
+        return pending.select("ingest_day", *[F.lit(None).cast(f.dataType).alias(f.name) for f in incremental.KEYWORD_STATE_SCHEMA]).limit(0)
+
+    incremental.add_batches(rows, root, incremental.KEYWORD_STATE_SCHEMA, part)
+    assert before and read == [last]

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from trendlens.schema import FEED_COLUMNS, FEED_SCHEMA
-from trendlens.streaming import feeds
+from trendlens.streaming import exits, feeds
 
 
 def row(day, hour, likes, tag="a", video="v1", views=10):
@@ -52,3 +52,12 @@ def test_a_breakout_is_raised_once(spark, landing):
     got = feeds.video_breakouts(spark, *landing(row("26.01.05", 4, 1, views=3_000_000), row("26.01.05", 3, 1, views=2_000_000),
                                                 row("26.01.05", 5, 1, video="v2", views=5_000_000), row("26.01.05", 5, 1, video="v3", views=None)))
     assert sorted((r["video_id"], r["alerted_at"].hour, r["views"]) for r in got.collect()) == [("v1", 3, 2_000_000), ("v2", 2, 1_000_000)]
+
+
+def test_exits_need_no_further_row_of_the_video(spark, landing):
+    """v1 leaves after 1 May and comes back on the 5th; v2 is missing for one day only; a late row fills nothing."""
+    exits.chart_exits(spark, *landing(row("26.01.05", 1, 1), row("26.01.05", 2, 1, video="v2"), row("26.03.05", 50, 1, video="v2")))
+    got = exits.chart_exits(spark, *landing(row("26.05.05", 100, 1), row("26.02.05", 121, 1), row("26.05.05", 144, 1, video="v3")))
+    assert sorted((r["video_id"], r["first_day"].day, r["last_day"].day, r["alerted_at"].day) for r in got.collect()) == [("v1", 1, 1, 7)]
+    got = exits.chart_exits(spark, *landing(row("26.09.05", 192, 1, video="v3")))
+    assert sorted((r["video_id"], r["first_day"].day, r["last_day"].day, r["alerted_at"].day) for r in got.collect()) == [("v1", 1, 1, 7), ("v2", 1, 3, 9)]

@@ -15,6 +15,7 @@ from trendlens.plans import (
     activity,
     approx,
     associations,
+    channels,
     dashboards,
     entities,
     graph,
@@ -22,6 +23,7 @@ from trendlens.plans import (
     keywords,
     models,
     quality,
+    reach,
     reports,
     similarity,
     suite,
@@ -480,3 +482,50 @@ def keyword_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_channels_by_keywords_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of channels that share at least half of their keywords, to find re-uploads."""
     return similarity.channel_pairs(read_table(spark, data_dir, "channel_uploads"))
+
+
+def reupload_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who copied whom first among channels that re-upload each other's videos, and how each group grew."""
+    return channels.reupload_origin(read_table(spark, data_dir, "channel_uploads"))
+
+
+def upload_before_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's first trending day with its channel's latest upload before it."""
+    return channels.upload_before_trend(read_trending_rows(spark, data_dir), read_table(spark, data_dir, "channel_uploads"))
+
+
+def reach_over_any_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct videos and channels over the last 7 and 28 days, from stored daily summaries."""
+    summaries = work_folder(spark, "daily-reach")
+    reach.store_daily_reach(read_trending_rows(spark, data_dir), summaries)
+    return reach.reach(spark, summaries)
+
+
+def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a video stays on its country's chart for more than n days."""
+    return activity.chart_survival(read_trending_rows(spark, data_dir))
+
+
+def channel_peak_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most videos that each channel had on the charts at once, and when."""
+    return channels.channel_peak_overlap(read_trending_rows(spark, data_dir))
+
+
+def impostor_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of channel names within two typing errors of each other."""
+    return channels.impostor_channels([read_table(spark, data_dir, t) for t in ("trending_rows", "channel_uploads")])
+
+
+def channel_gain_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a channel's daily gain in views moves to a lasting new level."""
+    return channels.channel_gain_shifts(read_trending_rows(spark, data_dir))
+
+
+def channel_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which channels commonly reach one category after another."""
+    return channels.channel_category_paths(read_trending_rows(spark, data_dir))
+
+
+def next_country_for_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three countries where each channel is likeliest to trend next."""
+    return channels.next_country(read_trending_rows(spark, data_dir))

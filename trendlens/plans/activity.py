@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.columns import trending_day
 from trendlens.operators.totals import explode_keywords
 
+JUNK_ID = "#NAME?"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -55,6 +56,28 @@ def trending_streaks(videos: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+def chart_survival(videos: DataFrame) -> DataFrame:
+    """The chance that a video stays on its country's chart for more than n days (Kaplan-Meier estimate).
+
+    A stay that includes the country's last day is still open: it counts among
+    those at risk up to its length so far, but not as ended. The running totals
+    have one row per country and length of stay.
+    """
+    stays = trending_streaks(videos.where(F.col("video_id") != JUNK_ID))
+    last = stays.groupBy("country").agg(F.max("streak_end").alias("last_day"), F.max("n_days").alias("longest"))
+    open_stay = F.col("streak_end") == F.col("last_day")
+    lengths = stays.join(last, "country").groupBy("country", "n_days").agg(
+        F.count(F.lit(1)).alias("stays"), F.count(F.when(~open_stay, 1)).alias("ended"))
+    days = last.select("country", F.explode(F.sequence(F.lit(1).cast("long"), "longest")).alias("n_days"))
+    country = Window.partitionBy("country")
+    at_least = country.orderBy(F.desc("n_days"))
+    rows = days.join(lengths, ["country", "n_days"], "left").select(
+        "country", "n_days", F.sum(F.coalesce("stays", F.lit(0))).over(at_least).alias("at_risk"),
+        F.coalesce("ended", F.lit(0)).alias("ended"))
+    staying = F.product(1 - F.col("ended") / F.col("at_risk")).over(country.orderBy("n_days"))
+    return rows.withColumn("survival", staying)
+
+
 def days_to_first_trend(videos: DataFrame) -> DataFrame:
     """Days from publishing to the first trending day, per (country, video)."""
     rows = videos.where(F.col("video_id").isNotNull()).select(

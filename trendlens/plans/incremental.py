@@ -8,8 +8,9 @@ stored as one part per batch, in a table partitioned by ingest day:
 
 Reading adds the parts up. A part is written whole or not at all, and
 writing it again replaces it, so a run that stops anywhere can be repeated
-and counts nothing twice. Each run reads only the days without a part and
-the newest stored day, which may have had more rows since.
+and counts nothing twice. Days that add nothing are listed in a table beside it,
+``<root>-empty-days``. Each run reads only the days that are in neither and the
+newest one that is, which may have had more rows since.
 """
 
 from __future__ import annotations
@@ -54,13 +55,18 @@ def add_batches(feed: DataFrame, root: str, schema: T.StructType, part: Callable
     one group per day.
     """
     spark = feed.sparkSession
-    done = sorted(r[0] for r in stored_parts(spark, root, schema).select("ingest_day").distinct().collect())
+    empty_days = f"{root.rstrip('/')}-empty-days"
+    stored = lambda: {r[0] for r in stored_parts(spark, root, schema).select("ingest_day").distinct().collect()}
+    empty = {r[0] for r in stored_parts(spark, empty_days, T.StructType([])).distinct().collect()}
+    done = sorted(stored() | empty)
     pending = sorted({*batch_days(feed)} - {*done[:-1]})
     if pending:
         start = datetime.datetime.combine(pending[0], datetime.time(), datetime.timezone.utc)
         rows = with_ingest_day(feed.where(F.col("ingested_at") >= F.lit(start))).where(F.col("ingest_day").isin(pending))
-        (part(rows).select(*schema.fieldNames(), "ingest_day").repartition("ingest_day")
+        (part(rows).select(*schema.fieldNames(), "ingest_day").repartitionByRange("ingest_day", *schema.fieldNames()[:2])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_day").parquet(root))
+        if nothing := {*pending} - stored() - empty:
+            spark.createDataFrame([(day,) for day in nothing], "ingest_day date").coalesce(1).write.mode("append").parquet(empty_days)
     return stored_parts(spark, root, schema)
 
 

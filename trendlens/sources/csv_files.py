@@ -32,7 +32,8 @@ from trendlens.schema import VIDEO_COLUMNS, VIDEO_FIELDS
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 INTEGER = r"^[+-]?[0-9]+$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"
+#: ISO-8601 timestamps: seconds, their fraction and the offset from UTC may be missing.
+TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def split_fields(line: Column) -> Column:
@@ -52,7 +53,9 @@ def typed_field(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.LongType):
         value = F.when(field.rlike(INTEGER), field.try_cast("long"))
     elif isinstance(dtype, T.TimestampType):
-        value = F.try_to_timestamp(field, F.lit(TIMESTAMP_FORMAT))
+        # A cast reads all of these forms but for an offset right after the minutes and a comma before the fraction.
+        full = F.regexp_replace(F.translate(field, ",", "."), r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+        value = F.when(field.rlike(TIMESTAMP), full.try_cast("timestamp"))
     elif isinstance(dtype, T.BooleanType):
         low = F.lower(field)
         value = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the trending feed."""
 
+from trendlens.streaming.exits import chart_exits
 from trendlens.streaming.feeds import (
     channel_appearances,
     daily_top_keyword_late,
@@ -15,6 +16,7 @@ from trendlens.streaming.feeds import (
 
 __all__ = [
     "channel_appearances",
+    "chart_exits",
     "daily_top_keyword_late",
     "dedup_rows",
     "feed_stream",
