@@ -49,10 +49,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each row as often as the mix takes it: not at all, once or repeatedly."""
+    """Each row as often as the mix takes it: not at all, once or repeatedly; in order of output shard and place in it."""
     rows = _numbered(docs)
     mixed = mix_sources(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source", F.xxhash64("doc.doc_id", "doc.text").alias("order")), order="order")
-    return rows.join(mixed.select(F.col("doc_id").alias("row"), F.explode("places")), "row").select("doc.*")
+    dealt = rows.join(mixed.select(F.col("doc_id").alias("row"), F.explode("places").alias("place")), "row")
+    return dealt.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
