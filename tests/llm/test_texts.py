@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlens.llm import byte_bpe, warc
 from trendlens.llm.language_id import fit_languages, language
-from trendlens.llm.licenses import TEMPLATES, scan_licenses
+from trendlens.llm.licenses import TEMPLATES, LicenseScanner, SuffixAutomaton, scan_licenses
 from trendlens.llm.neighbours import nearest_neighbours
 from trendlens.llm.toxicity import fit_lexicon, fold, toxicity
 
@@ -138,3 +138,30 @@ def test_neighbours(spark):
         hits += len(set(order) & {i for i, _ in found[q]})
     assert set(found) == set(range(0, 1500, 20)) and hits >= 0.9 * 750
     assert nearest_neighbours(rows.where("vec_id >= 1500 and vec_id != 1503"), F.lit(True)).count() == 0
+
+
+def test_long_matches_equal_brute_force():
+    rng = random.Random(8)
+    templates = [rng.choices("abc", k=n) for n in (30, 12, 40, 7)]
+    automaton = SuffixAutomaton(templates)
+    holds = lambda t, run: any(t[i : i + len(run)] == run for i in range(len(t) - len(run) + 1))
+    for _ in range(60):
+        words = rng.choices("abcd", weights=[9, 9, 9, 1], k=60)
+        runs = {(i, j) for i in range(60) for j in range(i + 4, 61) if any(holds(t, words[i:j]) for t in templates)}
+        longest = sorted((i, j) for i, j in runs if (i - 1, j) not in runs and (i, j + 1) not in runs)
+        found = list(automaton.long_matches(words, 4))
+        assert [(i, j) for i, j, _ in found] == longest
+        assert all(holders == sum(1 << n for n, t in enumerate(templates) if holds(t, words[i:j])) for i, j, holders in found)
+
+
+def test_licence_texts_are_told_by_their_places():
+    """Repeated sentences are no licence, halves are, and related licences are told apart."""
+    scan = LicenseScanner({}, TEMPLATES).scan
+    assert scan("Permission is hereby granted, free of charge, to any person. " * 7)["labels"] == []
+    for label, text in TEMPLATES.items():
+        whole = scan(f"# some words\n{text}\nand more words")
+        assert whole["labels"] == [label] and whole["score"] == 1 and [s["label"] for s in whole["spans"]] == [label]
+    for label in ("mit", "bsd", "isc"):
+        words = TEMPLATES[label].split()
+        for half in (words[: len(words) // 2], words[len(words) // 2 :]):
+            assert label in scan(" ".join(half))["labels"]

@@ -42,7 +42,7 @@ REGION_SHINGLES = 200_000
 #: Upper ends of neighbouring windows of sizes, as a multiple.
 WINDOW = 1.6
 #: Parts in which similar documents agree at least: three and this share of those in which they may differ.
-AGREEING = 0.1
+AGREEING = 0.25
 COMMON_PIVOTS = 16
 
 _FOLDED = np.arange(256, dtype=np.uint8)

@@ -2,9 +2,11 @@
 
 All templates go into one generalised suffix automaton. A text's words run
 through it and give matching statistics: for each word, the longest run ending
-there that some template holds. Long runs of a template are chained into spans,
-and the share of the template that a text's runs cover tells how much of the
-licence it holds. Short phrases that name a licence are found on their own.
+there that some template holds. Long runs that follow each other in a template
+are chained into spans, and the share of the template's words that a span covers
+tells how much of the licence it holds. Where templates share wording, the one
+that covers most has the span. Short phrases that name a licence are found on
+their own.
 """
 
 from __future__ import annotations
@@ -17,25 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trendlens.llm.batches import ASCII_LOWER
+from trendlens.llm.license_texts import TEMPLATES
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Phrases that name a licence, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Wording that licensed files carry, by label.
-TEMPLATES = {
-    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files, to deal in the Software without restriction, including without limitation
-        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
-    "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-        compliance with the License. You may obtain a copy of the License at""",
-    "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met: Redistributions of source code must retain the above copyright notice""",
-}
 LONG_MATCH = 6
-COVERED = 0.5
+COVERED = 0.4
 GAP = 3
 
 SCHEMA = (
@@ -118,6 +108,12 @@ class LicenseScanner:
         self.phrases = [(p.split(), label) for p, label in phrases.items()]
         self.templates = [(label, words_of(text)) for label, text in templates.items()]
         self.automaton = SuffixAutomaton([words for _, words in self.templates])
+        self.begins: list[dict[tuple[str, ...], list[int]]] = []
+        for _, words in self.templates:
+            begins: dict[tuple[str, ...], list[int]] = {}
+            for at in range(len(words) - LONG_MATCH + 1):
+                begins.setdefault(tuple(words[at : at + LONG_MATCH]), []).append(at)
+            self.begins.append(begins)
 
     def places(self, words: list[str]) -> list[tuple[int, str]]:
         """Where the phrases stand: first word and label."""
@@ -130,23 +126,35 @@ class LicenseScanner:
                     found.append((at, label))
         return found
 
+    def chains(self, words: list[str], matches: list[tuple[int, int, int]], number: int) -> list[list[int]]:
+        """Start, end and number of covered template words of the spans that hold parts of a template in its order."""
+        template, chains, reached = self.templates[number][1], [], 0
+        for start, end, holders in matches:
+            if not holders >> number & 1:
+                continue
+            places = [at for at in self.begins[number][tuple(words[start : start + LONG_MATCH])] if template[at : at + end - start] == words[start:end]]
+            onward = [at for at in places if at >= reached]
+            if chains and onward and start - chains[-1][1] <= GAP:
+                chains[-1][1:] = [end, chains[-1][2] + end - max(start, chains[-1][1])]
+            else:
+                chains.append([start, end, end - start])
+                onward = places
+            reached = onward[0] + end - start
+        return chains
+
     def spans(self, words: list[str]) -> tuple[list[tuple[str, int, int]], dict[str, float]]:
-        """Chained template spans and the share of each template that they cover."""
+        """Chained template spans, none inside a better one, and the share of each template that its best one covers."""
         matches = list(self.automaton.long_matches(words, LONG_MATCH))
+        if not matches:
+            return [], {}
+        found = [(covered, start, end, label, len(template)) for number, (label, template) in enumerate(self.templates) for start, end, covered in self.chains(words, matches, number)]
         spans, shares = [], {}
-        for number, (label, template) in enumerate(self.templates):
-            chain: list[list[int]] = []
-            for start, end, holders in matches:
-                if not holders >> number & 1:
-                    continue
-                if chain and start - chain[-1][1] <= GAP:
-                    chain[-1][2] += end - max(start, chain[-1][1])
-                    chain[-1][1] = end
-                else:
-                    chain.append([start, end, end - start])
-            shares[label] = min(1.0, max((c[2] for c in chain), default=0) / max(1, len(template)))
-            spans += [(label, start, end) for start, end, _ in chain]
-        return spans, shares
+        for covered, start, end, label, length in sorted(found, key=lambda f: (-f[0], f[1:])):
+            if any(start < b and a < end for _, a, b in spans):
+                continue
+            spans.append((label, start, end))
+            shares[label] = max(shares.get(label, 0.0), covered / length)
+        return sorted(spans, key=lambda s: s[1]), shares
 
     def scan(self, text: str | None) -> dict:
         words = words_of(text)

@@ -118,9 +118,12 @@ def inflate(data: bytes, start: int) -> tuple[bytes, int, str | None]:
     """What the gzip member at ``start`` holds, as far as it can be read, where reading ended, and the problem there."""
     rest = memoryview(data)[start:]
     unpacker = zlib.decompressobj(31)
+    pieces, end = [], start
     try:
-        content = unpacker.decompress(rest)
-        return content, len(data) - len(unpacker.unused_data), None if unpacker.eof else "member cut short"
+        while not unpacker.eof and end < len(data):  # in steps, as what follows the member is copied each time
+            pieces.append(unpacker.decompress(rest[end - start : end - start + STEP_BYTES]))
+            end = min(end + STEP_BYTES, len(data))
+        return b"".join(pieces), end - len(unpacker.unused_data), None if unpacker.eof else "member cut short"
     except zlib.error:
         unpacker, content = zlib.decompressobj(31), bytearray()
     for at in range(0, len(rest), STEP_BYTES):
@@ -214,6 +217,12 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
     members = rows.mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
     writer = members.write.option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("encoding", "ISO-8859-1")
     writer.option("maxRecordsPerFile", records_per_file).text(folder)
+    path = pages.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(pages.sparkSession._jsc.hadoopConfiguration())
+    for file in files.listStatus(path):
+        name = file.getPath().getName()
+        if name.endswith(".txt"):
+            files.rename(file.getPath(), file.getPath().suffix(".warc.gz"))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
