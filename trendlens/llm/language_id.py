@@ -2,8 +2,10 @@
 
 Runs of four characters are counted per language over all learning texts.
 Spark turns the counts into smoothed log probabilities of a character after
-the three before it. They are stored as sorted hash arrays: a text's runs are
-hashed and found by binary search. The language with the lowest cross-entropy
+the three before it. They are stored as sorted arrays of runs, each a 64-bit
+number, in which a text's runs are found by binary search. A run that no language
+has takes the probability of its shorter end, weighted by what its beginning
+leaves for unseen characters. The language with the lowest cross-entropy
 per character wins. A sample of the learning texts calibrates the score and the
 cross-entropy beyond which a text fits no learned language.
 """
@@ -24,9 +26,7 @@ from trendlens.session import materialize
 
 ORDER = 4
 DISCOUNT = 0.75
-SLOT_BITS = 21
 SAMPLE_ROWS = 4_000
-UNSEEN = -9.0
 NO_LANGUAGE = "und"
 
 
@@ -50,18 +50,17 @@ def _runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     padded = ["   " + (t or "") for t in texts]
     raw = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
     code = _codes()[raw].astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in padded])
+    sizes = np.array([len(t) for t in padded], np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     runs = code[3:] | code[2:-1] << 16 | code[1:-2] << 32 | code[:-3] << 48
-    used = (code[3:] | code[2:-1]) != 0
+    used = ((code[3:] | code[2:-1]) != 0) & (place[3:] > 2)  # the blanks before a text would belong to the one before it
     return runs[used], owner[3:][used]
 
 
-def _slots(runs: np.ndarray, order: int) -> np.ndarray:
-    """Hashes of the runs' last ``order`` characters."""
-    tail = runs & np.uint64((1 << 16 * order) - 1) if order < ORDER else runs
-    mixed = (tail ^ tail >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15 + 2 * order)
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+def _ends(runs: np.ndarray, order: int) -> np.ndarray:
+    """The runs' last ``order`` characters."""
+    return runs & np.uint64((1 << 16 * order) - 1) if order < ORDER else runs
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
@@ -90,24 +89,35 @@ def count_runs(texts: DataFrame) -> DataFrame:
     return texts.select("text", "lang").mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def smoothed(counts: DataFrame, langs: list[str]) -> list[DataFrame]:
-    """Interpolated Kneser-Ney log probabilities by order, shortest first: run and one value per language.
+def _by_language(table: DataFrame, key: str, value: Column, langs: list[str], missing: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """``table`` (lang, key) as sorted keys and a row of values for each, one per language."""
+    columns = [F.coalesce(F.max(F.when(F.col("lang") == lang, value)), F.lit(missing)).cast("float").alias(f"v{i}") for i, lang in enumerate(langs)]
+    rows = table.groupBy(F.col(key).alias("key")).agg(*columns).toPandas()
+    keys = rows.key.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows.drop(columns="key").to_numpy(np.float32)[order]
 
-    Shorter runs are counted by the different characters seen before them.
+
+def smoothed(counts: DataFrame, langs: list[str]) -> tuple[list[tuple[np.ndarray, ...]], float]:
+    """Interpolated Kneser-Ney log probabilities of runs, and log weights of contexts for what never follows them.
+
+    One entry for each order, longest first, with both as sorted keys and rows of
+    values by language; then the log probability of a character that no language
+    has. Shorter runs are counted by the different characters seen before them.
     """
     by_order = [counts]
     for order in range(ORDER - 1, 0, -1):
         tail = F.col("run").bitwiseAND(F.lit((1 << 16 * order) - 1)).alias("run")
         by_order.insert(0, materialize(by_order[0].select("lang", tail).groupBy("lang", "run").agg(F.count("*").alias("n")), "run-types"))
     every_lang = F.explode(F.array(*map(F.lit, langs))).alias("lang")
-    tables, shorter = [], None
+    tables, shorter, characters = [], None, max(1, by_order[0].select("run").distinct().count())
     for order, seen in enumerate(by_order, 1):
         before = F.shiftrightunsigned("run", 16).alias("before")
         contexts = seen.groupBy("lang", before).agg(F.sum("n").alias("total"), F.count("*").alias("types"))
         runs = seen.select("run").distinct()
         rows = runs.select("run", before, every_lang).join(seen, ["lang", "run"], "left").join(contexts, ["lang", "before"], "left")
         if shorter is None:
-            lower = 1.0 / max(1, runs.count())
+            lower = F.lit(1.0 / characters)
         else:
             tail = F.col("run").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1))
             rows = rows.withColumn("tail", tail).join(shorter.select("lang", F.col("run").alias("tail"), F.col("p").alias("lower")), ["lang", "tail"])
@@ -115,32 +125,36 @@ def smoothed(counts: DataFrame, langs: list[str]) -> list[DataFrame]:
         own = F.greatest(F.coalesce("n", F.lit(0)) - DISCOUNT, F.lit(0.0))
         p = F.when(F.col("total").isNull(), lower).otherwise((own + DISCOUNT * F.col("types") * lower) / F.col("total"))
         shorter = materialize(rows.select("lang", "run", p.alias("p")), "run-probabilities")
-        tables.append(shorter.groupBy("run").agg(*[F.max(F.when(F.col("lang") == lang, F.log("p"))).alias(f"p{i}") for i, lang in enumerate(langs)]))
-    return tables
+        left = F.log(DISCOUNT * F.col("types") / F.col("total"))
+        tables.insert(0, (*_by_language(shorter, "run", F.log("p"), langs), *_by_language(contexts, "before", left, langs)))
+    return tables, -float(np.log(characters))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each order, longest first: sorted hashes and a row of log probabilities for each."""
+    """The languages, and what ``smoothed`` found."""
 
     langs: list[str]
-    stores: list[tuple[np.ndarray, np.ndarray]]
+    orders: list[tuple[np.ndarray, ...]]
+    unseen: float
     sharpness: float = 0.1
     worst: float = 99.0
 
     def cross_entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of each text under each language, and how many characters counted."""
         runs, owner = _runs(texts)
-        values = np.full((len(runs), len(self.langs)), UNSEEN, np.float32)
+        values = np.zeros((len(runs), len(self.langs)), np.float32)
         left = np.arange(len(runs))
-        for order, (keys, rows) in zip(range(ORDER, 0, -1), self.stores, strict=True):
-            if not len(left) or not len(keys):
-                continue
-            slots = _slots(runs[left], order)
-            at = np.minimum(np.searchsorted(keys, slots), len(keys) - 1)
-            hit = keys[at] == slots
-            values[left[hit]] = rows[at[hit]]
-            left = left[~hit]
+        for order, (keys, rows, contexts, weights) in zip(range(ORDER, 0, -1), self.orders, strict=True):
+            ends = _ends(runs[left], order)
+            at = np.minimum(np.searchsorted(keys, ends), len(keys) - 1)
+            hit = keys[at] == ends
+            values[left[hit]] += rows[at[hit]]
+            left, before = left[~hit], ends[~hit] >> np.uint64(16)
+            at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
+            known = contexts[at] == before
+            values[left[known]] += weights[at[known]]
+        values[left] += self.unseen
         n = np.bincount(owner, minlength=len(texts))
         sums = np.stack([np.bincount(owner, values[:, i], len(texts)) for i in range(len(self.langs))], axis=1)
         return -sums / np.maximum(n, 1)[:, None], n
@@ -160,22 +174,16 @@ class LanguageModel:
 def fit_languages(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Learn from all rows of ``texts`` (doc_id, text, lang); None if no row has both a text and a language.
 
-    What the driver and each executor hold has at most 2 to the power
-    ``SLOT_BITS`` rows for each order, however large the corpus is. About
-    ``sample_rows`` texts calibrate the score.
+    The driver and each executor hold all runs of up to four characters that the
+    texts have, with a number for each language. About ``sample_rows`` texts
+    calibrate the score.
     """
     known = texts.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     counts = materialize(count_runs(known), "run-counts")
     langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
     if not langs:
         return None
-    slots = F.arrow_udf(lambda run, order: pa.array(_slots(run.to_numpy().view(np.uint64), order[0].as_py())), "int")
-    stores = []
-    for order, table in enumerate(smoothed(counts, langs), 1):
-        means = [F.avg(f"p{i}").alias(f"p{i}") for i in range(len(langs))]
-        rows = table.groupBy(slots("run", F.lit(order)).alias("slot")).agg(*means).orderBy("slot").toPandas()
-        stores.insert(0, (rows.slot.to_numpy(np.int32), rows.drop(columns="slot").to_numpy(np.float32)))
-    model = LanguageModel(langs, stores)
+    model = LanguageModel(langs, *smoothed(counts, langs))
     sample = checked_fraction(known, "doc_id", sample_rows)
     scored = sample.select("lang", _entropies(model)("text").alias("e")).toPandas()
     values = np.stack(scored.e.to_list())
