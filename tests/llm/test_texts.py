@@ -165,3 +165,11 @@ def test_licence_texts_are_told_by_their_places():
         words = TEMPLATES[label].split()
         for half in (words[: len(words) // 2], words[len(words) // 2 :]):
             assert label in scan(" ".join(half))["labels"]
+
+
+@pytest.mark.parametrize("n", [5, 22, 130, 260])
+def test_small_tables_give_all_neighbours_asked_for(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8))
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    counts = {r.query_id: r["count"] for r in nearest_neighbours(rows, F.lit(True)).groupBy("query_id").count().collect()}
+    assert counts == dict.fromkeys(range(n), min(20, n - 1))

@@ -4,7 +4,8 @@ A bounded sample gives a neighbour graph, which is cut into partitions of equal
 size with few edges between them. A small classifier learns in which partitions
 a vector's neighbours lie. It files every row under its most probable partition
 and sends every query to several; there all rows are scored exactly. How many
-partitions a query needs is measured on sample vectors kept out of learning.
+partitions a query needs is measured on sample vectors kept out of learning. A
+query whose partitions hold too few rows searches all of them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from trendlens.llm.batches import checked_fraction
 from trendlens.session import materialize
 
 SAMPLE_ROWS = 10_000
-PARTITIONS = 32
+#: Partitions of a small table; their number grows with the root of the number of rows.
+PARTITIONS, MOST_PARTITIONS = 32, 1024
+ROWS_TO_LEARN = 50
 GRAPH_NEIGHBOURS = 20
 RECALL = 0.95
 BLOCK_ROWS = 20_000
@@ -109,7 +112,7 @@ def fit_router(sample: np.ndarray, partitions: int = PARTITIONS, recall: float =
     rng = np.random.default_rng(seed)
     sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     scale = 1 / max(float(np.abs(sample).std()), 1e-30)
-    parts = min(partitions, max(1, len(sample) // 50))
+    parts = min(partitions, max(1, len(sample) // ROWS_TO_LEARN))
     k = min(GRAPH_NEIGHBOURS, len(sample) - 1)
     if parts == 1 or k < 1:
         dims = sample.shape[1]
@@ -138,7 +141,8 @@ def nearest_neighbours(
     double precision; ties go to the smaller id. Vectors that are null, zero or
     hold a null or non-finite component take no part, nor do those of another
     length than most. No usable vectors give no rows. Partitions are learned from
-    about ``sample_rows`` rows; every row is indexed.
+    about ``sample_rows`` rows, or ``ROWS_TO_LEARN`` for each partition if that is
+    more; every row is indexed.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(F.col("v")))
@@ -147,17 +151,24 @@ def nearest_neighbours(
     if length is None:
         return spark.createDataFrame([], schema)
     rows = rows.where(F.size("v") == length.n)
+    learning = {"partitions": min(MOST_PARTITIONS, max(PARTITIONS, int(length["count"] ** 0.5 / 8)))} | learning
+    sample_rows = max(sample_rows, ROWS_TO_LEARN * learning["partitions"])
     sample = checked_fraction(rows, "vec_id", sample_rows).select("vec_id", "v").toPandas().sort_values("vec_id")
     router = fit_router(np.stack(sample.v.to_list()), **learning)
 
     @F.arrow_udf("array<int>")
     def partitions(batch: pa.Array) -> pa.Array:
-        order = router.order(np.array(batch.flatten()).reshape(len(batch), -1))[:, : router.probes]
+        order = router.order(np.array(batch.flatten()).reshape(len(batch), -1))
         return pa.array(list(order.astype(np.int32)), pa.list_(pa.int32()))
 
-    filed = materialize(rows.withColumn("parts", partitions("v")), "filed-vectors")
+    order = partitions("v")
+    filed = materialize(rows.withColumn("parts", F.when(F.col("asks"), order).otherwise(F.slice(order, 1, 1))), "filed-vectors")
+    held = dict(filed.groupBy(F.col("parts")[0].alias("part")).count().collect())  # one row per partition
+    held = F.array(*[F.lit(held.get(part, 0)).cast("long") for part in range(max(held) + 1)])
+    likeliest = F.slice("parts", 1, router.probes)
+    enough = F.aggregate(likeliest, F.lit(0).cast("long"), lambda n, part: n + F.coalesce(F.get(held, part), F.lit(0))) > k
     sizes = filed.groupBy(F.col("parts")[0].alias("part")).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    asking = filed.where("asks").select("vec_id", "v", F.explode("parts").alias("part"))
+    asking = filed.where("asks").select("vec_id", "v", F.explode(F.when(enough, likeliest).otherwise(F.col("parts"))).alias("part"))
     ask_sizes = asking.groupBy("part").agg(F.ceil(F.count("*") / block_rows).alias("ask_blocks"))
     grid = materialize(sizes.join(ask_sizes, "part"), "partition-blocks")  # one row per partition
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
