@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -35,10 +36,17 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     The result is a plain scan with no history: every later use sees
     exactly the same rows, a lost executor only costs re-reading files, and
     iterative jobs do not drag a growing plan from one round to the next.
+    Nothing reads the shuffle files of the write afterwards, so Spark deletes
+    them at its end instead of keeping those of all steps until the job is over.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "trendlens-tables", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(path)
 
 
