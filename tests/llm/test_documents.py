@@ -108,10 +108,11 @@ def test_repeated_passages(spark):
     texts = [f"Some own words come first here. {passage} And an end.", "Nothing to see in this text.\n" * 9, f"Other words. {passage}\nMore.", None, ""]
     docs = frame(spark, texts)
     found = repeated_passages(docs)
-    row, = found.collect()
+    lines, row = sorted(found.collect(), key=lambda r: r.doc_id)
+    assert lines == (1, 29, 29 * 9 - 1, 48, [1])
     assert row.doc_id == 2 and row.first_docs == [0] and texts[2][row.start : row.end] in passage and row.n_words == 72
     left = {r.doc_id: r.text for r in without_passages(docs, found).collect()}
-    assert left[0] == texts[0] and left[3] is None and left[2] == texts[2][: row.start] + texts[2][row.end :]
+    assert left[0] == texts[0] and left[1] == texts[1][:29] + "\n" and left[3] is None and left[2] == texts[2][: row.start] + texts[2][row.end :]
 
 
 def test_passages_are_found_at_any_word(spark):
@@ -132,6 +133,24 @@ def test_passages_are_found_at_any_word(spark):
     assert {r.doc_id: (r.start, r.end, r.n_words, r.first_docs) for r in found} == expected and len(found) == len(expected)
 
 
+def test_passages_equal_brute_force(spark):
+    """Made-up texts without sentence ends, put together from common parts: every word of a run that stood earlier goes, and no other."""
+    rng = random.Random(8)
+    parts = [[f"p{i}w{rng.randrange(50)}" for _ in range(rng.choice([6, 20, 30, 70]))] for i in range(12)]
+    texts = [[w for _ in range(rng.randrange(1, 6)) for w in (*rng.choice(parts), f"o{rng.randrange(10**9)}")] for _ in range(60)]
+    seen, expected = set(), set()
+    for doc, words in enumerate(texts):
+        for i in range(len(words) - 24):
+            run = tuple(words[i : i + 25])
+            expected |= {(doc, k) for k in range(i, i + 25)} if run in seen else set()
+            seen.add(run)
+    found = set()
+    for r in repeated_passages(frame(spark, [" ".join(words) for words in texts])).collect():
+        first = " ".join(texts[r.doc_id])[: r.start].count(" ")
+        found |= {(r.doc_id, k) for k in range(first, first + r.n_words)}
+    assert found == expected and expected
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["a"]).where(F.lit(False))
     for result in (exact_duplicates(none), similar_documents(none), mix_sources(none), repeated_passages(none)):

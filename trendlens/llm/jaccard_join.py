@@ -223,6 +223,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
         "doc_id", (F.col("in.shared") * 2 + F.col("window")).alias("rule"), F.explode("in.regions").alias("region")
     )
     pivots = places.groupBy("region").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last").drop("last")
+    pivots = materialize(pivots, "region-pivots")
     near = places.join(pivots, "region").groupBy("doc_id", "rule", "pivot").agg(F.count("*").alias("n"))
     step = F.struct((F.col("pivot") == F.col("doc_id")).alias("own"), "n", "pivot")
     ranked = near.groupBy("doc_id", "rule").agg(F.sum("n").alias("total"), F.array_sort(F.collect_list(step)).alias("steps"))

@@ -2,13 +2,14 @@
 
 Texts are cut into units at line breaks and sentence ends. A unit's digest is
 taken after lower-casing, with white space and punctuation left out. Equal
-digests are grouped over the whole corpus; the document with the smallest
-doc_id keeps the unit.
+digests are grouped over the whole corpus; the unit stays where it stands first,
+by doc_id and place, and goes everywhere else.
 
 Passages that begin or end inside a sentence are found by their runs of
 ``passage_words`` words, at every word. Few of these runs are ever grouped: the
 smallest hash among the shorter runs inside a run is its anchor, equal runs have
-equal anchors, and only runs whose anchor stands in several documents go on.
+equal anchors, and only runs whose anchor stands in several documents, or that
+repeat inside one, go on.
 
 Repeats that touch or overlap form passages, which so reach to the true edges of
 what is shared. They are reported with their places in the original text.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.batches import bounded_slices
-from trendlens.session import materialize
+from trendlens.session import drop_table, materialize, table_location
 
 UNIT_END = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
 UNIT_WORDS = 4
@@ -59,22 +60,30 @@ def _numbered_units(text: str | None) -> Iterator[tuple[int, int, int, int, byte
         word += unit[2]
 
 
+def _again(digests: np.ndarray) -> np.ndarray:
+    """Which of a document's digests it has had before."""
+    again = np.ones(len(digests), bool)
+    again[np.unique(digests, return_index=True)[1]] = False
+    return again
+
+
 def _units(docs: DataFrame) -> DataFrame:
-    """All units of ``docs`` (doc_id, text) with the number of their first word in the document."""
+    """All units of ``docs`` (doc_id, text), with the number of their first word and whether the document has had them before."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
-            units = [
-                (doc, *unit)
-                for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True)
-                for unit in _numbered_units(text)
-            ]
-            columns = list(zip(*units, strict=True)) or [()] * 6
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "word", "start", "end", "words", "digest"])
+            units = []
+            for doc, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True):
+                had = set()
+                for unit in _numbered_units(text):
+                    units.append((doc, *unit, unit[-1] in had))
+                    had.add(unit[-1])
+            columns = list(zip(*units, strict=True)) or [()] * 7
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "word", "start", "end", "words", "digest", "again"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(cut, "doc_id long, word int, start int, end int, words int, digest binary")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    return rows.mapInArrow(cut, "doc_id long, word int, start int, end int, words int, digest binary, again boolean")
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -124,43 +133,52 @@ def _shared(pieces: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def _word_runs(docs: DataFrame, n: int) -> DataFrame:
-    """The runs of ``n`` words of ``docs`` whose anchor stands in several documents."""
+    """The runs of ``n`` words of ``docs`` whose anchor stands in several documents, or belongs to a run that repeats inside one."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
-            found = [np.unique(word_runs(text.as_py(), n)[0]).view(np.int64) for text in rows.column("text")]
+            found, own = [], []
+            for text in rows.column("text"):
+                anchor, digest, _, _ = word_runs(text.as_py(), n)
+                found.append(np.unique(anchor))
+                own.append(np.isin(found[-1], anchor[_again(digest)]))
             ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found))], ["doc_id", "anchor"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(own))], ["doc_id", "anchor", "own"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text", 1 << 20):
             for doc, text, wanted in zip(rows.column("doc_id"), rows.column("text"), rows.column("anchors"), strict=True):
                 anchor, digest, start, end = word_runs(text.as_py(), n)
                 at = np.flatnonzero(np.isin(anchor.view(np.int64), wanted.values.to_numpy()))
-                columns = [np.full(len(at), doc.as_py()), at.astype(np.int32), start[at].astype(np.int32), end[at].astype(np.int32), np.full(len(at), n, np.int32), digest[at].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "word", "start", "end", "words", "digest"])
+                columns = [np.full(len(at), doc.as_py()), at.astype(np.int32), start[at].astype(np.int32), end[at].astype(np.int32), np.full(len(at), n, np.int32), digest[at].view(np.int64), _again(digest)[at]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "word", "start", "end", "words", "digest", "again"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    anchored = materialize(texts.mapInArrow(anchors, "doc_id long, anchor long"), "anchors")
-    wanted = anchored.join(_shared(anchored, "anchor", "shared-anchors"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    return texts.join(wanted, "doc_id").mapInArrow(runs, "doc_id long, word int, start int, end int, words int, digest long")
+    anchored = materialize(texts.mapInArrow(anchors, "doc_id long, anchor long, own boolean"), "anchors")
+    shared = anchored.join(_shared(anchored, "anchor", "shared-anchors"), "anchor").select("doc_id", "anchor")
+    wanted = shared.union(anchored.where("own").select("doc_id", "anchor")).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = materialize(wanted, "wanted-anchors")
+    drop_table(docs.sparkSession, table_location(anchored))
+    return texts.join(wanted, "doc_id").mapInArrow(runs, "doc_id long, word int, start int, end int, words int, digest long, again boolean")
 
 
 def _repeats(pieces: DataFrame, label: str) -> DataFrame:
-    """Those of ``pieces`` that an earlier document has."""
+    """Those of ``pieces`` that stand in an earlier document or earlier in their own."""
     pieces = materialize(pieces, label)
-    return pieces.join(_shared(pieces, "digest", f"shared-{label}"), "digest").where(F.col("doc_id") > F.col("first")).drop("digest")
+    found = pieces.join(_shared(pieces, "digest", f"shared-{label}"), "digest", "left").where("again or doc_id > first")
+    repeats = materialize(found.withColumn("first", F.coalesce("first", "doc_id")).drop("digest", "again"), f"repeated-{label}")
+    drop_table(pieces.sparkSession, table_location(pieces))
+    return repeats
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that an earlier document already has.
+    """Passages of ``docs`` (doc_id, text) that stand in an earlier document, or earlier in the same one.
 
     These are all shared runs of at least ``passage_words`` words, wherever they
     begin, and whole lines and sentences of at least ``line_words`` words
     together. Returns one row per removed passage: doc_id, start and end
     (characters of the original text), n_words, and first_docs, the documents
-    that keep its parts. Repeats inside one document stay. Null and empty texts
-    give no row. Rows that repeat a doc_id count as one document.
+    where its parts stand first. Null and empty texts give no row. Rows that repeat a doc_id count as one document.
     """
     repeats = _repeats(_units(docs), "text-units").unionByName(_repeats(_word_runs(docs, passage_words), "word-runs"))
     in_doc = Window.partitionBy("doc_id").orderBy("word", "words")
