@@ -6,7 +6,8 @@ on all that the stage before it kept, and returns the columns of ``docs``,
 except for the last one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.byte_bpe import encode_texts
@@ -19,8 +20,19 @@ from trendlens.session import materialize
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as ``doc``, each with a ``row`` of its own: a doc_id can repeat or be null."""
-    return materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    """The rows of ``docs`` as ``doc``, each with a ``row`` of its own: a doc_id can repeat or be null.
+
+    A row's number is that of its file and its place in it, so ``docs`` must be a
+    table as it was read. Rows that come from no file are written first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = materialize(docs, "documents")
+        place = docs.metadataColumn("_metadata")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), place["file_path"].alias("path"), place["row_index"].alias("place"))
+    files = rows.select("path").distinct().select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file"))
+    return rows.join(materialize(files, "document-files"), "path").select("doc", (F.shiftleft("file", 40) + F.col("place")).alias("row"))
 
 
 def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
