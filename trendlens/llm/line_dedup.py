@@ -6,10 +6,11 @@ digests are grouped over the whole corpus; the unit stays where it stands first,
 by doc_id and place, and goes everywhere else.
 
 Passages that begin or end inside a sentence are found by their runs of
-``passage_words`` words, at every word. Few of these runs are ever grouped: the
-smallest hash among the shorter runs inside a run is its anchor, equal runs have
-equal anchors, and only runs whose anchor stands in several documents, or that
-repeat inside one, go on.
+``passage_words`` words, at every word. The smallest hash among the shorter runs
+inside a run is its anchor, and neighbouring runs with the same anchor make a
+block, so a shared passage consists of equal blocks but for its two ends. Blocks
+are grouped first. Only those that are new, but whose anchor other blocks have
+too, can hold an end; they alone are taken apart into single runs.
 
 Repeats that touch or overlap form passages, which so reach to the true edges of
 what is shared. They are reported with their places in the original text.
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -107,14 +109,28 @@ def _runs(words: np.ndarray, n: int) -> np.ndarray:
     return _mix(found)
 
 
-def word_runs(text: str | None, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, hash, start and end of the ``n`` words from each word of a text on."""
+class WordRuns(NamedTuple):
+    """The runs of words that begin at each word of a text, and their blocks."""
+
+    digests: np.ndarray
+    #: Start and end of each run in the text.
+    starts: np.ndarray
+    ends: np.ndarray
+    #: For each block its anchor and its first and last runs.
+    anchors: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def word_runs(text: str | None, n: int) -> WordRuns:
+    """All runs of ``n`` words of a text."""
     values, blanks = _characters()
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
     edges = np.flatnonzero(np.diff(blanks[codes], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     if len(starts) < n:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        hashes, places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return WordRuns(hashes, places, places, hashes, places, places)
     letters = values[codes[starts[0] :]]
     firsts = starts - starts[0]
     before = np.cumsum(letters != 0) - (letters != 0)
@@ -122,8 +138,10 @@ def word_runs(text: str | None, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     powers = np.cumprod(np.full(place.max() + 1, _BASE))
     words = _mix(np.add.reduceat(letters * powers[place], firsts))
     short = min(ANCHOR_WORDS, n)
-    anchors = np.lib.stride_tricks.sliding_window_view(_runs(words, short), n - short + 1).min(axis=1)
-    return anchors, _runs(words, n), starts[: len(anchors)], ends[n - 1 :]
+    inside, digests = _runs(words, short), _runs(words, n)
+    anchor = np.lib.stride_tricks.sliding_window_view(inside, n - short + 1).argmin(axis=1) + np.arange(len(digests))
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    return WordRuns(digests, starts[: len(digests)], ends[n - 1 :], inside[anchor[first]], first, np.append(first[1:], len(digests)) - 1)
 
 
 def _shared(pieces: DataFrame, key: str, label: str) -> DataFrame:
@@ -132,43 +150,63 @@ def _shared(pieces: DataFrame, key: str, label: str) -> DataFrame:
     return materialize(groups.where("first < last").select(key, "first"), label)
 
 
-def _word_runs(docs: DataFrame, n: int) -> DataFrame:
-    """The runs of ``n`` words of ``docs`` whose anchor stands in several documents, or belongs to a run that repeats inside one."""
+def _repeats(pieces: DataFrame, label: str) -> DataFrame:
+    """Those of ``pieces`` that stand in an earlier document or earlier in their own."""
+    pieces = materialize(pieces, label)
+    found = pieces.join(_shared(pieces, "digest", f"shared-{label}"), "digest", "left").where("again or doc_id > first")
+    repeats = materialize(found.withColumn("first", F.coalesce("first", "doc_id")).drop("digest", "again"), f"repeated-{label}")
+    drop_table(pieces.sparkSession, table_location(pieces))
+    return repeats
+
+
+def _blocks(texts: DataFrame, n: int) -> DataFrame:
+    """The blocks of runs of ``n`` words of ``texts`` (doc_id, text). Equal digests stand for equal words."""
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text"):
-            found, own = [], []
+            found = []
             for text in rows.column("text"):
-                anchor, digest, _, _ = word_runs(text.as_py(), n)
-                found.append(np.unique(anchor))
-                own.append(np.isin(found[-1], anchor[_again(digest)]))
-            ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(own))], ["doc_id", "anchor", "own"])
+                runs = word_runs(text.as_py(), n)
+                first, last = runs.first, runs.last
+                digest = _mix((runs.digests[first] * _BASE ^ runs.digests[last]) + (last - first).astype(np.uint64))
+                found.append((first.astype(np.int32), runs.starts[first].astype(np.int32), runs.ends[last].astype(np.int32), (last - first + n).astype(np.int32), digest.view(np.int64), _again(digest), runs.anchors.view(np.int64)))
+            ids = rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "word", "start", "end", "words", "digest", "again", "anchor"])
+
+    return texts.mapInArrow(cut, "doc_id long, word int, start int, end int, words int, digest long, again boolean, anchor long")
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _single_runs(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """The runs of ``n`` words in the blocks that begin at the words ``wanted`` (doc_id, blocks)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches, "text", 1 << 20):
-            for doc, text, wanted in zip(rows.column("doc_id"), rows.column("text"), rows.column("anchors"), strict=True):
-                anchor, digest, start, end = word_runs(text.as_py(), n)
-                at = np.flatnonzero(np.isin(anchor.view(np.int64), wanted.values.to_numpy()))
-                columns = [np.full(len(at), doc.as_py()), at.astype(np.int32), start[at].astype(np.int32), end[at].astype(np.int32), np.full(len(at), n, np.int32), digest[at].view(np.int64), _again(digest)[at]]
+            for doc, text, blocks in zip(rows.column("doc_id"), rows.column("text"), rows.column("blocks"), strict=True):
+                runs = word_runs(text.as_py(), n)
+                at = np.flatnonzero(np.repeat(np.isin(runs.first, blocks.values.to_numpy()), runs.last - runs.first + 1))
+                columns = [np.full(len(at), doc.as_py()), at.astype(np.int32), runs.starts[at].astype(np.int32), runs.ends[at].astype(np.int32), np.full(len(at), n, np.int32), runs.digests[at].view(np.int64), _again(runs.digests)[at]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "word", "start", "end", "words", "digest", "again"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    anchored = materialize(texts.mapInArrow(anchors, "doc_id long, anchor long, own boolean"), "anchors")
-    shared = anchored.join(_shared(anchored, "anchor", "shared-anchors"), "anchor").select("doc_id", "anchor")
-    wanted = shared.union(anchored.where("own").select("doc_id", "anchor")).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    wanted = materialize(wanted, "wanted-anchors")
-    drop_table(docs.sparkSession, table_location(anchored))
-    return texts.join(wanted, "doc_id").mapInArrow(runs, "doc_id long, word int, start int, end int, words int, digest long, again boolean")
+    return texts.join(wanted, "doc_id").mapInArrow(cut, "doc_id long, word int, start int, end int, words int, digest long, again boolean")
 
 
-def _repeats(pieces: DataFrame, label: str) -> DataFrame:
-    """Those of ``pieces`` that stand in an earlier document or earlier in their own."""
-    pieces = materialize(pieces, label)
-    found = pieces.join(_shared(pieces, "digest", f"shared-{label}"), "digest", "left").where("again or doc_id > first")
-    repeats = materialize(found.withColumn("first", F.coalesce("first", "doc_id")).drop("digest", "again"), f"repeated-{label}")
-    drop_table(pieces.sparkSession, table_location(pieces))
-    return repeats
+def _repeated_runs(docs: DataFrame, n: int) -> DataFrame:
+    """The parts of ``docs`` made of runs of ``n`` words that stand in an earlier document or earlier in their own.
+
+    The first place of a run always lies in a block that is new there, so single
+    runs need to be compared only with those of other new blocks.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    blocks = materialize(_blocks(texts, n), "run-blocks")
+    found = blocks.join(_shared(blocks, "digest", "shared-blocks"), "digest", "left")
+    repeated = F.col("again") | (F.col("doc_id") > F.coalesce("first", "doc_id"))
+    whole = materialize(found.where(repeated).select("doc_id", "word", "start", "end", "words", F.coalesce("first", "doc_id").alias("first")), "repeated-blocks")
+    anchors = blocks.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high").select("anchor")
+    ends = found.where(~repeated).select("doc_id", "word", "anchor").join(anchors, "anchor")
+    wanted = materialize(ends.groupBy("doc_id").agg(F.collect_set("word").alias("blocks")), "end-blocks")
+    drop_table(docs.sparkSession, table_location(blocks))
+    return whole.unionByName(_repeats(_single_runs(texts, wanted, n), "word-runs"))
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
@@ -177,10 +215,10 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, line_
     These are all shared runs of at least ``passage_words`` words, wherever they
     begin, and whole lines and sentences of at least ``line_words`` words
     together. Returns one row per removed passage: doc_id, start and end
-    (characters of the original text), n_words, and first_docs, the documents
-    where its parts stand first. Null and empty texts give no row. Rows that repeat a doc_id count as one document.
+    (characters of the original text), n_words, and first_docs, the first
+    documents that have its parts. Null and empty texts give no row. Rows that repeat a doc_id count as one document.
     """
-    repeats = _repeats(_units(docs), "text-units").unionByName(_repeats(_word_runs(docs, passage_words), "word-runs"))
+    repeats = _repeats(_units(docs), "text-units").unionByName(_repeated_runs(docs, passage_words))
     in_doc = Window.partitionBy("doc_id").orderBy("word", "words")
     stop = F.col("word") + F.col("words")
     reached = F.max(stop).over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
