@@ -32,26 +32,37 @@ from pyspark.sql import functions as F
 from trendlens.llm.batches import bounded_slices
 from trendlens.session import drop_table, materialize, table_location
 
-UNIT_END = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
+#: Line breaks, and the white space after a sentence with the sign before it.
+UNIT_END = re.compile(r"[\n.!?](?:(?<=\n)\n*|(?<!\n)[^\S\n]+)")
 UNIT_WORDS = 4
 PASSAGE_WORDS = 25
 LINE_WORDS = 8
 ANCHOR_WORDS = 8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_SIGNS = bytes(i for i in range(128) if not chr(i).isalnum())
+
+
+def _letters(words: list[str]) -> bytes:
+    """The letters and digits of ``words``; all their characters, if there are none."""
+    joined = "".join(words).encode("utf-8", "replace")
+    left = joined.translate(None, _SIGNS)
+    text = left.decode()
+    if not text.isalnum():
+        left = "".join(filter(str.isalnum, text)).encode()
+    return left or joined
 
 
 def units_of(text: str | None) -> Iterator[tuple[int, int, int, bytes]]:
     """Start, end, number of words and digest of each unit; short sentences join the next one."""
     text = text or ""
     start, words = 0, []
-    ends = [(m.start(), m.end()) for m in UNIT_END.finditer(text)]
+    ends = [(m.start() + (text[m.start()] != "\n"), m.end()) for m in UNIT_END.finditer(text)]
     for end, following in (*ends, (len(text), len(text))):
         words = text[start:end].lower().split()
         if len(words) < UNIT_WORDS and following < len(text) and text[end : end + 1] != "\n":
             continue
         if words:
-            letters = "".join(filter(str.isalnum, " ".join(words))) or "".join(words)
-            yield start, end, len(words), xxhash.xxh3_128_digest(letters.encode("utf-8", "replace"))
+            yield start, end, len(words), xxhash.xxh3_128_digest(_letters(words))
         start = following
 
 
@@ -101,12 +112,23 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     return _mix(letters * _BASE), np.fromiter((chr(i).isspace() for i in range(n)), bool, n)
 
 
-def _runs(words: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the ``n`` words from each word on."""
-    found = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        found = found * _BASE + words[i : i + len(found)]
-    return _mix(found)
+def _joined(words: np.ndarray, n: int) -> np.ndarray:
+    """The hashes of the ``n`` words from each word on, joined from those of half as many."""
+    if n == 1:
+        return words
+    k = n // 2
+    half = _joined(words, k)
+    pairs = half[: len(half) - k] * np.uint64(pow(int(_BASE), k, 1 << 64)) + half[k:]
+    return pairs[: len(words) - n + 1] * _BASE + words[n - 1 :] if n % 2 else pairs
+
+
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of the ``n`` values from each one on."""
+    size = 1
+    while size < n:
+        step = min(size, n - size)
+        values, size = np.minimum(values[: len(values) - step], values[step:]), size + step
+    return values
 
 
 class WordRuns(NamedTuple):
@@ -126,7 +148,9 @@ def word_runs(text: str | None, n: int) -> WordRuns:
     """All runs of ``n`` words of a text."""
     values, blanks = _characters()
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    edges = np.flatnonzero(np.diff(blanks[codes], prepend=True, append=True))
+    blank = np.ones(len(codes) + 2, bool)
+    blank[1:-1] = blanks[codes]
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     if len(starts) < n:
         hashes, places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -134,14 +158,18 @@ def word_runs(text: str | None, n: int) -> WordRuns:
     letters = values[codes[starts[0] :]]
     firsts = starts - starts[0]
     before = np.cumsum(letters != 0) - (letters != 0)
-    place = before - np.repeat(before[firsts], np.diff(firsts, append=len(letters)))
+    place = before - np.repeat(before[firsts], np.append(firsts[1:], len(letters)) - firsts)
     powers = np.cumprod(np.full(place.max() + 1, _BASE))
     words = _mix(np.add.reduceat(letters * powers[place], firsts))
     short = min(ANCHOR_WORDS, n)
-    inside, digests = _runs(words, short), _runs(words, n)
-    anchor = np.lib.stride_tricks.sliding_window_view(inside, n - short + 1).argmin(axis=1) + np.arange(len(digests))
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return WordRuns(digests, starts[: len(digests)], ends[n - 1 :], inside[anchor[first]], first, np.append(first[1:], len(digests)) - 1)
+    inside, digests = _mix(_joined(words, short)), _mix(_joined(words, n))
+    anchors = _smallest(inside, n - short + 1)
+    # A block ends where its anchor's last place leaves the run or the same value comes in again.
+    begins = inside[n - short :] == anchors
+    begins[1:] |= anchors[1:] != anchors[:-1]
+    begins[0] = True
+    first = np.flatnonzero(begins)
+    return WordRuns(digests, starts[: len(digests)], ends[n - 1 :], anchors[first], first, np.append(first[1:], len(digests)) - 1)
 
 
 def _shared(pieces: DataFrame, key: str, label: str) -> DataFrame:
