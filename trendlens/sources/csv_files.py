@@ -88,7 +88,7 @@ def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = raw.join(splits, on=["file_name", "_block"])
+    numbered = raw.join(F.broadcast(splits), on=["file_name", "_block"])
     line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long")
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.columns import country_from_file
 from trendlens.schema import VIDEO_FIELDS
+from trendlens.session import drop_table, materialize, table_location
 from trendlens.sources.csv_files import read_lines, split_fields, typed_field
 
 
@@ -48,10 +49,12 @@ def load_validated(spark: SparkSession, folder: str, valid_path: str, quarantine
     ``quarantine_path``, both as Parquet replacing earlier contents, and
     returns the quarantine as read back.
     """
-    parsed = parse_lines(read_lines(spark, folder))
+    # Written once: each filter on the reason would cut and type every line again.
+    parsed = materialize(parse_lines(read_lines(spark, folder)), "parsed-lines")
     names = [n for n, _ in VIDEO_FIELDS]
     valid = parsed.where(F.col("reason").isNull()).select(*names, country_from_file("file_name").alias("country"))
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     valid.write.mode("overwrite").parquet(valid_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
+    drop_table(spark, table_location(parsed))
     return spark.read.parquet(quarantine_path)
