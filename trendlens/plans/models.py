@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.columns import keyword_list, trending_day
 from trendlens.operators.ranking import top_k
+from trendlens.session import materialize
 
 JUNK_VIDEO_ID = "#NAME?"
 # Words of a title: runs of letters and digits in any script.
@@ -35,8 +36,10 @@ def video_tokens(videos: DataFrame) -> DataFrame:
     """Distinct text features per video: lower-cased title words, keywords and keyword words."""
     rows = videos.where(F.col("video_id").isNotNull() & (F.col("video_id") != JUNK_VIDEO_ID)).select(
         "video_id", "title", "tags")
-    title_words = rows.select("video_id", F.explode(F.split(F.lower("title"), WORD_SPLIT)).alias("token"))
-    kw = rows.select("video_id", F.explode(keyword_list("tags")).alias("kw"))
+    # A video has a row for each day and country, mostly with the same texts: each is cut once.
+    title_words = rows.select("video_id", "title").distinct().select(
+        "video_id", F.explode(F.split(F.lower("title"), WORD_SPLIT)).alias("token"))
+    kw = rows.select("video_id", "tags").distinct().select("video_id", F.explode(keyword_list("tags")).alias("kw"))
     keyword_tokens = kw.select("video_id", F.concat(F.lit("#"), F.lower(F.trim("kw"))).alias("token"))
     keyword_words = kw.select("video_id", F.explode(F.split(F.lower("kw"), WORD_SPLIT)).alias("token"))
     tokens = title_words.unionByName(keyword_tokens).unionByName(keyword_words)
@@ -54,8 +57,8 @@ def category_classifier(videos: DataFrame, smoothing: float = 1.0) -> DataFrame:
     share a token are scored; a video sharing none gets the most common
     training label. Returns ``video_id, predicted_category_id, label``.
     """
-    labels = video_labels(videos)
-    tokens = video_tokens(videos)
+    labels = materialize(video_labels(videos), "video-labels")
+    tokens = materialize(video_tokens(videos), "video-tokens")
     labelled = tokens.join(labels, "video_id")
     train = labelled.where(~is_test_video(F.col("video_id")))
     test_labels = labels.where(is_test_video(F.col("video_id")))
