@@ -169,21 +169,23 @@ def keyword_topics(videos: DataFrame, k: int = 20, dims: int = 256, seed: int =
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.linalg import Vectors, VectorUDT
 
-    kw = videos.where(F.col("video_id").isNotNull()).select(
-        "channel_title", "video_id", F.explode(keyword_list("tags")).alias("tag")).where(F.col("tag") != "")
-    per_channel = kw.groupBy("tag", "channel_title").agg(F.countDistinct("video_id").alias("n"))
+    texts = videos.where(F.col("video_id").isNotNull()).select("channel_title", "video_id", "tags").distinct()
+    kw = materialize(texts.select("channel_title", "video_id", F.explode(keyword_list("tags")).alias("tag")).where(
+        F.col("tag") != "").distinct(), "keyword-videos")
+    per_channel = kw.groupBy("tag", "channel_title").agg(F.count(F.lit(1)).alias("n"))
     sizes = kw.groupBy("tag").agg(F.countDistinct("video_id").alias("n_videos"))
     top_channel = top_k(per_channel, "n", 1, tie=["channel_title"], per=["tag"]).select(
         "tag", F.col("channel_title").alias("top_channel"))
     bucket = F.pmod(F.xxhash64(F.coalesce("channel_title", F.lit(""))), F.lit(dims)).cast("int")
     cells = per_channel.groupBy("tag", bucket.alias("b")).agg(F.sum("n").cast("double").alias("v"))
-    dense = cells.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("b", "v"))).alias("m"))
-    vec = dense.select("tag", F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                                          lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("arr"))
+    # Most keywords have few channels, so only the dimensions that they use are kept.
+    sparse = F.udf(lambda places, values: Vectors.sparse(dims, places, values), VectorUDT())
+    used = cells.groupBy("tag").agg(F.array_sort(F.collect_list(F.struct("b", "v"))).alias("cells"))
     features = Normalizer(inputCol="raw", outputCol="features").transform(
-        vec.withColumn("raw", array_to_vector("arr")))
+        used.select("tag", sparse("cells.b", "cells.v").alias("raw")))
+    features = materialize(features.select("tag", "features"), "keyword-vectors")
     topics = features.limit(k).count()
     if topics < 2:  # k-means needs two clusters at least
         clustered = features.select("tag", F.lit(0).alias("topic"))
