@@ -4,6 +4,7 @@ import pytest
 
 from tests import brute
 from trendlens.plans import graph
+from trendlens.session import materialize
 
 TAGS = [
     "a|b|c", "c|d", '"e"|f', "f|e", "g", "g", "", "h||h", None, "x|y|z|x", "z|w", "B|a", "solo",
@@ -35,6 +36,14 @@ def test_pagerank(rows):
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(want[k], 1e-12) + 1e-12 for k in want)
 
 
+def test_pagerank_needs_few_steps(rows, monkeypatch):
+    """Each step shuffles all occurrences; plain power steps would take about 170."""
+    written = []
+    monkeypatch.setattr(graph, "materialize", lambda df, label="table": written.append(label) or materialize(df, label))
+    graph.keyword_pagerank(rows, steps_per_round=5)
+    assert 0 < written.count("pagerank") <= 14
+
+
 def test_similar_channels_match_brute_force(spark):
     from tests.compare import data_dir, normalise
     from trendlens.plans.similarity import similar_channels

@@ -93,6 +93,12 @@ def keyword_pagerank(videos: DataFrame, damping: float = 0.85, tolerance: float
     scores are referenced once, so ``steps_per_round`` steps are chained in
     one plan before the scores are written out and the L1 change between
     the last two steps is checked against ``tolerance``.
+
+    Links have the same weight both ways, so the step's eigenvalues are real
+    and at most ``damping`` in size. Chebyshev's weights therefore apply: each
+    step goes beyond the plain one, away from the scores before the last. The
+    error shrinks to 0.56 of itself in a step instead of 0.85, so that less
+    than a third of the steps, each a shuffle of all occurrences, are needed.
     """
     spark = videos.sparkSession
     sets = keyword_sets(videos)
@@ -107,25 +113,26 @@ def keyword_pagerank(videos: DataFrame, damping: float = 0.85, tolerance: float
         return tags.select("tag", F.lit(None).cast("double").alias("rank_score"))
     c = (1.0 - damping) / (n - damping * n0)
     start = (1.0 - n0 * c) / (n - n0) if n > n0 else 0.0
-    ranks = tags.select("tag_id", F.when(F.col("W") == 0, F.lit(c)).otherwise(F.lit(start)).alias("r"))
+    first = F.when(F.col("W") == 0, F.lit(c)).otherwise(F.lit(start))
+    ranks = tags.select("tag_id", first.alias("r"), first.alias("old"))
     by_set = Window.partitionBy("set_id")
-    done = 0
+    done, ahead = 0, 1.0
     while True:
         cur = ranks
         for _ in range(steps_per_round):
             o = occ.join(cur, "tag_id").withColumn(
                 "q", F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(F.lit(0.0)))
             o = o.withColumn("t", F.sum("q").over(by_set))
+            plain = F.lit(c) + F.lit(damping) * F.sum(F.col("copies") * (F.col("t") - F.col("q")))
             cur = o.groupBy("tag_id").agg(
-                (F.lit(c) + F.lit(damping) * F.sum(F.col("copies") * (F.col("t") - F.col("q")))).alias("r"),
-                F.max("r").alias("old"))
-            cur, last = cur.select("tag_id", "r"), cur
+                (F.lit(ahead) * plain + F.lit(1.0 - ahead) * F.max("old")).alias("r"), F.max("r").alias("old"))
+            ahead = 1.0 / (1.0 - damping**2 * ahead / (2.0 if ahead == 1.0 else 4.0))
         done += steps_per_round
-        new = materialize(last, "pagerank")
+        new = materialize(cur, "pagerank")
         delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
         if done > steps_per_round:
             drop_table(spark, table_location(ranks))
-        ranks = new.select("tag_id", "r")
+        ranks = new
         if delta < tolerance:
             break
     return ranks.join(tags, "tag_id").select("tag", F.col("r").alias("rank_score"))
