@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.columns import country_from_file, trending_day
 from trendlens.schema import VIDEO_FIELDS
+from trendlens.session import drop_table, materialize, table_location
 from trendlens.sources.csv_files import read_lines, split_fields, typed_field
 
 COUNTERS = ["views", "likes", "dislikes", "comment_count"]
@@ -29,7 +30,7 @@ def read_by_header(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     lines = read_lines(spark, folder).withColumn("fields", split_fields(F.col("line")))
     headers = lines.where("line_no = 1").select("file_name", F.col("fields").alias("header")).where(
         F.array_contains("header", "video_id"))
-    rows = lines.where("line_no > 1 and line != ''").join(headers, "file_name")  # one header for each file
+    rows = lines.where("line_no > 1 and line != ''").join(F.broadcast(headers), "file_name")  # one header for each file
 
     def named(name: str):
         place = F.array_position("header", name).cast("int")
@@ -50,7 +51,7 @@ def build_history(feed: DataFrame, folder: str | list[str], table: str, quaranti
     file name, line number and reason. Both replace what was there.
     """
     spark = feed.sparkSession
-    landed = read_by_header(spark, folder)
+    parsed = landed = materialize(read_by_header(spark, folder), "parsed-lines")
     landed.where("reason is not null").select("file_name", "line_no", "reason").write.mode("overwrite").parquet(quarantine)
     landed = landed.where("reason is null").withColumn("country", country_from_file("file_name"))
     columns = ["country", "video_id", trending_day().alias("day"), *DETAILS]
@@ -59,4 +60,5 @@ def build_history(feed: DataFrame, folder: str | list[str], table: str, quaranti
     best = rows.groupBy("country", "video_id", "day").agg(
         F.max_by(F.struct(*DETAILS), F.struct(*COUNTERS)).alias("best"))
     best.select("country", "video_id", "day", "best.*").write.mode("overwrite").parquet(table)
+    drop_table(spark, table_location(parsed))
     return spark.read.parquet(table)
