@@ -32,12 +32,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
         place = docs.metadataColumn("_metadata")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), place["file_path"].alias("path"), place["row_index"].alias("place"))
     files = rows.select("path").distinct().select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file"))
-    return rows.join(materialize(files, "document-files"), "path").select("doc", (F.shiftleft("file", 40) + F.col("place")).alias("row"))
+    return rows.join(F.broadcast(materialize(files, "document-files")), "path").select("doc", (F.shiftleft("file", 40) + F.col("place")).alias("row"))
 
 
 def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents of ``rows`` whose number is in ``kept`` (row)."""
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    """The documents of ``rows`` whose number is in ``kept`` (row), which is too long to broadcast."""
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     rows = _numbered(docs)
     groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")).alias("first")
-    return _only(rows, rows.join(groups, "row").groupBy("component_id").agg(first).select("first.row"))
+    return _only(rows, rows.join(groups.hint("merge"), "row").groupBy("component_id").agg(first).select("first.row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,13 +13,14 @@ def _star_round(edges: DataFrame) -> DataFrame:
 
     ``edges`` go from the larger node a to the smaller b. Minima are combined
     before they are shuffled, and no node's neighbours are gathered.
+    Joins merge, as a broadcast would take a table of all nodes through the driver.
     """
     both = edges.union(edges.select("b", "a"))
     nearest = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("low"))
-    large = both.join(nearest, both["a"] == nearest["node"]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    large = both.join(nearest.hint("merge"), both["a"] == nearest["node"]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     lowest = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
     linked = F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-    return large.join(lowest, large["a"] == lowest["node"]).select(linked.alias("e")).select("e.*").where("a > b").distinct()
+    return large.join(lowest.hint("merge"), large["a"] == lowest["node"]).select(linked.alias("e")).select("e.*").where("a > b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ if the triangle inequality allows it a link to some document outside. The rest
 is joined recursively with the next pivot. Groups beyond a set size are cut into
 blocks with a few common pivots, which link most of the group; only documents
 that stay outside are joined with all blocks.
+
+Every table here grows with the documents. Their joins merge sorted rows, so that
+none of them is broadcast, which would take it through the driver's memory.
 """
 
 from __future__ import annotations
@@ -224,7 +227,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
     )
     pivots = places.groupBy("region").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last").drop("last")
     pivots = materialize(pivots, "region-pivots")
-    near = places.join(pivots, "region").groupBy("doc_id", "rule", "pivot").agg(F.count("*").alias("n"))
+    near = places.join(pivots.hint("merge"), "region").groupBy("doc_id", "rule", "pivot").agg(F.count("*").alias("n"))
     step = F.struct((F.col("pivot") == F.col("doc_id")).alias("own"), "n", "pivot")
     ranked = near.groupBy("doc_id", "rule").agg(F.sum("n").alias("total"), F.array_sort(F.collect_list(step)).alias("steps"))
     enough = ranked.where(F.col("total") >= F.floor(F.col("rule") / 2))
@@ -251,7 +254,7 @@ def _link_texts(docs: DataFrame, placed: DataFrame, words: int, percent: int) ->
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    rows = docs.join(placed, "doc_id").select("doc_id", "text", "root", "label", "later", "region")
+    rows = docs.join(placed.hint("merge"), "doc_id").select("doc_id", "text", "root", "label", "later", "region")
     return rows.groupBy("region").applyInArrow(join, "a long, b long")
 
 
@@ -265,13 +268,13 @@ def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int, region_
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     common = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("members")) < COMMON_PIVOTS
     own = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("root"), F.lit(packs)))).when(common, all_blocks).otherwise(F.array(block))
-    members = groups.join(weights, "root")
+    members = groups.join(weights.hint("merge"), "root")
     placed = members.select("doc_id", "root", F.col("doc_id").alias("label"), (~common).alias("later"), "blocks", F.explode(own).alias("block"))
     placed = placed.withColumn("region", F.struct(F.when(F.col("blocks") > 1, F.col("root")).alias("large"), "block"))
     links = materialize(_link_texts(docs, placed, words, percent), "document-links")
     if (largest or 0) < 2:
         return links
-    large = members.where("blocks > 1").join(components(links).withColumnRenamed("root", "label"), F.col("doc_id") == F.col("node"), "left")
+    large = members.where("blocks > 1").join(components(links).withColumnRenamed("root", "label").hint("merge"), F.col("doc_id") == F.col("node"), "left")
     large = materialize(large.select("doc_id", "n_shingles", "root", "blocks", F.coalesce("label", "doc_id").alias("label")), "large-groups")
     sizes = large.groupBy("root", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
     main = sizes.groupBy("root").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("weight").alias("all"), F.max_by("weight", F.struct("n", "label")).alias("joined"))
@@ -281,7 +284,7 @@ def _links(docs: DataFrame, groups: DataFrame, words: int, percent: int, region_
     pairs = lambda blocks, pieces: F.flatten(F.transform(blocks, lambda i: F.transform(pieces, lambda j: F.struct(i.alias("block"), j.alias("piece")))))
     everywhere = pairs(F.array(block), F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))
     spread = F.when(outside, F.array_union(pairs(all_blocks, F.array(piece)), everywhere)).otherwise(everywhere)
-    placed = large.join(main, "root").select("doc_id", "root", "label", (~outside).alias("later"), F.explode(spread).alias("at"))
+    placed = large.join(main.hint("merge"), "root").select("doc_id", "root", "label", (~outside).alias("later"), F.explode(spread).alias("at"))
     placed = placed.withColumn("region", F.struct("root", "at"))
     return links.union(_link_texts(docs, placed, words, percent))
 
@@ -298,10 +301,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(_set_digests(texts, words), "shingle-sets")
     copies = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1 and digest is not null").drop("n")
-    classes = sets.join(copies, "digest", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
+    classes = sets.join(copies.hint("merge"), "digest", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     groups = components(_candidates(_regions(texts, words, percent)))
     roots = groups.select("root").distinct().select(F.col("root").alias("node"), "root")
     documents = classes.where("doc_id = first").dropDuplicates(["doc_id"])
-    members = materialize(documents.join(groups.union(roots), F.col("doc_id") == F.col("node")).select("doc_id", "n_shingles", "root"), "region-groups")
+    members = materialize(documents.join(groups.union(roots).hint("merge"), F.col("doc_id") == F.col("node")).select("doc_id", "n_shingles", "root"), "region-groups")
     found = components(_links(texts, members, words, percent, region_shingles))
-    return classes.join(found, F.col("first") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("root", "first").alias("component_id"))
+    return classes.join(found.hint("merge"), F.col("first") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("root", "first").alias("component_id"))
