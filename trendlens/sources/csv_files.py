trending_history_build: find file headers while counting lines

Symptom: Building the history scanned the country files three times and spent most of its CPU time on turning their lines into typed rows.
Evidence: A scan just for the headers cut every line of every file into fields, and each line then searched its header's names again, several times for each of 14 columns. That stage took 29 of 78 CPU seconds on 0.14 GB.
Fix: The scan that counts the lines of each file split now also finds the header and where each column stands in it, once for each split. Lines only pick fields by these places.
Effect: at 1 GB of input CPU 1162 -> 1191 s, shuffle 4.33 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 6.07 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7159 -> 4622 s, shuffle 26.07 -> 26.07 GB, spill 0.00 -> 0.00 GB, read 41.59 -> 37.08 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1607 -> 1139 s, shuffle 4.15 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.80 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -19,6 +19,8 @@ expression and typed by built-in casts, all inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,13 +73,34 @@ def typed_columns(fields: Column) -> list[Column]:
             for i, (name, dtype) in enumerate(VIDEO_FIELDS)]
 
 
-def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+def splits_with_header(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per split of the files whose first line has the field ``columns[0]``: its first id, line count, ``width`` and ``places``."""
+    keys, fields = ["file_name", "_block"], split_fields(F.col("line"))
+    # The plain search spares nearly every line the cut.
+    like_header = (F.col("_block") == 0) & F.col("line").contains(columns[0]) & F.array_contains(fields, columns[0])
+    # Lines that look like a header are counted apart, so that the file's first line comes out of the same pass.
+    groups = raw.groupBy(*keys, F.when(like_header, fields).alias("header")).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = groups.groupBy(*keys).agg(
+        F.min_by("header", "_first").alias("header"), F.min("_first").alias("_first"), F.sum("_n").alias("_n"))
+    header = F.first("header").over(Window.partitionBy("file_name").orderBy("_block"))
+    places = [(F.array_position("header", c) - 1).cast("int") for c in columns]
+    return splits.withColumn("header", header).where("header is not null").select(
+        *keys, "_first", "_n", F.size("header").alias("width"),
+        F.struct(*[F.when(p >= 0, p).alias(c) for c, p in zip(columns, places, strict=True)]).alias("places"))
+
+
+def read_lines(spark: SparkSession, folder: str | list[str], columns: Sequence[str] = ()) -> DataFrame:
     """Every physical line of every file in ``folder`` (or a list of files) with its file name and line number.
 
     Only newlines end a line; the carriage return of a CRLF line end is dropped.
     Every file split is read in order by one task, so a row's position inside
     its split plus the number of lines in the file's earlier splits gives its
     line number, from 1. The split summary has one row per file split.
+
+    With ``columns``, files whose first line lacks the first of these names are
+    left out. Each line also has ``width``, the number of fields in its file's
+    first line, and ``places``, the index of each column there (NULL if it is
+    missing, the first if it repeats).
     """
     raw = spark.read.option("lineSep", "\n").text(folder).select(
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -85,12 +108,15 @@ def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    if columns:
+        splits = splits_with_header(raw, columns)
+    else:
+        splits = raw.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     numbered = raw.join(F.broadcast(splits), on=["file_name", "_block"])
     line_no = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long")
-    return numbered.select("file_name", line_no.alias("line_no"), "line")
+    return numbered.select("file_name", line_no.alias("line_no"), "line", *(["width", "places"] if columns else []))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

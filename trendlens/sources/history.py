@@ -27,18 +27,11 @@ def read_by_header(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     good line, else ``bad_quote`` (an odd number of ``"``) or ``field_count``
     (not as many fields as the header).
     """
-    lines = read_lines(spark, folder).withColumn("fields", split_fields(F.col("line")))
-    headers = lines.where("line_no = 1").select("file_name", F.col("fields").alias("header")).where(
-        F.array_contains("header", "video_id"))
-    rows = lines.where("line_no > 1 and line != ''").join(F.broadcast(headers), "file_name")  # one header for each file
-
-    def named(name: str):
-        place = F.array_position("header", name).cast("int")
-        return F.when(place > 0, F.get("fields", place - 1))
-
+    lines = read_lines(spark, folder, [name for name, _ in VIDEO_FIELDS]).where("line_no > 1 and line != ''")
+    rows = lines.withColumn("fields", split_fields(F.col("line")))
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    reason = F.when(quotes % 2 == 1, F.lit("bad_quote")).when(F.size("fields") != F.size("header"), F.lit("field_count"))
-    return rows.select(*[typed_field(named(name), dtype)[0].cast(dtype).alias(name) for name, dtype in VIDEO_FIELDS],
+    reason = F.when(quotes % 2 == 1, F.lit("bad_quote")).when(F.size("fields") != F.col("width"), F.lit("field_count"))
+    return rows.select(*[typed_field(F.get("fields", f"places.{name}"), dtype)[0].cast(dtype).alias(name) for name, dtype in VIDEO_FIELDS],
                        "file_name", "line_no", reason.alias("reason"))
 
 
