@@ -7,7 +7,7 @@ from tests.compare import normalise
 from tests.golden import EXPECTED, GOLDEN_ROWS, GOLDEN_SCHEMA, GOLDEN_SCORES
 from trendlens.operators.leaderboard import leaderboard
 from trendlens.operators.totals import explode_keywords, with_score
-from trendlens.plans.reports import REPORTS, REPORTS_BY_NAME, SharedTotals, build, finish
+from trendlens.plans.reports import FAMILIES, REPORTS, REPORTS_BY_NAME, SharedTotals, build, finish
 from trendlens.plans.suite import family_with_outputs, run_suite
 from trendlens.session import checkpoint_dir
 
@@ -44,6 +44,19 @@ def test_reports_from_shared_aggregates(golden):
         shared.release()
 
 
+@pytest.mark.parametrize("family", FAMILIES)
+def test_totals_of_a_family_hold_only_what_its_reports_rank_by(golden, family):
+    reports = [REPORTS_BY_NAME[name] for name in FAMILIES[family]]
+    shared = SharedTotals(golden, reports)
+    try:
+        for (fine, entity), base in shared.bases.items():
+            assert set(base.columns) == {*fine, entity, *(r.measure for r in reports if r.entity == entity)}
+        for r in reports:
+            assert normalise(finish(r, shared.totals(r)).collect()) == normalise(EXPECTED[r.name]), r.name
+    finally:
+        shared.release()
+
+
 def test_daily_reports_are_listed_by_day(golden):
     rows = build(golden, "daily_top_keyword_by_country").collect()
     assert [r["trending_date"] for r in rows] == sorted(r["trending_date"] for r in rows)
