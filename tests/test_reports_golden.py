@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import normalise
 from tests.golden import EXPECTED, GOLDEN_ROWS, GOLDEN_SCHEMA, GOLDEN_SCORES
 from trendlens.operators.leaderboard import leaderboard
-from trendlens.operators.totals import explode_keywords, with_score
+from trendlens.operators.totals import explode_keywords, measure_expr, with_score
 from trendlens.plans.reports import FAMILIES, REPORTS, REPORTS_BY_NAME, SharedTotals, build, finish
 from trendlens.plans.suite import family_with_outputs, run_suite
 from trendlens.session import checkpoint_dir
@@ -57,6 +57,36 @@ def test_totals_of_a_family_hold_only_what_its_reports_rank_by(golden, family):
         shared.release()
 
 
+def test_reports_share_passes_and_worldwide_totals(golden):
+    shared = SharedTotals(golden)
+    try:
+        for entity in ("channel_title", "video_id", "category_id"):
+            # Totalled together: each row is expanded to one for each of the three.
+            assert "Expand" in shared.bases[("country",), entity]._jdf.queryExecution().executedPlan().toString()
+        for r in REPORTS:
+            if not r.per:
+                above_cache = shared.totals(r)._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+                assert "Aggregate" not in above_cache, r.name
+    finally:
+        shared.release()
+
+
+def test_missing_entities_keep_totals_of_their_own(spark):
+    # Made-up rows: each entity is NULL in some rows, also in rows of a country that is NULL.
+    rows = [(c, v, ch, cat, likes) for i, c in enumerate(["US", None]) for v, ch, cat, likes in
+            [("v1", None, 1, 5 + i), (None, "A", None, 7), (None, None, None, None), ("v1", "A", 1, 2), ("v2", "B", None, None)]]
+    videos = spark.createDataFrame(rows, "country string, video_id string, channel_title string, category_id long, likes long").selectExpr(
+        "*", "'26.01.05' as trending_date", "'a|b' as tags", "1L as views", "0L as dislikes", "1L as comment_count", "false as comments_disabled")
+    reports = [r for r in REPORTS if r.entity != "tag"]
+    shared = SharedTotals(videos, reports)
+    try:
+        for r in reports:
+            alone = videos.selectExpr("*", "likes + 23 as score").groupBy(*r.per, r.entity).agg(measure_expr(r.measure).alias(r.total))
+            assert normalise(shared.totals(r).collect()) == normalise(alone.collect()), r.name
+    finally:
+        shared.release()
+
+
 def test_daily_reports_are_listed_by_day(golden):
     rows = build(golden, "daily_top_keyword_by_country").collect()
     assert [r["trending_date"] for r in rows] == sorted(r["trending_date"] for r in rows)
